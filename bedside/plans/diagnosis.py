@@ -40,3 +40,16 @@ def run_primary_diagnosis(spark: SparkSession, source: str) -> DataFrame:
 
 def run_diagnosis_code_counts(spark: SparkSession, source: str) -> DataFrame:
     return diagnosis_code_counts(primary_diagnosis(ClinicalTables(spark, source).icd9))
+
+
+# Reference SQL (DuckDB), used by the tests.
+PRIMARY_DIAGNOSIS_SQL = """
+SELECT subject_id, hadm_id, code, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject_id, hadm_id
+                               ORDER BY sequence ASC NULLS LAST, code, description) AS rn
+  FROM icd9) WHERE rn = 1
+"""
+
+DIAGNOSIS_CODE_COUNTS_SQL = f"""
+SELECT code, count(*) AS n_admissions FROM ({PRIMARY_DIAGNOSIS_SQL}) p GROUP BY code
+"""

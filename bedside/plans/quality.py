@@ -235,3 +235,75 @@ def run_stay_day_check(spark: SparkSession, source: str) -> DataFrame:
 
 def run_nearest_chart_reading(spark: SparkSession, source: str) -> DataFrame:
     return nearest_chart_reading(ClinicalTables(spark, source).chart)
+
+
+# Reference SQL (DuckDB), used by the tests.
+CHART_EXACT_DEDUP_SQL = """
+SELECT DISTINCT subject_id, icustay_id, itemid, charttime, realtime, value1, value1num, value1uom FROM chartevents
+"""
+
+CHART_LATEST_CORRECTION_SQL = """
+SELECT DISTINCT subject_id, icustay_id, itemid, charttime, realtime, value1, value1num, value1uom FROM (
+  SELECT *, max(realtime) OVER (PARTITION BY subject_id, icustay_id, itemid, charttime) AS latest
+  FROM chartevents) WHERE realtime = latest
+"""
+
+CHART_LATE_RECORDINGS_SQL = """
+SELECT icustay_id, itemid, charttime, realtime,
+       CAST(trunc((epoch_us(realtime) - epoch_us(charttime)) / 60000000) AS BIGINT) AS delay_minutes,
+       CASE WHEN realtime < charttime THEN 'early' ELSE 'late' END AS kind
+FROM chartevents
+WHERE realtime > charttime + INTERVAL 6 HOUR OR realtime < charttime
+"""
+
+CHART_TEXT_VALUES_SQL = r"""
+SELECT icustay_id, itemid, charttime, t AS text_value, CAST(length(t) AS INTEGER) AS n_chars FROM (
+  SELECT icustay_id, itemid, charttime,
+         nfc_normalize(regexp_replace(value1, '^[\pZ\t\n\x0B\f\r\x{85}]+|[\pZ\t\n\x0B\f\r\x{85}]+$', '', 'g')) AS t
+  FROM chartevents WHERE value1num IS NULL)
+"""
+
+IMPLAUSIBLE_VITALS_SQL = """
+SELECT c.icustay_id, c.itemid, i.label, c.charttime, c.value1num
+FROM chartevents c JOIN d_chartitems i ON i.itemid = c.itemid
+WHERE (i.label = 'Heart Rate' AND (c.value1num <= 0 OR c.value1num > 300))
+   OR (i.label = 'Temperature C' AND (c.value1num < 25 OR c.value1num > 45))
+"""
+
+LAB_ITEM_PROFILE_SQL = """
+SELECT l.itemid, i.test_name, count(*) AS n_rows, count(l.valuenum) AS n_numeric,
+       count(DISTINCT l.icustay_id) AS n_stays, count(*) FILTER (WHERE l.icustay_id IS NULL) AS n_outside_icu,
+       min(l.valuenum) AS min_value, max(l.valuenum) AS max_value, avg(l.valuenum) AS mean_value
+FROM labevents l LEFT JOIN d_labitems i ON i.itemid = l.itemid
+GROUP BY l.itemid, i.test_name
+"""
+
+STAY_DAY_CHECK_SQL = """
+WITH d AS (
+  SELECT *, lag(endtime) OVER (PARTITION BY icustay_id ORDER BY seq) AS prev_end,
+            lag(seq) OVER (PARTITION BY icustay_id ORDER BY seq) AS prev_seq
+  FROM icustay_days),
+a AS (
+  SELECT icustay_id, count(*) AS n_days, max(seq) AS max_seq, min(seq) AS min_seq, count(DISTINCT seq) AS n_seq,
+         max(begintime) FILTER (WHERE seq = 1) AS first_begin, bool_or(seq = 1) AS has_first,
+         arg_max(endtime, seq) AS last_end,
+         count(*) FILTER (WHERE prev_seq IS NOT NULL AND (begintime <> prev_end OR seq <> prev_seq + 1)) AS breaks
+  FROM d GROUP BY icustay_id)
+SELECT s.icustay_id, coalesce(a.n_days, 0) AS n_days, a.max_seq,
+       CASE WHEN a.has_first THEN coalesce(a.first_begin = s.icustay_intime, false) END AS first_begin_ok,
+       CASE WHEN a.n_days IS NOT NULL THEN coalesce(a.last_end = s.icustay_outtime, false) END AS last_end_ok,
+       CASE WHEN a.n_days IS NOT NULL THEN
+         coalesce(a.min_seq = 1 AND a.max_seq = a.n_days AND a.n_seq = a.n_days AND a.breaks = 0, false) END AS gapless
+FROM icustay_detail s LEFT JOIN a ON a.icustay_id = s.icustay_id
+"""
+
+NEAREST_CHART_READING_SQL = """
+WITH a AS (SELECT icustay_id, charttime AS anchor_time, value1num AS anchor_value,
+                  row_number() OVER () AS aid FROM chartevents WHERE itemid = 7101),
+p AS (
+  SELECT a.*, b.charttime AS match_time, b.value1num AS match_value,
+         rank() OVER (PARTITION BY a.aid ORDER BY abs(epoch_us(b.charttime) - epoch_us(a.anchor_time)) ASC NULLS LAST) AS rk
+  FROM a LEFT JOIN chartevents b ON b.itemid = 7131 AND b.icustay_id = a.icustay_id
+   AND b.charttime BETWEEN a.anchor_time - INTERVAL 4 HOUR AND a.anchor_time + INTERVAL 4 HOUR)
+SELECT icustay_id, anchor_time, anchor_value, match_time, match_value FROM p WHERE rk = 1
+"""

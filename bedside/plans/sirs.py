@@ -243,3 +243,51 @@ def run_sirs_first_alert(spark: SparkSession, source: str) -> DataFrame:
 def run_sirs_build(spark: SparkSession, source: str, database: str = "sirs_job") -> DataFrame:
     chart, items = _tables(spark, source)
     return build_sirs(chart, items, "sirs", database)
+
+
+# Reference SQL (DuckDB), used by the tests: each lookup as a keyless dictionary join, a band join
+# and a rank over (stay, heart-rate time) by distance (NULL last), then label where it breaks ties.
+def _sql_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+def _align_sql(prev: str, signal: Signal) -> str:
+    t, v, u = signal.columns[:3]
+    label_sel = f", si.label AS {signal.columns[3]}" if signal.label_tiebreak else ""
+    label_ord = ", si.label ASC NULLS LAST" if signal.label_tiebreak else ""
+    h = int(signal.tolerance_hours)
+    return f"""
+SELECT * EXCLUDE (rk) FROM (
+  SELECT l.*, ev.charttime AS {t}, ev.value1num AS {v}, ev.value1uom AS {u}{label_sel},
+         rank() OVER (PARTITION BY l.icustay_id, l.hrtime
+                      ORDER BY abs(epoch_us(l.hrtime) - epoch_us(ev.charttime)) ASC NULLS LAST{label_ord}) AS rk
+  FROM ({prev}) l
+  LEFT JOIN d_chartitems si ON si.label IN ({_sql_list(signal.labels)})
+  LEFT JOIN chartevents ev ON ev.itemid = si.itemid AND ev.icustay_id = l.icustay_id
+   AND ev.charttime BETWEEN l.hrtime - INTERVAL {h} HOUR AND l.hrtime + INTERVAL {h} HOUR
+) WHERE rk = 1
+"""
+
+
+_HR_SQL = f"""
+SELECT c.icustay_id, c.charttime AS hrtime, c.value1num AS hrvalue, c.value1uom AS hrunit
+FROM d_chartitems i JOIN chartevents c ON c.itemid = i.itemid AND c.value1num > 90
+WHERE i.label IN ({_sql_list(C.HEART_RATE_LABELS)})
+"""
+SIRS_ALIGN_WBC_SQL = _align_sql(_HR_SQL, WBC)
+SIRS_ALIGN_RESP_SQL = _align_sql(SIRS_ALIGN_WBC_SQL, RESP)
+SIRS_ALIGN_TEMP_SQL = _align_sql(SIRS_ALIGN_RESP_SQL, TEMP)
+SIRS_ALIGN_PACO2_SQL = _align_sql(SIRS_ALIGN_TEMP_SQL, PACO2)
+SIRS_SCORE_SQL = f"""
+SELECT * EXCLUDE (pftime, pfvalue, pfunit) FROM (
+  SELECT *,
+    CAST((CASE WHEN tempvalue > 38 OR tempvalue < 36 THEN 1 ELSE 0 END)
+       + (CASE WHEN hrvalue > 90 THEN 1 ELSE 0 END)
+       + (CASE WHEN respvalue > 20 OR pfvalue < 32 THEN 1 ELSE 0 END)
+       + (CASE WHEN wbcvalue < 4 OR wbcvalue > 12 THEN 1 ELSE 0 END) AS INTEGER) AS score
+  FROM ({SIRS_ALIGN_PACO2_SQL}) v) WHERE score >= 2
+"""
+SIRS_FIRST_ALERT_SQL = f"""
+SELECT icustay_id, min(hrtime) AS first_alert, max(score) AS max_score, count(DISTINCT hrtime) AS n_alert_times
+FROM ({SIRS_SCORE_SQL}) s WHERE icustay_id IS NOT NULL GROUP BY icustay_id
+"""

@@ -91,3 +91,34 @@ def run_bmi_load(spark: SparkSession, source: str) -> DataFrame:
 
 def run_bmi_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
     return bmi_rejected_lines(ClinicalTables(spark, source).bmi_lines)
+
+
+# Reference SQL (DuckDB), used by the tests.  The reasons mirror the classification order above.
+_BMI_CLASSIFIED_SQL = r"""
+WITH p AS (
+  SELECT source_file, line_no, line, string_split(line, ',') AS f FROM bmi_lines),
+q AS (
+  SELECT *, len(f) AS n,
+         regexp_replace(f[1], '^[ \t]+|[ \t]+$', '', 'g') AS id_t,
+         regexp_replace(coalesce(f[2], ''), '^[ \t]+|[ \t]+$', '', 'g') AS bmi_t
+  FROM p)
+SELECT source_file, line_no, line, id_t, bmi_t,
+  CASE
+    WHEN length(regexp_replace(line, '[ \t]', '', 'g')) = 0 THEN 'empty line'
+    WHEN n <> 2 THEN 'expected 2 comma-separated fields, found ' || CAST(n AS VARCHAR)
+    WHEN NOT regexp_full_match(id_t, '[+-]?[0-9]+') THEN 'stay id is not an integer'
+    WHEN TRY_CAST(id_t AS BIGINT) IS NULL THEN 'stay id does not fit 64 bits'
+    WHEN length(bmi_t) > 0 AND NOT regexp_full_match(bmi_t, '([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN 'BMI is not a number'
+  END AS reason
+FROM q
+"""
+
+BMI_LOAD_SQL = f"""
+SELECT CAST(id_t AS BIGINT) AS icustay_id, CASE WHEN length(bmi_t) > 0 THEN CAST(bmi_t AS DOUBLE) END AS bmi
+FROM ({_BMI_CLASSIFIED_SQL}) c WHERE reason IS NULL
+"""
+
+BMI_REJECTED_LINES_SQL = f"""
+SELECT source_file, line_no, line, reason FROM ({_BMI_CLASSIFIED_SQL}) c WHERE reason IS NOT NULL
+"""

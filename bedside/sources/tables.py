@@ -186,3 +186,9 @@ class ClinicalTables:
 def scan_chartevents_typed(spark: SparkSession, source: str) -> DataFrame:
     """Every bedside chart row under the declared schema, repeats and corrections included."""
     return read_table(spark, source, "chartevents")
+
+
+# Reference SQL (DuckDB), used by the tests.
+SCAN_CHARTEVENTS_TYPED_SQL = """
+SELECT subject_id, icustay_id, itemid, charttime, realtime, value1, value1num, value1uom FROM chartevents
+"""
