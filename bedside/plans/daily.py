@@ -74,6 +74,30 @@ def ventilation_daily(chart: DataFrame, days: DataFrame, cohort: DataFrame | Non
     return period_presence(rows, "icustay_id", "seq", C.SOFA_DAYS, "ventday")
 
 
+def daily_summary(chart: DataFrame, days: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """SOFA maxima, deltas and ventilation flags for days 1-3 from one pass over the chart rows.
+
+    Adds ``has_sofa`` (the stay has a counted SOFA reading, so it has a :func:`sofa_daily` row) and
+    ``has_vent`` (it has a positive PEEP reading, so it has a :func:`ventilation_daily` row).
+    """
+    sofa_ids = [i for _, i in C.SOFA_ITEMS]
+    rows = readings_by_day(chart, days, sofa_ids + list(C.PEEP_ITEMS), C.SOFA_DAYS, cohort)
+    is_sofa = F.col("itemid").isin(sofa_ids)
+    is_vent = F.col("itemid").isin(list(C.PEEP_ITEMS)) & (F.col("value1num") > F.lit(0.0))
+    aggs = [
+        F.max(F.when((F.col("seq") == F.lit(d)) & (F.col("itemid") == F.lit(i)), F.col("value1num"))).alias(
+            f"{p}sofa{d}"
+        )
+        for d in C.SOFA_DAYS
+        for p, i in C.SOFA_ITEMS
+    ]
+    aggs += [F.max(F.when(is_vent & (F.col("seq") == F.lit(d)), F.lit(1)).otherwise(F.lit(0))).alias(f"ventday{d}") for d in C.SOFA_DAYS]
+    aggs += [F.max(is_sofa).alias("has_sofa"), F.max(is_vent).alias("has_vent")]
+    wide = rows.groupBy("icustay_id").agg(*aggs)
+    deltas = [(F.col(f"totalsofa{a}") - F.col(f"totalsofa{b}")).alias(n) for n, a, b in SOFA_DELTAS]
+    return wide.select("icustay_id", *SOFA_COLUMNS, *deltas, *VENT_COLUMNS, "has_sofa", "has_vent")
+
+
 def run_sofa_daily(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return sofa_daily(t.chart, t.days, cirrhosis_cohort(t.stays, t.orders))

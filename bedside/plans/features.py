@@ -18,13 +18,8 @@ from pyspark.sql import functions as F
 from bedside.functions.scores import indicator
 from bedside.plans import daily
 from bedside.plans.cohort import cirrhosis_cohort
-from bedside.plans.first_values import (
-    first_bilirubin,
-    first_creatinine,
-    first_inr,
-    first_sodium,
-    first_wbc,
-)
+from bedside import concepts as C
+from bedside.plans.first_values import first_values_wide
 from bedside.plans.meld import first_meld, meld_cohort_series
 from bedside.sources.bmi import bmi_load
 from bedside.sources.tables import ClinicalTables
@@ -38,6 +33,38 @@ FEATURE_COLUMNS = (
 )
 
 
+def _base(stays: DataFrame, cohort: DataFrame) -> DataFrame:
+    return (
+        stays.join(cohort, "icustay_id", "left_semi")
+        .where(F.col("sapsi_first").isNotNull() & F.col("sofa_first").isNotNull())
+        .select(
+            "icustay_id",
+            indicator(F.col("gender") == F.lit("F")).alias("gender"),
+            F.col("icustay_admit_age").alias("age"),
+            F.col("sapsi_first").alias("saps1"),
+            F.col("sofa_first").alias("sofa1"),
+            indicator(F.col("icustay_expire_flg") == F.lit("Y")).alias("died"),
+        )
+    )
+
+
+def _sofa_filled(sofa: DataFrame) -> list:
+    return [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in daily.SOFA_COLUMNS] + [
+        F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n, _, _ in daily.SOFA_DELTAS
+    ]
+
+
+def _assemble(base: DataFrame, required: list[DataFrame], optional: list[DataFrame], include_key: bool) -> DataFrame:
+    x = base
+    for r in required:
+        x = x.join(r, "icustay_id", "inner")
+    for o in optional:
+        x = x.join(o, "icustay_id", "left")
+    cols = [F.coalesce(F.col(c), F.lit(0)).alias(c) if c in daily.VENT_COLUMNS else F.col(c) for c in FEATURE_COLUMNS]
+    out = x.select("icustay_id", *cols)
+    return out if include_key else out.drop("icustay_id")
+
+
 def mortality_features(
     stays: DataFrame,
     cohort: DataFrame,
@@ -52,24 +79,12 @@ def mortality_features(
     bmi: DataFrame,
     include_key: bool = True,
 ) -> DataFrame:
-    """Assemble the 42 features (plus ``icustay_id`` first when ``include_key``).
+    """Assemble the 42 features (plus ``icustay_id`` first when ``include_key``) from step results.
 
     ``inr``/``bilirubin``/``creatinine`` carry ``valuenum``; ``sodium``/``wbc`` carry ``value1num``;
     ``meld`` carries ``meldscore``; ``sofa`` and ``ventilation`` are the daily tables; ``bmi`` is the
     parsed BMI rows.
     """
-    base = (
-        stays.join(cohort, "icustay_id", "left_semi")
-        .where(F.col("sapsi_first").isNotNull() & F.col("sofa_first").isNotNull())
-        .select(
-            "icustay_id",
-            indicator(F.col("gender") == F.lit("F")).alias("gender"),
-            F.col("icustay_admit_age").alias("age"),
-            F.col("sapsi_first").alias("saps1"),
-            F.col("sofa_first").alias("sofa1"),
-            indicator(F.col("icustay_expire_flg") == F.lit("Y")).alias("died"),
-        )
-    )
     required = [
         inr.select("icustay_id", F.col("valuenum").alias("inr1")),
         sodium.select("icustay_id", F.col("value1num").alias("na1")),
@@ -77,40 +92,93 @@ def mortality_features(
         creatinine.select("icustay_id", F.col("valuenum").alias("creat1")),
         meld.select("icustay_id", F.col("meldscore").alias("meld")),
         wbc.select("icustay_id", F.col("value1num").alias("wbc")),
-        sofa.select(
-            "icustay_id",
-            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in daily.SOFA_COLUMNS],
-            *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n, _, _ in daily.SOFA_DELTAS],
-        ),
+        sofa.select("icustay_id", *_sofa_filled(sofa)),
     ]
-    x = base
-    for r in required:
-        x = x.join(r, "icustay_id", "inner")
-    x = x.join(ventilation.select("icustay_id", *daily.VENT_COLUMNS), "icustay_id", "left")
-    x = x.join(bmi.select("icustay_id", "bmi"), "icustay_id", "left")
-    cols = [F.coalesce(F.col(c), F.lit(0)).alias(c) if c in daily.VENT_COLUMNS else F.col(c) for c in FEATURE_COLUMNS]
-    out = x.select("icustay_id", *cols)
-    return out if include_key else out.drop("icustay_id")
+    optional = [ventilation.select("icustay_id", *daily.VENT_COLUMNS), bmi.select("icustay_id", "bmi")]
+    return _assemble(_base(stays, cohort), required, optional, include_key)
 
 
 def build_features(t: ClinicalTables, include_key: bool = True) -> DataFrame:
-    """The feature table computed lazily from the raw tables of ``t``."""
+    """The feature table computed from the raw tables of ``t`` in few passes.
+
+    The five first-day values come from two aggregates (one over the chart, one over the labs) and
+    the daily SOFA scores and ventilation flags from one, instead of one pass per concept; the
+    result equals assembling the separate step results with :func:`mortality_features`.
+    """
     cohort = cirrhosis_cohort(t.stays, t.orders)
-    return mortality_features(
+    chart_first = first_values_wide(t.chart, t.stays, cohort, {"wbc": C.WBC_ITEMS, "na": C.SODIUM_ITEMS}, "value1num")
+    lab_first = first_values_wide(
+        t.labs,
         t.stays,
         cohort,
-        inr=first_inr(t.labs, t.stays, cohort),
-        sodium=first_sodium(t.chart, t.stays, cohort),
-        meld=first_meld(meld_cohort_series(t.labs, cohort), t.stays),
-        wbc=first_wbc(t.chart, t.stays, cohort),
-        bilirubin=first_bilirubin(t.labs, t.stays, cohort),
-        creatinine=first_creatinine(t.labs, t.stays, cohort),
-        sofa=daily.sofa_daily(t.chart, t.days, cohort),
-        ventilation=daily.ventilation_daily(t.chart, t.days, cohort),
-        bmi=bmi_load(t.bmi_lines),
-        include_key=include_key,
+        {"inr": (C.LAB_INR,), "bili": (C.LAB_BILIRUBIN,), "creat": (C.LAB_CREATININE,)},
+        "valuenum",
     )
+    summary = daily.daily_summary(t.chart, t.days, cohort)
+    required = [
+        chart_first.where(F.col("wbc_time").isNotNull() & F.col("na_time").isNotNull()).select(
+            "icustay_id", F.col("wbc_value").alias("wbc"), F.col("na_value").alias("na1")
+        ),
+        lab_first.where(
+            F.col("inr_time").isNotNull() & F.col("bili_time").isNotNull() & F.col("creat_time").isNotNull()
+        ).select(
+            "icustay_id",
+            F.col("inr_value").alias("inr1"),
+            F.col("bili_value").alias("bili1"),
+            F.col("creat_value").alias("creat1"),
+        ),
+        first_meld(meld_cohort_series(t.labs, cohort), t.stays).select(
+            "icustay_id", F.col("meldscore").alias("meld")
+        ),
+        # Ventilation flags of a stay without a positive PEEP reading are already 0 here.
+        summary.where(F.col("has_sofa")).select("icustay_id", *_sofa_filled(summary), *daily.VENT_COLUMNS),
+    ]
+    return _assemble(_base(t.stays, cohort), required, [bmi_load(t.bmi_lines).select("icustay_id", "bmi")], include_key)
 
 
 def run_mortality_features(spark: SparkSession, source: str) -> DataFrame:
     return build_features(ClinicalTables(spark, source))
+
+
+# Reference SQL (DuckDB), used by the tests: the feature table assembled from the step queries.
+def _features_sql() -> str:
+    from bedside.plans.cohort import COHORT_SQL
+    from bedside.plans.daily import SOFA_DAILY_SQL, VENTILATION_DAILY_SQL
+    from bedside.plans.first_values import (
+        FIRST_BILIRUBIN_SQL,
+        FIRST_CREATININE_SQL,
+        FIRST_INR_SQL,
+        FIRST_SODIUM_SQL,
+        FIRST_WBC_SQL,
+    )
+    from bedside.plans.meld import FIRST_MELD_SQL
+    from bedside.sources.bmi import BMI_LOAD_SQL
+
+    sofa = ", ".join(f"coalesce(s.{c}, 0) AS {c}" for c in daily.SOFA_COLUMNS + [n for n, _, _ in daily.SOFA_DELTAS])
+    vent = ", ".join(f"CAST(coalesce(v.{c}, 0) AS INTEGER) AS {c}" for c in daily.VENT_COLUMNS)
+    return f"""
+SELECT d.icustay_id,
+       CAST(CASE WHEN d.gender = 'F' THEN 1 ELSE 0 END AS INTEGER) AS gender,
+       d.icustay_admit_age AS age, d.sapsi_first AS saps1, d.sofa_first AS sofa1,
+       i.valuenum AS inr1, na.value1num AS na1, b.valuenum AS bili1, cr.valuenum AS creat1,
+       m.meldscore AS meld, w.value1num AS wbc,
+       {sofa},
+       {vent},
+       bmi.bmi AS bmi,
+       CAST(CASE WHEN d.icustay_expire_flg = 'Y' THEN 1 ELSE 0 END AS INTEGER) AS died
+FROM icustay_detail d
+JOIN ({FIRST_INR_SQL}) i ON i.icustay_id = d.icustay_id
+JOIN ({FIRST_SODIUM_SQL}) na ON na.icustay_id = d.icustay_id
+JOIN ({FIRST_BILIRUBIN_SQL}) b ON b.icustay_id = d.icustay_id
+JOIN ({FIRST_CREATININE_SQL}) cr ON cr.icustay_id = d.icustay_id
+JOIN ({FIRST_MELD_SQL}) m ON m.icustay_id = d.icustay_id
+JOIN ({FIRST_WBC_SQL}) w ON w.icustay_id = d.icustay_id
+JOIN ({SOFA_DAILY_SQL}) s ON s.icustay_id = d.icustay_id
+LEFT JOIN ({VENTILATION_DAILY_SQL}) v ON v.icustay_id = d.icustay_id
+LEFT JOIN ({BMI_LOAD_SQL}) bmi ON bmi.icustay_id = d.icustay_id
+WHERE d.icustay_id IN ({COHORT_SQL})
+  AND d.sapsi_first IS NOT NULL AND d.sofa_first IS NOT NULL
+"""
+
+
+MORTALITY_FEATURES_SQL = _features_sql()

@@ -45,6 +45,42 @@ def first_lab_value(
     return first.select("icustay_id", "valuenum", "charttime", F.lit(1).cast("long").alias("rang"))
 
 
+def first_values_wide(
+    events: DataFrame,
+    stays: DataFrame,
+    cohort: DataFrame | None,
+    concepts: dict[str, Sequence[int]],
+    value: str,
+    hours: float = FIRST_DAY_HOURS,
+) -> DataFrame:
+    """Earliest first-day value of several concepts in one pass: ``icustay_id`` and, per concept
+    ``c``, ``c_time`` and ``c_value`` (both NULL when the stay has no candidate of ``c``).
+
+    One join with the stays and one aggregate with a conditional ``min(struct)`` per concept, so the
+    concepts share a single shuffle of the candidate rows.  One row per stay with any candidate.
+    """
+    ids = sorted({i for items in concepts.values() for i in items})
+    ev = events.where(F.col("itemid").isin(ids)).select("icustay_id", "itemid", "charttime", value)
+    st = stays.select("icustay_id", "icustay_intime")
+    if cohort is not None:
+        st = st.join(cohort, "icustay_id", "left_semi")
+    cand = join_before_cutoff(ev, st, hours)
+    aggs = [
+        F.min(
+            F.when(
+                F.col("itemid").isin(list(items)),
+                F.struct(F.col("charttime").alias("t"), F.col(value).isNull().alias("n"), F.col(value).alias("v")),
+            )
+        ).alias(name)
+        for name, items in concepts.items()
+    ]
+    wide = cand.groupBy("icustay_id").agg(*aggs)
+    cols = []
+    for name in concepts:
+        cols += [F.col(f"{name}.t").alias(f"{name}_time"), F.col(f"{name}.v").alias(f"{name}_value")]
+    return wide.select("icustay_id", *cols)
+
+
 def first_wbc(chart, stays, cohort):
     return first_chart_value(chart, stays, cohort, C.WBC_ITEMS)
 
