@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading or trailing characters with the Unicode White_Space property.
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
@@ -17,7 +18,7 @@ def strip_unicode_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, Arrow-batched (Spark has no built-in normaliser)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
