@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import concepts as C
@@ -55,31 +55,91 @@ TEMP = Signal(C.TEMPERATURE_LABELS, 4.0, tuple(TEMP_COLUMNS), False)
 PACO2 = Signal(C.PACO2_LABELS, 12.0, tuple(PACO2_COLUMNS), False)
 
 
+# Largest number of dictionary items a label list may resolve to before the lookup falls back to a
+# join with the dictionary instead of a literal item list.
+MAX_RESOLVED_ITEMS = 10_000
+
+
 def labelled_items(items: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Dictionary rows whose label is exactly one of ``labels``."""
     return items.where(F.col("label").isin(list(labels))).select("itemid", "label")
 
 
-def heart_rate_anchors(chart: DataFrame, items: DataFrame, threshold: float = 90.0) -> DataFrame:
+@dataclass(frozen=True)
+class ItemIndex:
+    """Item ids and labels of the dictionary rows bearing any of the study's labels.
+
+    Resolved once per job with one small query on the dictionary (a fixed-size table; the size is
+    checked), so each chart scan filters on a literal item list that Parquet can push down, and
+    the no-reading fan-out needs no further query.
+    """
+
+    pairs: tuple[tuple[int, str], ...]
+
+    @staticmethod
+    def resolve(items: DataFrame, labels: Sequence[str]) -> "ItemIndex | None":
+        rows = labelled_items(items, labels).limit(MAX_RESOLVED_ITEMS + 1).collect()
+        if len(rows) > MAX_RESOLVED_ITEMS:
+            return None
+        return ItemIndex(tuple(sorted((int(r["itemid"]), r["label"]) for r in rows)))
+
+    def ids(self, labels: Sequence[str]) -> list[int]:
+        return [i for i, lab in self.pairs if lab in labels]
+
+    def label_of(self) -> Column:
+        """The label of the row's ``itemid`` as a literal lookup."""
+        expr = F.lit(None).cast("string")
+        for i, lab in reversed(self.pairs):
+            expr = F.when(F.col("itemid") == F.lit(i), F.lit(lab)).otherwise(expr)
+        return expr
+
+    def fallback(self, signal: Signal) -> tuple[str | None, int]:
+        labs = [lab for _, lab in self.pairs if lab in signal.labels]
+        if signal.label_tiebreak:
+            if not labs:
+                return None, 1
+            first = min(labs)
+            return first, labs.count(first)
+        return None, max(len(labs), 1)
+
+
+def all_labels() -> tuple[str, ...]:
+    return tuple(C.HEART_RATE_LABELS) + tuple(l for s in (WBC, RESP, TEMP, PACO2) for l in s.labels)
+
+
+def _index(items: DataFrame, index: "ItemIndex | None") -> "ItemIndex | None":
+    return index if index is not None else ItemIndex.resolve(items, all_labels())
+
+
+def heart_rate_anchors(
+    chart: DataFrame, items: DataFrame, threshold: float = 90.0, index: "ItemIndex | None" = None
+) -> DataFrame:
     """Heart-rate readings above ``threshold`` (repeats and NULL stays included)."""
-    hr = labelled_items(items, C.HEART_RATE_LABELS).select("itemid")
-    return (
-        chart.where(F.col("value1num") > F.lit(threshold))
-        .join(hr, "itemid", "inner")
-        .select(
-            "icustay_id",
-            F.col("charttime").alias("hrtime"),
-            F.col("value1num").alias("hrvalue"),
-            F.col("value1uom").alias("hrunit"),
-        )
+    index = _index(items, index)
+    hot = chart.where(F.col("value1num") > F.lit(threshold))
+    if index is not None:
+        hot = hot.where(F.col("itemid").isin(index.ids(C.HEART_RATE_LABELS)))
+    else:
+        hot = hot.join(labelled_items(items, C.HEART_RATE_LABELS).select("itemid"), "itemid", "inner")
+    return hot.select(
+        "icustay_id",
+        F.col("charttime").alias("hrtime"),
+        F.col("value1num").alias("hrvalue"),
+        F.col("value1uom").alias("hrunit"),
     )
 
 
-def signal_readings(chart: DataFrame, items: DataFrame, signal: Signal) -> DataFrame:
+def signal_readings(
+    chart: DataFrame, items: DataFrame, signal: Signal, index: "ItemIndex | None" = None
+) -> DataFrame:
     """Candidate readings of ``signal`` with its output column names (and label)."""
+    index = _index(items, index)
     t, v, u = signal.columns[:3]
-    sel = labelled_items(items, signal.labels)
-    out = chart.where(F.col("icustay_id").isNotNull()).join(sel, "itemid", "inner")
+    base = chart.where(F.col("icustay_id").isNotNull())
+    if index is not None:
+        out = base.where(F.col("itemid").isin(index.ids(signal.labels))).withColumn("label", index.label_of())
+    else:
+        out = base.join(labelled_items(items, signal.labels), "itemid", "inner")
     cols = [F.col("charttime").alias(t), F.col("value1num").alias(v), F.col("value1uom").alias(u)]
     if signal.label_tiebreak:
         cols.append(F.col("label").alias(signal.columns[3]))
@@ -89,6 +149,9 @@ def signal_readings(chart: DataFrame, items: DataFrame, signal: Signal) -> DataF
 def fallback(items: DataFrame, signal: Signal) -> tuple[str | None, int]:
     """(label, copies) for an anchor without a reading: the first listed label in binary order and
     the number of dictionary rows bearing it (all listed labels when the label breaks no ties)."""
+    index = ItemIndex.resolve(items, signal.labels)
+    if index is not None:
+        return index.fallback(signal)
     sel = labelled_items(items, signal.labels)
     if signal.label_tiebreak:
         row = sel.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy("label").limit(1).collect()
@@ -103,13 +166,15 @@ def align(
     items: DataFrame,
     signal: Signal,
     anchor_times: DataFrame | None = None,
+    index: "ItemIndex | None" = None,
 ) -> DataFrame:
     """Attach the nearest reading of ``signal`` to every row (all ties kept; see module doc).
 
     ``anchor_times`` may give a cheaper source of the same ``(icustay_id, hrtime)`` values as
     ``rows`` (the raw anchors), so the lookup does not recompute ``rows``.
     """
-    cands = signal_readings(chart, items, signal)
+    index = _index(items, index)
+    cands = signal_readings(chart, items, signal, index)
     label_col = signal.columns[3] if signal.label_tiebreak else None
     joined = join_nearest(
         rows,
@@ -122,7 +187,7 @@ def align(
         tiebreak=label_col,
         match_times_from=anchor_times,
     )
-    label, copies = fallback(items, signal)
+    label, copies = index.fallback(signal) if index is not None else fallback(items, signal)
     unmatched = F.col(signal.columns[0]).isNull()
     if copies > 1:
         joined = joined.withColumn(
@@ -133,21 +198,22 @@ def align(
     return joined
 
 
-def align_wbc(chart, items, anchors=None):
-    anchors = heart_rate_anchors(chart, items) if anchors is None else anchors
-    return align(anchors, chart, items, WBC, anchor_times=anchors)
+def align_wbc(chart, items, anchors=None, index=None):
+    index = _index(items, index)
+    anchors = heart_rate_anchors(chart, items, index=index) if anchors is None else anchors
+    return align(anchors, chart, items, WBC, anchor_times=anchors, index=index)
 
 
-def align_resp(aligned, chart, items, anchors=None):
-    return align(aligned, chart, items, RESP, anchor_times=anchors)
+def align_resp(aligned, chart, items, anchors=None, index=None):
+    return align(aligned, chart, items, RESP, anchor_times=anchors, index=index)
 
 
-def align_temp(aligned, chart, items, anchors=None):
-    return align(aligned, chart, items, TEMP, anchor_times=anchors)
+def align_temp(aligned, chart, items, anchors=None, index=None):
+    return align(aligned, chart, items, TEMP, anchor_times=anchors, index=index)
 
 
-def align_paco2(aligned, chart, items, anchors=None):
-    return align(aligned, chart, items, PACO2, anchor_times=anchors)
+def align_paco2(aligned, chart, items, anchors=None, index=None):
+    return align(aligned, chart, items, PACO2, anchor_times=anchors, index=index)
 
 
 def score(aligned: DataFrame, min_score: int = 2) -> DataFrame:
@@ -161,11 +227,12 @@ def score(aligned: DataFrame, min_score: int = 2) -> DataFrame:
 
 def sirs_aligned(chart: DataFrame, items: DataFrame) -> DataFrame:
     """All four lookups, chained on the heart-rate anchors."""
-    anchors = heart_rate_anchors(chart, items)
-    x = align_wbc(chart, items, anchors)
-    x = align_resp(x, chart, items, anchors)
-    x = align_temp(x, chart, items, anchors)
-    return align_paco2(x, chart, items, anchors)
+    index = _index(items, None)
+    anchors = heart_rate_anchors(chart, items, index=index)
+    x = align_wbc(chart, items, anchors, index)
+    x = align_resp(x, chart, items, anchors, index)
+    x = align_temp(x, chart, items, anchors, index)
+    return align_paco2(x, chart, items, anchors, index)
 
 
 def sirs(chart: DataFrame, items: DataFrame) -> DataFrame:
@@ -194,11 +261,12 @@ def build_sirs(chart: DataFrame, items: DataFrame, name: str = "sirs", database:
     """
     spark = chart.sparkSession
     with StagingArea(spark, name, database) as staging:
-        anchors = heart_rate_anchors(chart, items)
-        x = staging.stage(align_wbc(chart, items, anchors), "wbc")
-        x = staging.stage(align_resp(x, chart, items), "resp")
-        x = staging.stage(align_temp(x, chart, items), "temp")
-        x = staging.stage(align_paco2(x, chart, items), "paco2")
+        index = _index(items, None)
+        anchors = heart_rate_anchors(chart, items, index=index)
+        x = staging.stage(align_wbc(chart, items, anchors, index), "wbc")
+        x = staging.stage(align_resp(x, chart, items, index=index), "resp")
+        x = staging.stage(align_temp(x, chart, items, index=index), "temp")
+        x = staging.stage(align_paco2(x, chart, items, index=index), "paco2")
         return replace_table(score(x), name, database)
 
 
@@ -214,15 +282,17 @@ def run_sirs_align_wbc(spark: SparkSession, source: str) -> DataFrame:
 
 def run_sirs_align_resp(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    anchors = heart_rate_anchors(chart, items)
-    return align_resp(align_wbc(chart, items, anchors), chart, items, anchors)
+    index = _index(items, None)
+    anchors = heart_rate_anchors(chart, items, index=index)
+    return align_resp(align_wbc(chart, items, anchors, index), chart, items, anchors, index)
 
 
 def run_sirs_align_temp(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    anchors = heart_rate_anchors(chart, items)
-    x = align_resp(align_wbc(chart, items, anchors), chart, items, anchors)
-    return align_temp(x, chart, items, anchors)
+    index = _index(items, None)
+    anchors = heart_rate_anchors(chart, items, index=index)
+    x = align_resp(align_wbc(chart, items, anchors, index), chart, items, anchors, index)
+    return align_temp(x, chart, items, anchors, index)
 
 
 def run_sirs_align_paco2(spark: SparkSession, source: str) -> DataFrame:
