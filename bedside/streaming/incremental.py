@@ -56,12 +56,16 @@ def append_history(batch: DataFrame, batch_id: int, path: str) -> None:
     overwrite_partitions(batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")), path, ["_batch"])
 
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
+
+
 def read_history(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame:
     """All rows stored so far (empty, with the batch's columns, before the first write)."""
     try:
         return spark.read.parquet(path).drop("_batch")
     except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if _missing(err):
             return spark.createDataFrame([], schema_of.schema)
         raise
 
@@ -80,6 +84,11 @@ def write_result_partitions(
     overwrite_partitions(live.unionByName(markers), path, ["_bucket", "_day"])
 
 
-def read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The current result rows (markers removed)."""
-    return spark.read.parquet(path).where(F.col("_live")).select(*columns)
+def read_result(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+    """The current result rows (markers removed); empty, typed by ``schema``, before any result."""
+    try:
+        return spark.read.parquet(path).where(F.col("_live")).select(*columns)
+    except Exception as err:
+        if _missing(err):
+            return spark.createDataFrame([], schema)
+        raise

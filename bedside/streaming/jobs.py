@@ -33,7 +33,14 @@ from bedside.streaming.incremental import (
 )
 
 MELD_COLUMNS = ["icustay_id", "meldtime", "meldscore"]
+MELD_SCHEMA = "icustay_id bigint, meldtime timestamp_ntz, meldscore double"
 FIRST_WBC_COLUMNS = ["icustay_id", "charttime", "value1num"]
+FIRST_WBC_SCHEMA = "icustay_id bigint, charttime timestamp_ntz, value1num double"
+SIRS_SCHEMA = (
+    "icustay_id bigint, hrtime timestamp_ntz, hrvalue double, hrunit string, wbctime timestamp_ntz, "
+    "wbcvalue double, wbcunit string, wbclabel string, rrtime timestamp_ntz, respvalue double, "
+    "respunit string, rrlabel string, temptime timestamp_ntz, tempvalue double, tempunit string, score int"
+)
 
 
 def _days_around(t: str, hours: float) -> F.Column:
@@ -88,7 +95,7 @@ def start_meld_stream(labs: DataFrame, store: str, checkpoint: str, trigger_once
 
 
 def read_meld(spark: SparkSession, store: str) -> DataFrame:
-    return read_result(spark, f"{store}/meld", MELD_COLUMNS)
+    return read_result(spark, f"{store}/meld", MELD_COLUMNS, MELD_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -140,7 +147,7 @@ def start_sirs_stream(chart: DataFrame, items: DataFrame, store: str, checkpoint
 
 
 def read_sirs(spark: SparkSession, store: str) -> DataFrame:
-    return read_result(spark, f"{store}/sirs", sirs_plan.SCORE_COLUMNS)
+    return read_result(spark, f"{store}/sirs", sirs_plan.SCORE_COLUMNS, SIRS_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -184,4 +191,9 @@ def start_first_value_stream(
 
 
 def read_first_values(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/first_value").select(*FIRST_WBC_COLUMNS)
+    try:
+        return spark.read.parquet(f"{store}/first_value").select(*FIRST_WBC_COLUMNS)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], FIRST_WBC_SCHEMA)
+        raise
