@@ -144,5 +144,6 @@ WHERE e.itemid = {itemid} AND e.charttime < d.icustay_intime + INTERVAL 24 HOUR
 AUDIT_MELD_DEATHS_SQL, AUDIT_MISSING_SOFA_SQL, AUDIT_SOFA_COVERAGE_SQL, AUDIT_LAB_COVERAGE_SQL = _audit_sql()
 
 SEARCH_CHART_ITEMS_SQL = "SELECT * FROM d_chartitems WHERE contains(lower(label), 'sofa')"
+SEARCH_CHART_ITEMS_PEEP_SQL = "SELECT * FROM d_chartitems WHERE contains(lower(label), 'peep')"
 SEARCH_LAB_ITEMS_SQL = "SELECT * FROM d_labitems WHERE contains(lower(test_name), 'wbc')"
 LOOKUP_WBC_ITEMS_SQL = "SELECT * FROM d_chartitems WHERE itemid IN (861, 1127, 1542, 4200)"
