@@ -44,12 +44,18 @@ def log_linear_score(terms: list[tuple[float, Column]], intercept: float, scale:
     return F.when(positive, F.lit(scale) * total)
 
 
-def meld_score(creatinine, bilirubin, inr) -> Column:
+def meld_score(creatinine, bilirubin, inr, on_invalid: str = "null") -> Column:
     """MELD as the study computes it: no input clamping, rounding, upper cap or dialysis rule.
 
     This is *not* the transplant-allocation (UNOS) MELD: inputs below 1 are used as they are and the
-    score is only floored at 1.  It is NULL when any input is NULL or not positive.
+    score is only floored at 1.  It is NULL when any input is NULL.  An input of zero or below has
+    no logarithm: ``on_invalid='null'`` (default) gives NULL, ``'error'`` fails the query.
     """
+    if on_invalid not in ("null", "error"):
+        raise ValueError("on_invalid must be 'null' or 'error'")
+    if on_invalid == "error":
+        bad = reduce(lambda a, b: a | b, [_col(c) <= F.lit(0.0) for c in (creatinine, bilirubin, inr)])
+        creatinine = F.when(bad, F.raise_error(F.lit("MELD input is zero or negative"))).otherwise(_col(creatinine))
     raw = log_linear_score(
         [
             (MELD_CREATININE, _col(creatinine)),

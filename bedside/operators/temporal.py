@@ -52,9 +52,10 @@ def join_band(
 ) -> DataFrame:
     """Every same-key pair with ``|right_time - left_time| <= tolerance`` (both ends included).
 
-    ``right`` must carry its key under the name ``"_rk"`` -- or any name other than ``key`` -- so the
-    two sides stay distinct; the output has all columns of both sides (the right key is dropped).
-    ``how`` is ``inner`` or ``left``.  Rows with a NULL key or time never pair.
+    Both sides carry the key under the name ``key``; their other column names must differ.  The
+    output has all columns of ``left`` and the other columns of ``right``.  ``how`` is ``inner`` or
+    ``left``.  Rows with a NULL key or time never pair.  The right side is copied into the
+    neighbouring time bucket where the tolerance reaches it and the join runs on (key, bucket).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")

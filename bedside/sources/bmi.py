@@ -76,7 +76,7 @@ def read_bmi_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so line numbers are exact; BMI files are
     small per-site exports, and many files still spread over many tasks.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"), F.col("value")
     )
     lines = files.select(
@@ -85,6 +85,24 @@ def read_bmi_text(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line"))
 
 
+BMI_SCHEMA = "icustay_id bigint, bmi double"
+
+
+def load_bmi_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Strict load of BMI files: no header, no quoting, an empty field is NULL, and any malformed
+    line fails the job (``FAILFAST``).  Use :func:`parse_bmi_lines` to set bad lines aside instead."""
+    return (
+        spark.read.schema(BMI_SCHEMA)
+        .option("header", False)
+        .option("nullValue", "")
+        .option("quote", "\u0000")
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+    )
+
+
 def run_bmi_load(spark: SparkSession, source: str) -> DataFrame:
     return bmi_load(ClinicalTables(spark, source).bmi_lines)
 

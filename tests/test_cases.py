@@ -235,3 +235,29 @@ def test_schema_check_rejects_wrong_types(spark):
         conform(bad, "icustay_days")
     widened = spark.createDataFrame([(1, 1, T0, T0)], "icustay_id int, seq int, begintime timestamp_ntz, endtime timestamp_ntz")
     assert conform(widened, "icustay_days").schema == declared_schema("icustay_days")
+
+
+def test_meld_strict_inputs_fail(spark):
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([(0.0, 1.0, 1.0)], "c double, b double, i double")
+    with pytest.raises(Exception):
+        df.select(meld_score("c", "b", "i", on_invalid="error")).collect()
+    assert df.select(meld_score("c", "b", "i")).first()[0] is None
+    assert issubclass(PySparkException, Exception)
+
+
+def test_bmi_text_files_round_trip(spark, tmp_path):
+    from bedside.sources.bmi import load_bmi_csv, read_bmi_text
+
+    # Made-up BMI files: one clean, one with a header line and a malformed line.
+    (tmp_path / "a.csv").write_text("1,22.5\n2,\n")
+    (tmp_path / "b.csv").write_text("icustay_id,bmi\n3,24.0\n4;25\n")
+    lines = read_bmi_text(spark, str(tmp_path / "*.csv"))
+    assert lines.count() == 5
+    valid, rejected = parse_bmi_lines(lines)
+    assert sorted(tuple(r) for r in valid.collect()) == [(1, 22.5), (2, None), (3, 24.0)]
+    assert sorted((r["source_file"], r["line_no"]) for r in rejected.collect()) == [("b.csv", 1), ("b.csv", 3)]
+    assert sorted(tuple(r) for r in load_bmi_csv(spark, str(tmp_path / "a.csv")).collect()) == [(1, 22.5), (2, None)]
+    with pytest.raises(Exception):
+        load_bmi_csv(spark, str(tmp_path / "b.csv")).collect()
