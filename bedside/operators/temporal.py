@@ -77,7 +77,11 @@ def join_band(
         right.withColumnRenamed(key, "_rk")
         .where(F.col("_rk").isNotNull() & F.col(right_time).isNotNull())
         .withColumn("_rb", F.explode(copies))
+        .repartition("_rk", "_rb")
     )
+    # Explicit (key, bucket) partitioning: an input already hashed by the key alone would otherwise
+    # satisfy the join and keep a long stay in one task.
+    lb = lb.repartition(key, "_b")
     cond = (
         (F.col(key) == F.col("_rk"))
         & (F.col("_b") == F.col("_rb"))
@@ -113,9 +117,14 @@ def join_interval(
             F.explode(F.sequence(_floor_div(epoch_micros(begin), width), _floor_div(epoch_micros(end), width))),
         )
     )
-    e = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn(
-        "_eb", _floor_div(epoch_micros(time), width)
+    e = (
+        events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+        .withColumn("_eb", _floor_div(epoch_micros(time), width))
+        .repartition(key, "_eb")
     )
+    # Explicit (key, bucket) partitioning: an input already hashed by the key alone would otherwise
+    # satisfy the join and keep a long stay in one task.
+    p = p.repartition("_pk", "_pb")
     cond = (
         (F.col(key) == F.col("_pk"))
         & (F.col("_eb") == F.col("_pb"))
@@ -174,7 +183,9 @@ def nearest_matches(
     )
     c = c.select("_k", F.explode(copies).alias("_b"), "_us", F.lit(0).alias("_kind"), "_tb")
 
-    u = a.unionByName(c)
+    # Partition explicitly by (key, bucket): an input already hashed by the key alone would
+    # otherwise satisfy the window and keep a long stay in one task.
+    u = a.unionByName(c).repartition("_k", "_b")
     cand = F.when(F.col("_kind") == 0, F.struct(F.col("_us").alias("us"), F.col("_tb").alias("tb")))
     # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
     # last, so the running "last candidate" is the nearest one with the smallest tie-break.

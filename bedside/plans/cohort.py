@@ -25,9 +25,14 @@ def accepted_frequency(frequencies: Sequence[str] = C.ACCEPTED_FREQUENCIES) -> C
 
 
 def qualifying_order_stays(orders: DataFrame, frequencies: Sequence[str] = C.ACCEPTED_FREQUENCIES) -> DataFrame:
-    """Stays with at least one lactulose order at an accepted frequency (one row per stay)."""
+    """Stays with at least one lactulose order at an accepted frequency (one row per stay).
+
+    The bare predicates (a NULL fails a filter) let the frequency list reach the Parquet scan.
+    """
     return (
-        orders.where(F.col("icustay_id").isNotNull() & lactulose_mention(orders) & accepted_frequency(frequencies))
+        orders.where(F.col("icustay_id").isNotNull())
+        .where(F.col("frequency").isin(list(frequencies)))
+        .where(F.lower(F.col("medication")).contains(C.COHORT_MEDICATION_TEXT))
         .select("icustay_id")
         .distinct()
     )
@@ -37,21 +42,28 @@ def _stay_criteria(
     service: str = C.COHORT_SERVICE,
     min_los: float = C.COHORT_MIN_LOS_MINUTES,
     age_group: str = C.COHORT_AGE_GROUP,
+    as_flags: bool = True,
 ) -> list[tuple[str, Column]]:
-    """Stay-level criteria in the order they are applied; an unknown value fails its test."""
+    """Stay-level criteria in the order they are applied; an unknown value fails its test.
+
+    As filters the bare predicates are returned (so they reach the Parquet scan); as flags they are
+    made two-valued.
+    """
     crit = [
         ("first ICU stay of the patient", F.col("icustay_seq") == 1),
         (f"first service exactly {service}", F.col("icustay_first_service") == F.lit(service)),
         (f"length of stay at least {int(min_los)} minutes", F.col("icustay_los") >= F.lit(float(min_los))),
         (f"age group '{age_group}' in any case", F.lower(F.col("icustay_age_group")) == F.lit(age_group)),
     ]
+    if not as_flags:
+        return crit
     return [(name, F.coalesce(c, F.lit(False))) for name, c in crit]
 
 
 def cirrhosis_cohort(stays: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per cohort stay: ``icustay_id``."""
     eligible = stays
-    for _, cond in _stay_criteria():
+    for _, cond in _stay_criteria(as_flags=False):
         eligible = eligible.where(cond)
     return eligible.select("icustay_id").join(qualifying_order_stays(orders), "icustay_id", "left_semi")
 

@@ -74,3 +74,10 @@ def test_nearest_join_window_is_partitioned_by_stay_and_bucket(spark, odd):
     plan = _plan(meld.run_meld_series(spark, odd))
     assert "Window" in plan
     assert "hashpartitioning(_k" in plan and "_b" in plan
+
+
+def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
+    from bedside.plans.daily import run_sofa_daily
+
+    plan = _plan(run_sofa_daily(spark, odd))
+    assert "hashpartitioning(icustay_id" in plan and "_eb" in plan and "hashpartitioning(_pk" in plan
