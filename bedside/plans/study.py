@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside import concepts as C
 from bedside.plans import daily, first_values
 from bedside.plans.cohort import cirrhosis_cohort, cohort_attrition
 from bedside.plans.features import mortality_features
@@ -27,21 +28,54 @@ STUDY_DATABASE = "cirrhosis_study"
 
 
 def cirrhosis_study_build(t: ClinicalTables, database: str | None = STUDY_DATABASE) -> DataFrame:
-    """Run the cirrhosis study and return the stored feature table (``icustay_id`` first)."""
+    """Run the cirrhosis study and return the stored feature table (``icustay_id`` first).
+
+    The first-day chart values, first-day lab values and daily SOFA/ventilation summaries are each
+    computed in one pass and stored as wide tables; the per-step tables (``first_wbc``,
+    ``first_sodium``, ``first_inr``, ...) are projections of those stored tables, so the chart and
+    lab tables are scanned once per family instead of once per step.
+    """
 
     def store(df: DataFrame, name: str) -> DataFrame:
         return replace_table(df, name, database)
 
+    def concept(wide: DataFrame, name: str, value: str, lab: bool) -> DataFrame:
+        present = wide.where(F.col(f"{name}_time").isNotNull())
+        if lab:
+            return present.select(
+                "icustay_id",
+                F.col(f"{name}_value").alias(value),
+                F.col(f"{name}_time").alias("charttime"),
+                F.lit(1).cast("long").alias("rang"),
+            )
+        return present.select("icustay_id", F.col(f"{name}_time").alias("charttime"), F.col(f"{name}_value").alias(value))
+
     cohort = store(cirrhosis_cohort(t.stays, t.orders), "cirrhosis_cohort")
-    wbc = store(first_values.first_wbc(t.chart, t.stays, cohort), "first_wbc")
-    bili = store(first_values.first_bilirubin(t.labs, t.stays, cohort), "first_bilirubin")
-    sodium = store(first_values.first_sodium(t.chart, t.stays, cohort), "first_sodium")
-    inr = store(first_values.first_inr(t.labs, t.stays, cohort), "first_inr")
-    creat = store(first_values.first_creatinine(t.labs, t.stays, cohort), "first_creatinine")
+    chart_wide = store(
+        first_values.first_values_wide(t.chart, t.stays, cohort, {"wbc": C.WBC_ITEMS, "na": C.SODIUM_ITEMS}, "value1num"),
+        "first_day_chart_values",
+    )
+    lab_wide = store(
+        first_values.first_values_wide(
+            t.labs,
+            t.stays,
+            cohort,
+            {"bili": (C.LAB_BILIRUBIN,), "inr": (C.LAB_INR,), "creat": (C.LAB_CREATININE,)},
+            "valuenum",
+        ),
+        "first_day_lab_values",
+    )
+    wbc = store(concept(chart_wide, "wbc", "value1num", lab=False), "first_wbc")
+    bili = store(concept(lab_wide, "bili", "valuenum", lab=True), "first_bilirubin")
+    sodium = store(concept(chart_wide, "na", "value1num", lab=False), "first_sodium")
+    inr = store(concept(lab_wide, "inr", "valuenum", lab=True), "first_inr")
+    creat = store(concept(lab_wide, "creat", "valuenum", lab=True), "first_creatinine")
     meld = store(meld_cohort_series(t.labs, cohort), "meld_cohort_series")
     fmeld = store(first_meld(meld, t.stays), "first_meld")
-    sofa = store(daily.sofa_daily(t.chart, t.days, cohort), "sofa_daily")
-    vent = store(daily.ventilation_daily(t.chart, t.days, cohort), "ventilation_daily")
+    summary = store(daily.daily_summary(t.chart, t.days, cohort), "daily_summary")
+    sofa_cols = daily.SOFA_COLUMNS + [n for n, _, _ in daily.SOFA_DELTAS]
+    sofa = store(summary.where(F.col("has_sofa")).select("icustay_id", *sofa_cols), "sofa_daily")
+    vent = store(summary.where(F.col("has_vent")).select("icustay_id", *daily.VENT_COLUMNS), "ventilation_daily")
     valid, rejected = parse_bmi_lines(t.bmi_lines)
     store(rejected, "bmi_rejected_lines")
     bmi = store(valid, "bmi")
