@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.plans.features import FEATURE_COLUMNS, build_features
-from bedside.session import ensure_checkpoint_dir
+from bedside.session import checkpoint_configured, ensure_checkpoint_dir
 from bedside.sources.tables import ClinicalTables
 
 PREDICTORS = [c for c in FEATURE_COLUMNS if c != "died"]
@@ -64,8 +64,9 @@ def mortality_model(features: DataFrame) -> DataFrame:
     """
     # Training and scoring read the features several times; checkpoint them once to the shared
     # checkpoint folder so the feature job is not recomputed for every pass.
-    ensure_checkpoint_dir(features.sparkSession)
-    features = features.checkpoint(eager=True)
+    if checkpoint_configured(features.sparkSession):
+        ensure_checkpoint_dir(features.sparkSession)
+        features = features.checkpoint(eager=True)
     data = assign_split(features.where(F.col("died").isNotNull()))
     counts = data.where(F.col("split") == "train").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("died").alias("classes"), F.avg("died").alias("rate")

@@ -37,6 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint_configured(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register ``spark.checkpoint.dir`` with the SparkContext so ``DataFrame.checkpoint`` works."""
     root = checkpoint_root(spark)
