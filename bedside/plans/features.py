@@ -182,3 +182,41 @@ WHERE d.icustay_id IN ({COHORT_SQL})
 
 
 MORTALITY_FEATURES_SQL = _features_sql()
+
+
+def feature_missingness(features: DataFrame) -> DataFrame:
+    """Per feature column: rows, NULL values and zero values (a zero day score may mean "not
+    recorded"), to judge which features a model can rely on.  One aggregate pass."""
+    aggs = []
+    for c in FEATURE_COLUMNS:
+        aggs += [
+            F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"{c}__null"),
+            F.count(F.when(F.col(c) == 0, F.lit(1))).alias(f"{c}__zero"),
+        ]
+    counts = features.agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(c).alias("feature"),
+                F.col("_n").alias("n_rows"),
+                F.col(f"{c}__null").alias("n_null"),
+                F.col(f"{c}__zero").alias("n_zero"),
+            )
+            for i, c in enumerate(FEATURE_COLUMNS, start=1)
+        ]
+    )
+    return counts.select(F.inline(rows)).select(
+        F.col("position").cast("int"), "feature", F.col("n_rows").cast("long"), F.col("n_null").cast("long"), F.col("n_zero").cast("long")
+    )
+
+
+def run_feature_missingness(spark: SparkSession, source: str) -> DataFrame:
+    return feature_missingness(build_features(ClinicalTables(spark, source)))
+
+
+FEATURE_MISSINGNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS feature, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} = 0) AS n_zero FROM ({MORTALITY_FEATURES_SQL}) f"
+    for i, c in enumerate(FEATURE_COLUMNS, start=1)
+)

@@ -361,3 +361,46 @@ SIRS_FIRST_ALERT_SQL = f"""
 SELECT icustay_id, min(hrtime) AS first_alert, max(score) AS max_score, count(DISTINCT hrtime) AS n_alert_times
 FROM ({SIRS_SCORE_SQL}) s WHERE icustay_id IS NOT NULL GROUP BY icustay_id
 """
+
+
+def sirs_daily(scored: DataFrame, days: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """SIRS alerts per stay and ICU day 1-3: distinct alert times, highest score, first alert.
+
+    An alert belongs to every numbered day whose ``[begintime, endtime]`` holds its heart-rate time
+    (both ends included), like the daily SOFA scores, so it can join the feature table by day.
+    """
+    from bedside.operators.temporal import join_interval
+
+    periods = days.where(F.col("seq").isin(list(C.SOFA_DAYS))).select("icustay_id", "seq", "begintime", "endtime")
+    if cohort is not None:
+        periods = periods.join(cohort, "icustay_id", "left_semi")
+    alerts = scored.where(F.col("icustay_id").isNotNull()).select("icustay_id", "hrtime", "score")
+    rows = join_interval(alerts, periods, "icustay_id", "hrtime")
+    return rows.groupBy("icustay_id", "seq").agg(
+        F.count_distinct("hrtime").alias("n_alert_times"),
+        F.max("score").cast("int").alias("max_score"),
+        F.min("hrtime").alias("first_alert"),
+    )
+
+
+def run_sirs_daily(spark: SparkSession, source: str) -> DataFrame:
+    from bedside.plans.cohort import cirrhosis_cohort
+
+    t = ClinicalTables(spark, source)
+    return sirs_daily(sirs(t.chart, t.chart_items), t.days, cirrhosis_cohort(t.stays, t.orders))
+
+
+def _sirs_daily_sql() -> str:
+    from bedside.plans.cohort import COHORT_SQL
+
+    return f"""
+SELECT s.icustay_id, d.seq, count(DISTINCT s.hrtime) AS n_alert_times, max(s.score) AS max_score,
+       min(s.hrtime) AS first_alert
+FROM ({SIRS_SCORE_SQL}) s JOIN icustay_days d
+  ON d.icustay_id = s.icustay_id AND s.hrtime BETWEEN d.begintime AND d.endtime
+WHERE d.seq IN (1, 2, 3) AND s.icustay_id IN ({COHORT_SQL})
+GROUP BY s.icustay_id, d.seq
+"""
+
+
+SIRS_DAILY_SQL = _sirs_daily_sql()

@@ -38,6 +38,7 @@ CASES = {
     "sirs_align_paco2": (sirs.run_sirs_align_paco2, sirs.SIRS_ALIGN_PACO2_SQL),
     "sirs_score": (sirs.run_sirs_score, sirs.SIRS_SCORE_SQL),
     "sirs_first_alert": (sirs.run_sirs_first_alert, sirs.SIRS_FIRST_ALERT_SQL),
+    "sirs_daily": (sirs.run_sirs_daily, sirs.SIRS_DAILY_SQL),
     "primary_diagnosis": (diagnosis.run_primary_diagnosis, diagnosis.PRIMARY_DIAGNOSIS_SQL),
     "diagnosis_code_counts": (diagnosis.run_diagnosis_code_counts, diagnosis.DIAGNOSIS_CODE_COUNTS_SQL),
     "audit_meld_deaths": (audits.run_audit_meld_deaths, audits.AUDIT_MELD_DEATHS_SQL),
