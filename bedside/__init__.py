@@ -1,6 +1,6 @@
 """bedside: Spark analytics for intensive-care event data.
 
-The package rebuilds a cirrhosis ICU-mortality study as Spark jobs:
+The package runs a cirrhosis ICU-mortality study as Spark jobs:
 
 * ``bedside.sources``   typed scans of the clinical tables, the BMI line parser and table sinks
 * ``bedside.functions`` column expressions (time arithmetic, MELD and SIRS scoring, text clean-up)

@@ -1,6 +1,6 @@
-"""Clinical concept catalogue: the item ids, labels and word lists the study hard-codes.
+"""Clinical concept catalogue: the item ids, labels and word lists the study uses.
 
-All values are overridable through function parameters; these are the study's defaults.
+All values are overridable through function parameters; these are the defaults.
 """
 
 from __future__ import annotations

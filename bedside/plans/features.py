@@ -186,7 +186,7 @@ MORTALITY_FEATURES_SQL = _features_sql()
 
 def feature_missingness(features: DataFrame) -> DataFrame:
     """Per feature column: rows, NULL values and zero values (a zero day score may mean "not
-    recorded"), to judge which features a model can rely on.  One aggregate pass."""
+    recorded"), to see which features a model can rely on.  One aggregate pass."""
     aggs = []
     for c in FEATURE_COLUMNS:
         aggs += [

@@ -12,7 +12,7 @@ T0 = dt.datetime(2150, 1, 1)
 
 
 def brute_nearest(anchors, cands, tol_min, tiebreak=False):
-    """Reference semantics: per anchor row, every candidate at the smallest distance within the
+    """Expected semantics: per anchor row, every candidate at the smallest distance within the
     tolerance (then the smallest label when breaking ties); no candidate gives one NULL row."""
     out = []
     for k, t, av in anchors:
