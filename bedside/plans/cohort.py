@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bedside import concepts as C
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 
 def lactulose_mention(orders: DataFrame, text: str = C.COHORT_MEDICATION_TEXT) -> Column:
@@ -114,6 +115,7 @@ def lactulose_order_frequencies(orders: DataFrame) -> DataFrame:
     )
 
 
+@storable("cirrhosis_cohort")
 def run_cirrhosis_cohort(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return cirrhosis_cohort(t.stays, t.orders)

@@ -16,6 +16,7 @@ from bedside.operators.grouping import period_presence, pivot_period_max
 from bedside.operators.temporal import join_interval
 from bedside.plans.cohort import cirrhosis_cohort
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 SOFA_COLUMNS = [f"{p}sofa{d}" for d in C.SOFA_DAYS for p, _ in C.SOFA_ITEMS]
 SOFA_DELTAS = [("sofadelta2_1", 2, 1), ("sofadelta3_2", 3, 2), ("sofadelta3_1", 3, 1)]
@@ -98,6 +99,7 @@ def daily_summary(chart: DataFrame, days: DataFrame, cohort: DataFrame | None =
     return wide.select("icustay_id", *SOFA_COLUMNS, *deltas, *VENT_COLUMNS, "has_sofa", "has_vent")
 
 
+@storable("sofa_daily")
 def run_sofa_daily(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return sofa_daily(t.chart, t.days, cirrhosis_cohort(t.stays, t.orders))
@@ -108,6 +110,7 @@ def run_sofa_daily_all_stays(spark: SparkSession, source: str) -> DataFrame:
     return sofa_daily_all_stays(t.chart, t.days)
 
 
+@storable("ventilation_daily")
 def run_ventilation_daily(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return ventilation_daily(t.chart, t.days, cirrhosis_cohort(t.stays, t.orders))

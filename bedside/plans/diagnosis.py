@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 
 def primary_diagnosis(icd9: DataFrame, order: str = "sequence") -> DataFrame:
@@ -34,6 +35,7 @@ def diagnosis_code_counts(primary: DataFrame) -> DataFrame:
     return primary.groupBy("code").agg(F.count(F.lit(1)).cast("long").alias("n_admissions"))
 
 
+@storable("primary_diagnosis")
 def run_primary_diagnosis(spark: SparkSession, source: str) -> DataFrame:
     return primary_diagnosis(ClinicalTables(spark, source).icd9)
 

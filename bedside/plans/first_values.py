@@ -17,6 +17,7 @@ from bedside.operators.grouping import first_per_key
 from bedside.operators.temporal import join_before_cutoff
 from bedside.plans.cohort import cirrhosis_cohort
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 FIRST_DAY_HOURS = 24.0
 
@@ -146,31 +147,37 @@ def _cohort_inputs(spark: SparkSession, source: str):
     return t, cirrhosis_cohort(t.stays, t.orders)
 
 
+@storable("first_wbc")
 def run_first_wbc(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_wbc(t.chart, t.stays, cohort)
 
 
+@storable("first_sodium")
 def run_first_sodium(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_sodium(t.chart, t.stays, cohort)
 
 
+@storable("first_bilirubin_chart")
 def run_first_bilirubin_chart(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_bilirubin_chart(t.chart, t.stays, cohort)
 
 
+@storable("first_bilirubin")
 def run_first_bilirubin(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_bilirubin(t.labs, t.stays, cohort)
 
 
+@storable("first_inr")
 def run_first_inr(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_inr(t.labs, t.stays, cohort)
 
 
+@storable("first_creatinine")
 def run_first_creatinine(spark: SparkSession, source: str) -> DataFrame:
     t, cohort = _cohort_inputs(spark, source)
     return first_creatinine(t.labs, t.stays, cohort)

@@ -22,6 +22,7 @@ from bedside.operators.grouping import first_per_key
 from bedside.operators.temporal import join_band, join_before_cutoff, nearest_matches
 from bedside.plans.cohort import cirrhosis_cohort
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 MELD_TOLERANCE_HOURS = 12.0
 COHORT_MELD_TOLERANCE_HOURS = 24.0
@@ -106,11 +107,13 @@ def run_meld_series(spark: SparkSession, source: str) -> DataFrame:
     return meld_series_ordered(ClinicalTables(spark, source).labs)
 
 
+@storable("meld_cohort_series")
 def run_meld_cohort_series(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return meld_cohort_series(t.labs, cirrhosis_cohort(t.stays, t.orders))
 
 
+@storable("first_meld")
 def run_first_meld(spark: SparkSession, source: str) -> DataFrame:
     t = ClinicalTables(spark, source)
     return first_meld(meld_cohort_series(t.labs, cirrhosis_cohort(t.stays, t.orders)), t.stays)

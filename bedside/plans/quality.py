@@ -15,6 +15,7 @@ from bedside.functions.text import normalise_text
 from bedside.functions.time import minutes_between, shift_hours
 from bedside.operators.temporal import join_nearest
 from bedside.sources.tables import ClinicalTables
+from bedside.sources.sinks import storable
 
 CHART_COLUMNS = ["subject_id", "icustay_id", "itemid", "charttime", "realtime", "value1", "value1num", "value1uom"]
 
@@ -194,10 +195,12 @@ def nearest_chart_reading(
     return join_nearest(anchors, cands, "icustay_id", "anchor_time", "match_time", tolerance_hours, how="left")
 
 
+@storable("chart_exact_dedup")
 def run_chart_exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     return chart_exact_dedup(ClinicalTables(spark, source).chart)
 
 
+@storable("chart_latest_correction")
 def run_chart_latest_correction(spark: SparkSession, source: str) -> DataFrame:
     return chart_latest_correction(ClinicalTables(spark, source).chart)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from bedside import concepts as C
 from bedside.functions.scores import sirs_score as sirs_points
 from bedside.operators.temporal import join_nearest
-from bedside.sources.sinks import StagingArea, replace_table
+from bedside.sources.sinks import storable, StagingArea, replace_table
 from bedside.sources.tables import ClinicalTables
 
 ANCHOR_COLUMNS = ["icustay_id", "hrtime", "hrvalue", "hrunit"]
@@ -300,6 +300,7 @@ def run_sirs_align_paco2(spark: SparkSession, source: str) -> DataFrame:
     return sirs_aligned(chart, items)
 
 
+@storable("sirs")
 def run_sirs_score(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
     return sirs(chart, items)

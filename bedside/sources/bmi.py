@@ -103,8 +103,16 @@ def load_bmi_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def run_bmi_load(spark: SparkSession, source: str) -> DataFrame:
-    return bmi_load(ClinicalTables(spark, source).bmi_lines)
+def run_bmi_load(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Parsed BMI rows; with ``database``, malformed lines are stored as ``bmi_rejected_lines`` and
+    the rows as ``bmi`` (both replacing earlier tables) and the stored rows are returned."""
+    valid, rejected = parse_bmi_lines(ClinicalTables(spark, source).bmi_lines)
+    if database is None:
+        return valid
+    from bedside.sources.sinks import replace_table
+
+    replace_table(rejected, "bmi_rejected_lines", database)
+    return replace_table(valid, "bmi", database)
 
 
 def run_bmi_rejected_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -11,6 +11,7 @@ Tables are written through the session catalog, so they land in the cluster's wa
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,3 +94,19 @@ class StagingArea:
 
     def __exit__(self, *exc) -> None:
         self.drop_all()
+
+
+def storable(name: str):
+    """Give a ``run_*(spark, source)`` job an optional ``database``: when it is set, the result is
+    stored as table ``name`` in that database (replacing an earlier one) and the stored table is
+    returned; otherwise the lazy result is returned unchanged."""
+
+    def wrap(fn):
+        @functools.wraps(fn)
+        def run(spark, source, database: str | None = None):
+            df = fn(spark, source)
+            return df if database is None else replace_table(df, name, database)
+
+        return run
+
+    return wrap

@@ -81,3 +81,17 @@ def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
 
     plan = _plan(run_sofa_daily(spark, odd))
     assert "hashpartitioning(icustay_id" in plan and "_eb" in plan and "hashpartitioning(_pk" in plan
+
+
+def test_step_jobs_store_their_results_when_given_a_database(spark, odd):
+    from bedside.plans.quality import run_chart_exact_dedup
+    from bedside.sources.bmi import run_bmi_load
+
+    lazy = run_chart_exact_dedup(spark, odd)
+    n = run_chart_exact_dedup(spark, odd, database="step_tests").count()
+    assert n == lazy.count()
+    assert run_chart_exact_dedup(spark, odd, database="step_tests").count() == n
+    stored = run_bmi_load(spark, odd, database="step_tests")
+    names = {t.name for t in spark.catalog.listTables("step_tests")}
+    assert {"chart_exact_dedup", "bmi", "bmi_rejected_lines"} <= names
+    assert stored.count() == run_bmi_load(spark, odd).count()
