@@ -34,16 +34,14 @@ def _lab(labs: DataFrame, itemid: int, time: str, value: str) -> DataFrame:
     )
 
 
-def meld_series(
+def meld_inputs(
     labs: DataFrame,
     tolerance_hours: float = MELD_TOLERANCE_HOURS,
     stays: DataFrame | None = None,
     bucket_hours: float | None = None,
 ) -> DataFrame:
-    """``icustay_id, meldtime, meldscore`` for every creatinine result (optionally of ``stays`` only).
-
-    An anchor lacking a bilirubin or an INR within the tolerance yields no row.
-    """
+    """Every MELD row with its inputs: ``icustay_id, meldtime, creat, bilitime, bili, inrtime, inr,
+    meldscore`` (see :func:`meld_series`)."""
     creat = _lab(labs, C.LAB_CREATININE, "meldtime", "creat")
     bili = _lab(labs, C.LAB_BILIRUBIN, "bilitime", "bili")
     inr = _lab(labs, C.LAB_INR, "inrtime", "inr")
@@ -62,7 +60,39 @@ def meld_series(
     i = inr.withColumnRenamed("icustay_id", "_iik")
     x = x.join(b, (F.col("icustay_id") == F.col("_bik")) & (F.col("_bmt") == F.col("bilitime")))
     x = x.join(i, (F.col("icustay_id") == F.col("_iik")) & (F.col("_imt") == F.col("inrtime")))
-    return x.select("icustay_id", "meldtime", meld_score("creat", "bili", "inr").alias("meldscore"))
+    return x.select(
+        "icustay_id", "meldtime", "creat", "bilitime", "bili", "inrtime", "inr",
+        meld_score("creat", "bili", "inr").alias("meldscore"),
+    )
+
+
+def meld_series(
+    labs: DataFrame,
+    tolerance_hours: float = MELD_TOLERANCE_HOURS,
+    stays: DataFrame | None = None,
+    bucket_hours: float | None = None,
+) -> DataFrame:
+    """``icustay_id, meldtime, meldscore`` for every creatinine result (optionally of ``stays`` only).
+
+    An anchor lacking a bilirubin or an INR within the tolerance yields no row.
+    """
+    return meld_inputs(labs, tolerance_hours, stays, bucket_hours).select("icustay_id", "meldtime", "meldscore")
+
+
+def meld_first_day_inputs(labs: DataFrame, stays: DataFrame, cohort: DataFrame, hours: float = 24.0) -> DataFrame:
+    """The lab rows behind each cohort stay's first-day MELD (all tied combinations at the earliest
+    MELD time), with how many hours after admission the latest of the three was taken -- up to
+    nearly 48 h, since bilirubin and INR may lie 24 h after a creatinine near the cutoff."""
+    inputs = meld_inputs(labs, COHORT_MELD_TOLERANCE_HOURS, stays=cohort)
+    first = first_meld(inputs.select("icustay_id", "meldtime", "meldscore"), stays, hours, with_rank=False)
+    keys = first.select("icustay_id", F.col("meldtime").alias("_first"))
+    rows = inputs.join(keys, (inputs["icustay_id"] == keys["icustay_id"]) & (F.col("meldtime") == F.col("_first")), "left_semi")
+    start = stays.select(F.col("icustay_id").alias("_sid"), "icustay_intime")
+    latest = F.greatest("meldtime", "bilitime", "inrtime")
+    return rows.join(start, F.col("icustay_id") == F.col("_sid")).select(
+        "icustay_id", "meldtime", "creat", "bilitime", "bili", "inrtime", "inr", "meldscore",
+        (F.timestamp_diff("MINUTE", F.col("icustay_intime"), latest) / F.lit(60.0)).alias("latest_input_hours"),
+    )
 
 
 def meld_series_ordered(labs: DataFrame, tolerance_hours: float = MELD_TOLERANCE_HOURS) -> DataFrame:
@@ -124,6 +154,11 @@ def run_first_meld_all_stays(spark: SparkSession, source: str) -> DataFrame:
     return first_meld(meld_series(t.labs), t.stays, with_rank=False)
 
 
+def run_meld_first_day_inputs(spark: SparkSession, source: str) -> DataFrame:
+    t = ClinicalTables(spark, source)
+    return meld_first_day_inputs(t.labs, t.stays, cirrhosis_cohort(t.stays, t.orders))
+
+
 def run_lab_band_pairs(spark: SparkSession, source: str) -> DataFrame:
     return lab_band_pairs(ClinicalTables(spark, source).labs)
 
@@ -180,3 +215,35 @@ FROM labevents c JOIN labevents b
  AND b.charttime BETWEEN c.charttime - INTERVAL 12 HOUR AND c.charttime + INTERVAL 12 HOUR
 WHERE c.itemid = {C.LAB_CREATININE} AND c.icustay_id IS NOT NULL
 """
+
+
+def _meld_first_day_inputs_sql() -> str:
+    from bedside.plans.cohort import COHORT_SQL
+
+    return f"""
+WITH ranked AS (
+  SELECT c.icustay_id, c.charttime AS meldtime, c.valuenum AS creat, b.charttime AS bilitime, b.valuenum AS bili,
+         i.charttime AS inrtime, i.valuenum AS inr,
+         rank() OVER (PARTITION BY c.icustay_id, c.charttime
+                      ORDER BY abs(epoch_us(b.charttime) - epoch_us(c.charttime)),
+                               abs(epoch_us(i.charttime) - epoch_us(c.charttime))) AS rk
+  FROM labevents c
+  JOIN labevents b ON b.icustay_id = c.icustay_id AND b.itemid = {C.LAB_BILIRUBIN}
+   AND b.charttime BETWEEN c.charttime - INTERVAL 24 HOUR AND c.charttime + INTERVAL 24 HOUR
+  JOIN labevents i ON i.icustay_id = c.icustay_id AND i.itemid = {C.LAB_INR}
+   AND i.charttime BETWEEN c.charttime - INTERVAL 24 HOUR AND c.charttime + INTERVAL 24 HOUR
+  WHERE c.itemid = {C.LAB_CREATININE} AND c.icustay_id IN ({COHORT_SQL})),
+m AS (SELECT * FROM ranked WHERE rk = 1),
+firsts AS (SELECT m.icustay_id, min(m.meldtime) AS first_time FROM m JOIN icustay_detail d ON d.icustay_id = m.icustay_id
+           WHERE m.meldtime < d.icustay_intime + INTERVAL 24 HOUR GROUP BY m.icustay_id)
+SELECT m.icustay_id, m.meldtime, m.creat, m.bilitime, m.bili, m.inrtime, m.inr,
+       CASE WHEN m.creat > 0 AND m.bili > 0 AND m.inr > 0 THEN
+         greatest(1.0, 10 * (0.643 + 0.957 * ln(m.creat) + 0.378 * ln(m.bili) + 1.120 * ln(m.inr))) END AS meldscore,
+       CAST(trunc((epoch_us(greatest(m.meldtime, m.bilitime, m.inrtime)) - epoch_us(d.icustay_intime)) / 60000000) AS BIGINT) / 60.0
+         AS latest_input_hours
+FROM m JOIN firsts f ON f.icustay_id = m.icustay_id AND f.first_time = m.meldtime
+JOIN icustay_detail d ON d.icustay_id = m.icustay_id
+"""
+
+
+MELD_FIRST_DAY_INPUTS_SQL = _meld_first_day_inputs_sql()

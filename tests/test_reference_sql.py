@@ -24,6 +24,7 @@ CASES = {
     "meld_cohort_series": (meld.run_meld_cohort_series, meld.MELD_COHORT_SERIES_SQL),
     "first_meld": (meld.run_first_meld, meld.FIRST_MELD_SQL),
     "first_meld_all_stays": (meld.run_first_meld_all_stays, meld.FIRST_MELD_ALL_STAYS_SQL),
+    "meld_first_day_inputs": (meld.run_meld_first_day_inputs, meld.MELD_FIRST_DAY_INPUTS_SQL),
     "lab_band_pairs": (meld.run_lab_band_pairs, meld.LAB_BAND_PAIRS_SQL),
     "sofa_daily": (daily.run_sofa_daily, daily.SOFA_DAILY_SQL),
     "sofa_daily_all_stays": (daily.run_sofa_daily_all_stays, daily.SOFA_DAILY_ALL_STAYS_SQL),
