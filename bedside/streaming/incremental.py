@@ -2,8 +2,9 @@
 
 Each micro-batch (``foreachBatch``) is handled in three idempotent steps:
 
-1. The batch's relevant rows are written to a *history* table under the partition ``_batch=<id>``
-   (dynamic partition overwrite), so replaying a batch after a failure rewrites the same partition
+1. The batch's relevant rows are written to a *history* table partitioned by the stay bucket (and
+   the day of the row, where the result is day-partitioned) and then by ``_batch=<id>``, with
+   dynamic partition overwrite: replaying a batch after a failure rewrites the same partitions
    instead of appending twice.
 2. The batch determines which result partitions it can change.  Results are partitioned by
    ``(_bucket, _day)`` -- a hash bucket of the stay and the day of the row's anchor time -- and a new
@@ -11,7 +12,9 @@ Each micro-batch (``foreachBatch``) is handled in three idempotent steps:
    days.
 3. Those partitions are recomputed from the history with the *batch* operators and written with
    dynamic partition overwrite; every recomputed partition also gets a marker row (``_live`` false)
-   so a partition whose rows all disappear is still replaced.
+   so a partition whose rows all disappear is still replaced.  The history is read back under its
+   declared schema and semi-joined with the affected ``(bucket, day)`` pairs on its partition
+   columns, so dynamic partition pruning reads only the history folders of those pairs.
 
 The streaming query's checkpoint records which input files were processed, so a stopped query
 resumes without losing or repeating input; together with the idempotent steps above, a batch that
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bedside.functions.time import epoch_micros
 
@@ -51,9 +55,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def append_history(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch's rows under ``_batch=<batch_id>``; a replay rewrites the same partition."""
-    overwrite_partitions(batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")), path, ["_batch"])
+def append_history(batch: DataFrame, batch_id: int, path: str, partition_cols: list[str]) -> None:
+    """Store one micro-batch's rows under ``<partition_cols>/_batch=<batch_id>``.
+
+    ``partition_cols`` are columns of ``batch`` (the stay bucket, the day); a replay of the batch
+    rewrites exactly the partitions it wrote before.
+    """
+    stamped = batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+    overwrite_partitions(stamped, path, [*partition_cols, "_batch"])
 
 
 def _missing(err: Exception) -> bool:
@@ -61,9 +70,14 @@ def _missing(err: Exception) -> bool:
 
 
 def read_history(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame:
-    """All rows stored so far (empty, with the batch's columns, before the first write)."""
+    """All rows stored so far, typed like ``schema_of`` (empty before the first write).
+
+    The explicit schema gives the partition columns the types of the batch's columns, so joins on
+    them stay on the bare partition columns and can be pruned.
+    """
+    schema = T.StructType([*schema_of.schema.fields, T.StructField("_batch", T.LongType())])
     try:
-        return spark.read.parquet(path).drop("_batch")
+        return spark.read.schema(schema).parquet(path).drop("_batch")
     except Exception as err:  # the folder does not exist before the first batch
         if _missing(err):
             return spark.createDataFrame([], schema_of.schema)

@@ -68,16 +68,20 @@ def meld_batch_handler(store: str, tolerance_hours: float = 12.0, buckets: int =
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col("itemid").isin(items) & F.col("icustay_id").isNotNull()).select(
-            "icustay_id", "itemid", "charttime", "valuenum"
+            "icustay_id",
+            "itemid",
+            "charttime",
+            "valuenum",
+            bucket_of("icustay_id", buckets).alias("_bucket"),
+            day_of("charttime").alias("_day"),
         )
-        append_history(rows, batch_id, history_path)
+        append_history(rows, batch_id, history_path, ["_bucket", "_day"])
         # Partitions whose anchors can see a new row: the row's stay, days within the window.
         affected = (
-            rows.select(bucket_of("icustay_id", buckets).alias("_bucket"), _days_around("charttime", tolerance_hours).alias("_day"))
+            rows.select("_bucket", _days_around("charttime", tolerance_hours).alias("_day"))
             .distinct()
         )
-        history = read_history(spark, history_path, rows).withColumn("_bucket", bucket_of("icustay_id", buckets))
-        history = history.withColumn("_day", day_of("charttime"))
+        history = read_history(spark, history_path, rows)
         anchors = history.where(F.col("itemid") == C.LAB_CREATININE).join(affected, ["_bucket", "_day"], "left_semi")
         near = affected.select("_bucket", F.explode(F.array(F.col("_day") - 1, F.col("_day"), F.col("_day") + 1)).alias("_day"))
         cands = history.where(F.col("itemid") != C.LAB_CREATININE).join(near.distinct(), ["_bucket", "_day"], "left_semi")
@@ -120,17 +124,21 @@ def sirs_batch_handler(store: str, items: DataFrame, buckets: int = DEFAULT_BUCK
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = ["subject_id", "icustay_id", "itemid", "charttime", "realtime", "value1", "value1num", "value1uom"]
-        rows = batch.select(*cols).where(F.col("itemid").isin([i for i, _ in index.pairs]))
-        append_history(rows, batch_id, history_path)
+        rows = (
+            batch.select(*cols)
+            .where(F.col("itemid").isin([i for i, _ in index.pairs]))
+            .withColumn("_bucket", bucket_of("icustay_id", buckets))
+            .withColumn("_day", day_of("charttime"))
+        )
+        append_history(rows, batch_id, history_path, ["_bucket", "_day"])
         is_hr = F.col("itemid").isin(hr_ids)
         # New heart rates change their own partition; other readings change anchors within the window.
-        own = rows.where(is_hr).select(bucket_of("icustay_id", buckets).alias("_bucket"), day_of("charttime").alias("_day"))
+        own = rows.where(is_hr).select("_bucket", "_day")
         around = rows.where(~is_hr & F.col("icustay_id").isNotNull()).select(
-            bucket_of("icustay_id", buckets).alias("_bucket"), _days_around("charttime", window).alias("_day")
+            "_bucket", _days_around("charttime", window).alias("_day")
         )
         affected = own.unionByName(around).distinct()
         history = read_history(spark, history_path, rows)
-        history = history.withColumn("_bucket", bucket_of("icustay_id", buckets)).withColumn("_day", day_of("charttime"))
         near = affected.select("_bucket", F.explode(F.array(F.col("_day") - 1, F.col("_day"), F.col("_day") + 1)).alias("_day"))
         anchors = history.where(is_hr).join(affected, ["_bucket", "_day"], "left_semi")
         cands = history.where(~is_hr).join(near.distinct(), ["_bucket", "_day"], "left_semi")
@@ -172,10 +180,10 @@ def first_value_batch_handler(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = batch.where(F.col("itemid").isin(list(itemids))).select("icustay_id", "charttime", "value1num")
-        cand = join_before_cutoff(ev, cohort_stays, hours)
-        append_history(cand, batch_id, history_path)
-        touched = cand.select(bucket_of("icustay_id", buckets).alias("_bucket")).distinct()
-        history = read_history(spark, history_path, cand).withColumn("_bucket", bucket_of("icustay_id", buckets))
+        cand = join_before_cutoff(ev, cohort_stays, hours).withColumn("_bucket", bucket_of("icustay_id", buckets))
+        append_history(cand, batch_id, history_path, ["_bucket"])
+        touched = cand.select("_bucket").distinct()
+        history = read_history(spark, history_path, cand)
         current = first_per_key(
             history.join(touched, "_bucket", "left_semi"), ["_bucket", "icustay_id"], "charttime", "value1num"
         )
