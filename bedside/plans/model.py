@@ -20,6 +20,7 @@ from bedside.session import checkpoint_configured, ensure_checkpoint_dir
 from bedside.sources.tables import ClinicalTables
 
 PREDICTORS = [c for c in FEATURE_COLUMNS if c != "died"]
+SPLITS = ("train", "test")
 
 
 def assign_split(features: DataFrame, holdout_share: float = 0.25, seed: int = 17) -> DataFrame:
@@ -101,5 +102,72 @@ def holdout_auc(predictions: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
 
 
+def split_auc(predictions: DataFrame, split: str) -> float | None:
+    """Exact area under the ROC curve of one split (ties count half); NULL with one outcome class.
+
+    Spark ML sorts the scores across the cluster and sums the curve per partition; ``numBins=0``
+    keeps every distinct score, so the area is exact rather than down-sampled.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = predictions.where((F.col("split") == split) & F.col("died").isNotNull() & F.col("p_death").isNotNull())
+    classes = rows.agg(F.count_distinct("died").alias("k")).first()["k"]
+    if classes < 2:
+        return None
+    scored = rows.select(F.col("p_death").alias("rawPrediction"), F.col("died").cast("double").alias("label"))
+    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+
+
+def evaluate_mortality_model(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Discrimination and calibration of mortality predictions, per split.
+
+    ``predictions`` holds ``split, died, p_death`` (as returned by :func:`mortality_model`).  One row
+    per split and risk band -- ``bands`` equal-width bands of the predicted probability, band 1
+    starting at 0 -- with the stays, deaths, observed death rate and mean predicted probability in
+    it, so predicted and observed risk can be compared band by band; and one row per split with
+    ``band`` NULL for the whole split, which also carries the Brier score and the ROC AUC.  Stays
+    without an outcome or a prediction are left out.  Columns: ``split, band, p_low, p_high, stays,
+    deaths, observed_rate, mean_p_death, brier, auc``.
+    """
+    rows = predictions.where(F.col("died").isNotNull() & F.col("p_death").isNotNull()).select(
+        "split",
+        F.col("died").cast("int").alias("died"),
+        F.col("p_death").cast("double").alias("p"),
+    )
+    band = F.least(F.floor(F.col("p") * F.lit(bands)).cast("int") + F.lit(1), F.lit(bands))
+    measures = [
+        F.count(F.lit(1)).alias("stays"),
+        F.sum("died").cast("long").alias("deaths"),
+        F.avg("died").alias("observed_rate"),
+        F.avg("p").alias("mean_p_death"),
+        F.avg((F.col("p") - F.col("died")) ** 2).alias("brier"),
+    ]
+    by_band = (
+        rows.withColumn("band", band)
+        .groupBy("split", "band")
+        .agg(*measures)
+        .withColumn("p_low", (F.col("band") - 1) / F.lit(float(bands)))
+        .withColumn("p_high", F.col("band") / F.lit(float(bands)))
+        .withColumn("brier", F.lit(None).cast("double"))
+        .withColumn("auc", F.lit(None).cast("double"))
+    )
+    whole = rows.groupBy("split").agg(*measures)
+    aucs = predictions.sparkSession.createDataFrame(
+        [(sp, split_auc(predictions, sp)) for sp in SPLITS], "split string, auc double"
+    )
+    whole = (
+        whole.join(aucs, "split", "left")
+        .withColumn("band", F.lit(None).cast("int"))
+        .withColumn("p_low", F.lit(0.0))
+        .withColumn("p_high", F.lit(1.0))
+    )
+    cols = ["split", "band", "p_low", "p_high", "stays", "deaths", "observed_rate", "mean_p_death", "brier", "auc"]
+    return by_band.select(*cols).unionByName(whole.select(*cols))
+
+
 def run_mortality_model(spark: SparkSession, source: str) -> DataFrame:
     return mortality_model(build_features(ClinicalTables(spark, source)))
+
+
+def run_mortality_model_evaluation(spark: SparkSession, source: str) -> DataFrame:
+    return evaluate_mortality_model(run_mortality_model(spark, source))
