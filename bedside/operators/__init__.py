@@ -11,6 +11,8 @@ from bedside.operators.temporal import (
     join_before_cutoff,
     join_interval,
     join_nearest,
+    join_nearest_multi,
+    NearestLookup,
     nearest_matches,
 )
 
@@ -21,6 +23,8 @@ __all__ = [
     "join_before_cutoff",
     "join_interval",
     "join_nearest",
+    "join_nearest_multi",
+    "NearestLookup",
     "nearest_matches",
     "period_presence",
     "pivot_period_max",

@@ -11,10 +11,14 @@ between tasks; results never depend on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions.time import epoch_micros, hours_to_micros, shift_hours
+from bedside.session import checkpoint_configured, ensure_checkpoint_dir
 
 
 def _floor_div(x: Column, width: int) -> Column:
@@ -275,3 +279,147 @@ def join_nearest(
     matched = m.join(cand, cond, "inner").select("_k", "_t", *cols)
     out = anchors.join(matched, (F.col(key) == F.col("_k")) & (F.col(anchor_time) == F.col("_t")), how)
     return out.select(*anchors.columns, *cols)
+
+
+@dataclass(frozen=True)
+class NearestLookup:
+    """One signal looked up by :func:`join_nearest_multi`.
+
+    ``member`` says which rows are candidates of this signal; ``columns`` are the output columns
+    (name, expression over the source row) taken from the matched candidate row; ``tiebreak``, when
+    given, is an expression over the candidate row whose smallest value wins among the nearest
+    candidates (NULL last).
+    """
+
+    member: Column
+    tolerance_hours: float
+    columns: tuple[tuple[str, Column], ...]
+    tiebreak: Column | None = None
+
+
+def join_nearest_multi(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    anchor: Column,
+    anchor_columns: Sequence[tuple[str, Column]],
+    lookups: Sequence[NearestLookup],
+    bucket_hours: float | None = None,
+) -> DataFrame:
+    """Anchor rows with the nearest same-key candidate rows of several signals, from one input.
+
+    ``rows`` holds anchors (where ``anchor`` is true) and the candidates of every lookup together,
+    for example one scan of an event table filtered to the items of all signals.  For each anchor
+    row and each lookup, every candidate row at the smallest absolute time distance within that
+    lookup's tolerance (ends included) is attached -- an earlier and a later one at equal distance
+    both, repeated candidate rows each, narrowed by the lookup's tie-break when it has one -- so
+    ties multiply across lookups.  An anchor without a candidate of a lookup (or with a NULL key
+    or time) gets NULL columns for it.  Output: ``anchor_columns`` then each lookup's ``columns``.
+
+    The rows are shuffled once by ``(key, time bucket)`` -- a candidate copied into the
+    neighbouring bucket only where its tolerance reaches it -- and swept once forward and once
+    backward in time order, keeping the running latest candidate of every lookup.  The matched
+    candidate rows are then joined back on ``(key, bucket, time)`` within that same partitioning.
+    When the session names a shared checkpoint folder the shuffled rows are checkpointed there, so
+    the input is read once and shuffled once however many signals are looked up.
+    """
+    n = len(lookups)
+    tols = [hours_to_micros(lk.tolerance_hours) for lk in lookups]
+    width = max(hours_to_micros(bucket_hours) if bucket_hours else 2 * max(tols), max(tols), 1)
+    us = epoch_micros(time)
+    base = _floor_div(us, width)
+    offset = us - base * F.lit(width)
+    entry_type = "array<struct<kind:int,b:bigint>>"
+
+    def entries(kind: int, cond: Column, buckets: Column) -> Column:
+        made = F.transform(buckets, lambda b: F.struct(F.lit(kind).alias("kind"), b.alias("b")))
+        return F.when(cond, made).otherwise(F.array().cast(entry_type))
+
+    keyed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    parts = [entries(n, F.coalesce(anchor, F.lit(False)), F.array(base))]
+    for i, lk in enumerate(lookups):
+        copies = F.filter(
+            F.array(
+                F.when(offset < F.lit(tols[i]), base - 1),
+                base,
+                F.when(offset >= F.lit(width - tols[i]), base + 1),
+            ),
+            lambda b: b.isNotNull(),
+        )
+        parts.append(entries(i, keyed & F.coalesce(lk.member, F.lit(False)), copies))
+    tb = F.lit(None).cast("string")
+    for i, lk in reversed(list(enumerate(lookups))):
+        if lk.tiebreak is not None:
+            tb = F.when(F.col("_kind") == F.lit(i), lk.tiebreak.cast("string")).otherwise(tb)
+    u = (
+        rows.select("*", F.explode(F.flatten(F.array(*parts))).alias("_e"))
+        .select("*", F.col(key).alias("_k"), us.alias("_us"), F.col("_e.kind").alias("_kind"), F.col("_e.b").alias("_b"))
+        .drop("_e")
+        .withColumn("_tb", tb)
+        # Partition explicitly by (key, bucket): a long stay spreads over its buckets.
+        .repartition("_k", "_b")
+    )
+    spark = rows.sparkSession
+    if checkpoint_configured(spark):
+        # The sweeps and every join-back read these rows; store them once in the shared checkpoint
+        # folder (keeping their (key, bucket) partitioning) instead of scanning the input per branch.
+        ensure_checkpoint_dir(spark)
+        u = u.checkpoint(eager=True)
+
+    def running(i: int) -> Column:
+        return F.last(
+            F.when(F.col("_kind") == F.lit(i), F.struct(F.col("_us").alias("us"), F.col("_tb").alias("tb"))),
+            ignorenulls=True,
+        )
+
+    # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
+    # last, so each running "last candidate" is the nearest one with the smallest tie-break.
+    fwd = (
+        Window.partitionBy("_k", "_b")
+        .orderBy(F.col("_us").asc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    bwd = (
+        Window.partitionBy("_k", "_b")
+        .orderBy(F.col("_us").desc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    swept = u.select(
+        "*",
+        *[running(i).over(fwd).alias(f"_prev{i}") for i in range(n)],
+    ).select("*", *[running(i).over(bwd).alias(f"_next{i}") for i in range(n)])
+    anchors = swept.where(F.col("_kind") == F.lit(n))
+
+    out = anchors.select("_k", "_b", "_us", *[c.alias(name) for name, c in anchor_columns])
+    for i, lk in enumerate(lookups):
+        prev, nxt = F.col(f"_prev{i}"), F.col(f"_next{i}")
+        dp = F.col("_us") - prev["us"]
+        dn = nxt["us"] - F.col("_us")
+        dp_ok = F.when(dp <= F.lit(tols[i]), dp)
+        dn_ok = F.when(dn <= F.lit(tols[i]), dn)
+        best = F.least(dp_ok, dn_ok)
+        options = F.filter(F.array(F.when(dp_ok == best, prev), F.when(dn_ok == best, nxt)), lambda o: o.isNotNull())
+        if lk.tiebreak is not None:
+            first_tb = F.array_min(F.transform(options, lambda o: o["tb"]))
+            options = F.filter(options, lambda o: o["tb"].eqNullSafe(first_tb))
+        # Repeated anchors give repeated matches; collapse them within the (key, bucket) partitioning.
+        matched = (
+            anchors.select("_k", "_b", "_us", F.explode(options).alias("_m"))
+            .select("_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb"))
+            .dropDuplicates(["_k", "_b", "_us", "_mus", "_mtb"])
+        )
+        cands = u.where(F.col("_kind") == F.lit(i)).select(
+            F.col("_k").alias("_ck"),
+            F.col("_b").alias("_cb"),
+            F.col("_us").alias("_cus"),
+            F.col("_tb").alias("_ctb"),
+            *[c.alias(name) for name, c in lk.columns],
+        )
+        cond = (F.col("_k") == F.col("_ck")) & (F.col("_b") == F.col("_cb")) & (F.col("_mus") == F.col("_cus"))
+        if lk.tiebreak is not None:
+            cond = cond & F.col("_mtb").eqNullSafe(F.col("_ctb"))
+        names = [name for name, _ in lk.columns]
+        found = matched.join(cands, cond, "inner").select("_k", "_b", "_us", *names)
+        out = out.join(found, ["_k", "_b", "_us"], "left")
+    cols = [name for name, _ in anchor_columns] + [name for lk in lookups for name, _ in lk.columns]
+    return out.select(*cols)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bedside import concepts as C
 from bedside.functions.scores import sirs_score as sirs_points
-from bedside.operators.temporal import join_nearest
+from bedside.operators.temporal import NearestLookup, join_nearest, join_nearest_multi
 from bedside.sources.sinks import storable, StagingArea, replace_table
 from bedside.sources.tables import ClinicalTables
 
@@ -188,16 +188,76 @@ def align(
         match_times_from=anchor_times,
     )
     label, copies = index.fallback(signal) if index is not None else fallback(items, signal)
+    return _without_reading(joined, signal, label, copies)
+
+
+def _without_reading(joined: DataFrame, signal: Signal, label: str | None, copies: int) -> DataFrame:
+    """Give rows without a reading of ``signal`` their dictionary fan-out and first label."""
     unmatched = F.col(signal.columns[0]).isNull()
     if copies > 1:
         joined = joined.withColumn(
             "_copy", F.explode(F.sequence(F.lit(1), F.when(unmatched, F.lit(copies)).otherwise(F.lit(1))))
         ).drop("_copy")
-    if label_col and label is not None:
+    if signal.label_tiebreak and label is not None:
+        label_col = signal.columns[3]
         joined = joined.withColumn(label_col, F.when(unmatched, F.lit(label)).otherwise(F.col(label_col)))
     return joined
 
 
+def align_signals(
+    chart: DataFrame,
+    items: DataFrame,
+    signals: Sequence[Signal] = (),
+    threshold: float = 90.0,
+    index: "ItemIndex | None" = None,
+) -> DataFrame:
+    """Heart-rate anchors with the nearest reading of each of ``signals``, in one pass over the chart.
+
+    Same rows as chaining :func:`align` signal by signal, but the chart is scanned once for the
+    items of every signal and shuffled once by (stay, time bucket) for all lookups together.  A
+    dictionary too large to resolve into literal item lists falls back to the chained lookups.
+    """
+    signals = tuple(signals) or (WBC, RESP, TEMP, PACO2)
+    index = _index(items, index)
+    if index is None:
+        anchors = heart_rate_anchors(chart, items, threshold)
+        out = anchors
+        for signal in signals:
+            out = align(out, chart, items, signal, anchor_times=anchors)
+        return out
+    hr_ids = index.ids(C.HEART_RATE_LABELS)
+    wanted = sorted(set(hr_ids).union(*[index.ids(s.labels) for s in signals]))
+    rows = chart.where(F.col("itemid").isin(wanted)).select(
+        "icustay_id", "itemid", "charttime", "value1num", "value1uom"
+    )
+    label = index.label_of()
+    lookups = []
+    for signal in signals:
+        t, v, u = signal.columns[:3]
+        cols = [(t, F.col("charttime")), (v, F.col("value1num")), (u, F.col("value1uom"))]
+        if signal.label_tiebreak:
+            cols.append((signal.columns[3], label))
+        lookups.append(
+            NearestLookup(
+                member=F.col("itemid").isin(index.ids(signal.labels)),
+                tolerance_hours=signal.tolerance_hours,
+                columns=tuple(cols),
+                tiebreak=label if signal.label_tiebreak else None,
+            )
+        )
+    anchor = F.col("itemid").isin(hr_ids) & (F.col("value1num") > F.lit(threshold))
+    anchor_cols = [
+        ("icustay_id", F.col("icustay_id")),
+        ("hrtime", F.col("charttime")),
+        ("hrvalue", F.col("value1num")),
+        ("hrunit", F.col("value1uom")),
+    ]
+    out = join_nearest_multi(rows, "icustay_id", "charttime", anchor, anchor_cols, lookups)
+    for signal in signals:
+        out = _without_reading(out, signal, *index.fallback(signal))
+    return out
+
+
 def align_wbc(chart, items, anchors=None, index=None):
     index = _index(items, index)
     anchors = heart_rate_anchors(chart, items, index=index) if anchors is None else anchors
@@ -226,13 +286,8 @@ def score(aligned: DataFrame, min_score: int = 2) -> DataFrame:
 
 
 def sirs_aligned(chart: DataFrame, items: DataFrame) -> DataFrame:
-    """All four lookups, chained on the heart-rate anchors."""
-    index = _index(items, None)
-    anchors = heart_rate_anchors(chart, items, index=index)
-    x = align_wbc(chart, items, anchors, index)
-    x = align_resp(x, chart, items, anchors, index)
-    x = align_temp(x, chart, items, anchors, index)
-    return align_paco2(x, chart, items, anchors, index)
+    """All four lookups on the heart-rate anchors, in one pass over the chart."""
+    return align_signals(chart, items, (WBC, RESP, TEMP, PACO2))
 
 
 def sirs(chart: DataFrame, items: DataFrame) -> DataFrame:
@@ -277,22 +332,17 @@ def _tables(spark: SparkSession, source: str):
 
 def run_sirs_align_wbc(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    return align_wbc(chart, items)
+    return align_signals(chart, items, (WBC,))
 
 
 def run_sirs_align_resp(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    index = _index(items, None)
-    anchors = heart_rate_anchors(chart, items, index=index)
-    return align_resp(align_wbc(chart, items, anchors, index), chart, items, anchors, index)
+    return align_signals(chart, items, (WBC, RESP))
 
 
 def run_sirs_align_temp(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    index = _index(items, None)
-    anchors = heart_rate_anchors(chart, items, index=index)
-    x = align_resp(align_wbc(chart, items, anchors, index), chart, items, anchors, index)
-    return align_temp(x, chart, items, anchors, index)
+    return align_signals(chart, items, (WBC, RESP, TEMP))
 
 
 def run_sirs_align_paco2(spark: SparkSession, source: str) -> DataFrame:
