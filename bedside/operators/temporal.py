@@ -320,8 +320,9 @@ def join_nearest_multi(
     neighbouring bucket only where its tolerance reaches it -- and swept once forward and once
     backward in time order, keeping the running latest candidate of every lookup.  The matched
     candidate rows are then joined back on ``(key, bucket, time)`` within that same partitioning.
-    When the session names a shared checkpoint folder the shuffled rows are checkpointed there, so
-    the input is read once and shuffled once however many signals are looked up.
+    When the session names a shared checkpoint folder the swept rows are checkpointed there, so the
+    input is read, shuffled and swept once however many signals are looked up; the join-backs
+    then shuffle the stored rows by ``(key, bucket, time)``.
     """
     n = len(lookups)
     tols = [hours_to_micros(lk.tolerance_hours) for lk in lookups]
@@ -359,12 +360,6 @@ def join_nearest_multi(
         # Partition explicitly by (key, bucket): a long stay spreads over its buckets.
         .repartition("_k", "_b")
     )
-    spark = rows.sparkSession
-    if checkpoint_configured(spark):
-        # The sweeps and every join-back read these rows; store them once in the shared checkpoint
-        # folder (keeping their (key, bucket) partitioning) instead of scanning the input per branch.
-        ensure_checkpoint_dir(spark)
-        u = u.checkpoint(eager=True)
 
     def running(i: int) -> Column:
         return F.last(
@@ -372,6 +367,9 @@ def join_nearest_multi(
             ignorenulls=True,
         )
 
+    def on_anchor(c: Column) -> Column:
+        return F.when(F.col("_kind") == F.lit(n), c)
+
     # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
     # last, so each running "last candidate" is the nearest one with the smallest tie-break.
     fwd = (
@@ -386,8 +384,14 @@ def join_nearest_multi(
     )
     swept = u.select(
         "*",
-        *[running(i).over(fwd).alias(f"_prev{i}") for i in range(n)],
-    ).select("*", *[running(i).over(bwd).alias(f"_next{i}") for i in range(n)])
+        *[on_anchor(running(i).over(fwd)).alias(f"_prev{i}") for i in range(n)],
+    ).select("*", *[on_anchor(running(i).over(bwd)).alias(f"_next{i}") for i in range(n)])
+    spark = rows.sparkSession
+    if checkpoint_configured(spark):
+        # The anchors and every lookup's candidates are read from the swept rows; store them once
+        # in the shared checkpoint folder so neither the input scan nor the sweep runs per branch.
+        ensure_checkpoint_dir(spark)
+        swept = swept.checkpoint(eager=True)
     anchors = swept.where(F.col("_kind") == F.lit(n))
 
     out = anchors.select("_k", "_b", "_us", *[c.alias(name) for name, c in anchor_columns])
@@ -408,7 +412,7 @@ def join_nearest_multi(
             .select("_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb"))
             .dropDuplicates(["_k", "_b", "_us", "_mus", "_mtb"])
         )
-        cands = u.where(F.col("_kind") == F.lit(i)).select(
+        cands = swept.where(F.col("_kind") == F.lit(i)).select(
             F.col("_k").alias("_ck"),
             F.col("_b").alias("_cb"),
             F.col("_us").alias("_cus"),
