@@ -3,8 +3,8 @@
 For each creatinine result (the anchor) the nearest bilirubin and the nearest INR of the same stay
 within a tolerance are looked up; every tied and repeated candidate is kept, so an anchor can give
 several rows.  Because the two lookups are independent given the anchor, the lexicographic
-"nearest bilirubin, then nearest INR" choice is the product of the two nearest sets, and each is
-found with the sort-and-sweep nearest join instead of forming every bilirubin x INR pair.
+"nearest bilirubin, then nearest INR" choice is the product of the two nearest sets; both are found
+in one sort-and-sweep over the three lab items instead of forming every bilirubin x INR pair.
 
 The score is the study's formula (see :func:`bedside.functions.scores.meld_score`), floored at 1,
 NULL when an input is NULL or not positive; it is not the transplant-allocation MELD.
@@ -19,7 +19,7 @@ from bedside import concepts as C
 from bedside.functions.scores import meld_score
 from bedside.functions.time import shift_hours
 from bedside.operators.grouping import first_per_key
-from bedside.operators.temporal import join_band, join_before_cutoff, nearest_matches
+from bedside.operators.temporal import NearestLookup, join_band, join_before_cutoff, join_nearest_multi
 from bedside.plans.cohort import cirrhosis_cohort
 from bedside.sources.tables import ClinicalTables
 from bedside.sources.sinks import storable
@@ -41,26 +41,38 @@ def meld_inputs(
     bucket_hours: float | None = None,
 ) -> DataFrame:
     """Every MELD row with its inputs: ``icustay_id, meldtime, creat, bilitime, bili, inrtime, inr,
-    meldscore`` (see :func:`meld_series`)."""
-    creat = _lab(labs, C.LAB_CREATININE, "meldtime", "creat")
-    bili = _lab(labs, C.LAB_BILIRUBIN, "bilitime", "bili")
-    inr = _lab(labs, C.LAB_INR, "inrtime", "inr")
+    meldscore`` (see :func:`meld_series`).
+
+    Creatinine, bilirubin and INR are read in one scan and both lookups run in one sweep
+    (:func:`bedside.operators.temporal.join_nearest_multi`); anchors lacking either input are
+    dropped.
+    """
+    rows = labs.where(
+        F.col("itemid").isin([C.LAB_CREATININE, C.LAB_BILIRUBIN, C.LAB_INR]) & F.col("icustay_id").isNotNull()
+    ).select("icustay_id", "itemid", "charttime", "valuenum")
     if stays is not None:
-        keep = stays.select("icustay_id")
-        creat, bili, inr = (d.join(keep, "icustay_id", "left_semi") for d in (creat, bili, inr))
-
-    mb = nearest_matches(creat, bili, "icustay_id", "meldtime", "bilitime", tolerance_hours, bucket_hours=bucket_hours)
-    mi = nearest_matches(creat, inr, "icustay_id", "meldtime", "inrtime", tolerance_hours, bucket_hours=bucket_hours)
-    mb = mb.select(F.col("_k").alias("_bk"), F.col("_t").alias("_bt"), F.col("_mt").alias("_bmt"))
-    mi = mi.select(F.col("_k").alias("_ik"), F.col("_t").alias("_it"), F.col("_mt").alias("_imt"))
-
-    x = creat.join(mb, (F.col("icustay_id") == F.col("_bk")) & (F.col("meldtime") == F.col("_bt")))
-    x = x.join(mi, (F.col("icustay_id") == F.col("_ik")) & (F.col("meldtime") == F.col("_it")))
-    b = bili.withColumnRenamed("icustay_id", "_bik")
-    i = inr.withColumnRenamed("icustay_id", "_iik")
-    x = x.join(b, (F.col("icustay_id") == F.col("_bik")) & (F.col("_bmt") == F.col("bilitime")))
-    x = x.join(i, (F.col("icustay_id") == F.col("_iik")) & (F.col("_imt") == F.col("inrtime")))
-    return x.select(
+        rows = rows.join(stays.select("icustay_id"), "icustay_id", "left_semi")
+    lookups = [
+        NearestLookup(
+            F.col("itemid") == F.lit(C.LAB_BILIRUBIN),
+            tolerance_hours,
+            (("bilitime", F.col("charttime")), ("bili", F.col("valuenum"))),
+        ),
+        NearestLookup(
+            F.col("itemid") == F.lit(C.LAB_INR),
+            tolerance_hours,
+            (("inrtime", F.col("charttime")), ("inr", F.col("valuenum"))),
+        ),
+    ]
+    anchor_cols = [
+        ("icustay_id", F.col("icustay_id")),
+        ("meldtime", F.col("charttime")),
+        ("creat", F.col("valuenum")),
+    ]
+    x = join_nearest_multi(
+        rows, "icustay_id", "charttime", F.col("itemid") == F.lit(C.LAB_CREATININE), anchor_cols, lookups, bucket_hours
+    )
+    return x.where(F.col("bilitime").isNotNull() & F.col("inrtime").isNotNull()).select(
         "icustay_id", "meldtime", "creat", "bilitime", "bili", "inrtime", "inr",
         meld_score("creat", "bili", "inr").alias("meldscore"),
     )
