@@ -305,6 +305,7 @@ def join_nearest_multi(
     anchor_columns: Sequence[tuple[str, Column]],
     lookups: Sequence[NearestLookup],
     bucket_hours: float | None = None,
+    checkpoint: bool | None = None,
 ) -> DataFrame:
     """Anchor rows with the nearest same-key candidate rows of several signals, from one input.
 
@@ -320,9 +321,10 @@ def join_nearest_multi(
     neighbouring bucket only where its tolerance reaches it -- and swept once forward and once
     backward in time order, keeping the running latest candidate of every lookup.  The matched
     candidate rows are then joined back on ``(key, bucket, time)`` within that same partitioning.
-    When the session names a shared checkpoint folder the swept rows are checkpointed there, so the
-    input is read, shuffled and swept once however many signals are looked up; the join-backs
-    then shuffle the stored rows by ``(key, bucket, time)``.
+    When the session names a shared checkpoint folder (or ``checkpoint`` is true) the swept rows
+    are checkpointed there, so the input is read, shuffled and swept once however many signals are
+    looked up; the join-backs then shuffle the stored rows by ``(key, bucket, time)``.
+    ``checkpoint=False`` keeps the plan lazy, at the cost of reading the input once per branch.
     """
     n = len(lookups)
     tols = [hours_to_micros(lk.tolerance_hours) for lk in lookups]
@@ -387,7 +389,9 @@ def join_nearest_multi(
         *[on_anchor(running(i).over(fwd)).alias(f"_prev{i}") for i in range(n)],
     ).select("*", *[on_anchor(running(i).over(bwd)).alias(f"_next{i}") for i in range(n)])
     spark = rows.sparkSession
-    if checkpoint_configured(spark):
+    if checkpoint is None:
+        checkpoint = checkpoint_configured(spark)
+    if checkpoint:
         # The anchors and every lookup's candidates are read from the swept rows; store them once
         # in the shared checkpoint folder so neither the input scan nor the sweep runs per branch.
         ensure_checkpoint_dir(spark)

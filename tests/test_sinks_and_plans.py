@@ -71,11 +71,29 @@ def test_item_filter_reaches_the_scan(spark, odd):
 
 
 def test_nearest_join_window_is_partitioned_by_stay_and_bucket(spark, odd):
-    plan = _plan(meld.run_meld_series(spark, odd))
+    from pyspark.sql import functions as F
+
+    from bedside import concepts as C
+    from bedside.operators.temporal import NearestLookup, join_nearest_multi
+    from bedside.sources.tables import ClinicalTables
+
+    labs = ClinicalTables(spark, odd).labs.select("icustay_id", "itemid", "charttime", "valuenum")
+    lookup = NearestLookup(F.col("itemid") == C.LAB_BILIRUBIN, 12.0, (("t2", F.col("charttime")),))
+    swept = join_nearest_multi(
+        labs, "icustay_id", "charttime", F.col("itemid") == C.LAB_CREATININE, [("t", F.col("charttime"))], [lookup], checkpoint=False
+    )
+    plan = _plan(swept)
     assert "Window" in plan
     assert "hashpartitioning(_k" in plan and "_b" in plan
 
 
+def test_meld_reads_the_lab_table_once(spark, odd):
+    # The lab scan and the sweep run once, into the checkpoint; the final plan reads only that.
+    plan = _plan(meld.run_meld_series(spark, odd))
+    assert "Scan parquet" not in plan
+    assert "ExistingRDD" in plan
+
+
 def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
     from bedside.plans.daily import run_sofa_daily
 
