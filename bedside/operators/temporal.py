@@ -399,6 +399,10 @@ def join_nearest_multi(
     anchors = swept.where(F.col("_kind") == F.lit(n))
 
     out = anchors.select("_k", "_b", "_us", *[c.alias(name) for name, c in anchor_columns])
+    # Repeated anchor times have the same sweep results (a function of key, bucket and time): look
+    # each distinct time up once.
+    sweeps = [f"_prev{i}" for i in range(n)] + [f"_next{i}" for i in range(n)]
+    times = anchors.select("_k", "_b", "_us", *sweeps).distinct()
     for i, lk in enumerate(lookups):
         prev, nxt = F.col(f"_prev{i}"), F.col(f"_next{i}")
         dp = F.col("_us") - prev["us"]
@@ -410,11 +414,9 @@ def join_nearest_multi(
         if lk.tiebreak is not None:
             first_tb = F.array_min(F.transform(options, lambda o: o["tb"]))
             options = F.filter(options, lambda o: o["tb"].eqNullSafe(first_tb))
-        # Repeated anchors give repeated matches; collapse them within the (key, bucket) partitioning.
-        matched = (
-            anchors.select("_k", "_b", "_us", F.explode(options).alias("_m"))
-            .select("_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb"))
-            .dropDuplicates(["_k", "_b", "_us", "_mus", "_mtb"])
+        # A candidate at the anchor's own time is both the previous and the next one: list it once.
+        matched = times.select("_k", "_b", "_us", F.explode(F.array_distinct(options)).alias("_m")).select(
+            "_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb")
         )
         cands = swept.where(F.col("_kind") == F.lit(i)).select(
             F.col("_k").alias("_ck"),
