@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bedside import concepts as C
 from bedside.functions.text import normalise_text
 from bedside.functions.time import minutes_between, shift_hours
-from bedside.operators.temporal import join_nearest
+from bedside.operators.temporal import NearestLookup, join_nearest_multi
 from bedside.sources.tables import ClinicalTables
 from bedside.sources.sinks import storable
 
@@ -186,13 +186,21 @@ def nearest_chart_reading(
 ) -> DataFrame:
     """For each reading of ``anchor_item``, the nearest ``match_item`` readings of the same stay
     within the tolerance (ties kept; anchors without one, or without a stay, keep NULL matches)."""
-    anchors = chart.where(F.col("itemid") == F.lit(anchor_item)).select(
-        "icustay_id", F.col("charttime").alias("anchor_time"), F.col("value1num").alias("anchor_value")
+    rows = chart.where(F.col("itemid").isin([anchor_item, match_item])).select(
+        "icustay_id", "itemid", "charttime", "value1num"
     )
-    cands = chart.where((F.col("itemid") == F.lit(match_item)) & F.col("icustay_id").isNotNull()).select(
-        "icustay_id", F.col("charttime").alias("match_time"), F.col("value1num").alias("match_value")
+    lookup = NearestLookup(
+        F.col("itemid") == F.lit(match_item),
+        tolerance_hours,
+        (("match_time", F.col("charttime")), ("match_value", F.col("value1num"))),
     )
-    return join_nearest(anchors, cands, "icustay_id", "anchor_time", "match_time", tolerance_hours, how="left")
+    anchor_cols = [
+        ("icustay_id", F.col("icustay_id")),
+        ("anchor_time", F.col("charttime")),
+        ("anchor_value", F.col("value1num")),
+    ]
+    anchor = F.col("itemid") == F.lit(anchor_item)
+    return join_nearest_multi(rows, "icustay_id", "charttime", anchor, anchor_cols, [lookup])
 
 
 @storable("chart_exact_dedup")
