@@ -78,3 +78,31 @@ def test_multi_nearest_equals_brute_force(spark, rows, tol_x, tol_y, bucket):
         (r["k"], minutes(r["t"]), r["v"], minutes(r["xt"]), r["xl"], minutes(r["yt"]), r["yv"]) for r in out.collect()
     )
     assert got == brute(rows, tol_x, tol_y)
+
+
+def test_lazy_and_checkpointed_plans_agree(spark):
+    # Made-up readings: a NULL stay, a repeated anchor, an exact-time candidate and equidistant ties.
+    rows = [
+        (1, 100, "A", 1, "a"), (1, 100, "A", 1, "a"), (1, 100, "X", 2, "b"), (1, 100, "X", 3, "a"),
+        (1, 160, "Y", 4, "a"), (1, 40, "Y", 5, "a"), (1, 40, "Y", 6, "a"), (2, 900, "A", 7, "a"),
+        (None, 100, "A", 8, "a"), (None, 101, "X", 9, "a"), (2, 1700, "X", 1, "b"),
+    ]
+    df = spark.createDataFrame(
+        [(k, to_ts(t), kind, v, lab) for k, t, kind, v, lab in rows],
+        "k long, t timestamp_ntz, kind string, v long, lab string",
+    )
+    lookups = [
+        NearestLookup(F.col("kind") == "X", 12.0, (("xt", F.col("t")), ("xl", F.col("lab"))), F.col("lab")),
+        NearestLookup(F.col("kind") == "Y", 1.0, (("yt", F.col("t")), ("yv", F.col("v")))),
+    ]
+    anchor_cols = [("k", F.col("k")), ("t", F.col("t")), ("v", F.col("v"))]
+
+    def run(checkpoint):
+        out = join_nearest_multi(df, "k", "t", F.col("kind") == "A", anchor_cols, lookups, checkpoint=checkpoint)
+        return Counter(
+            (r["k"], minutes(r["t"]), r["v"], minutes(r["xt"]), r["xl"], minutes(r["yt"]), r["yv"]) for r in out.collect()
+        )
+
+    lazy = run(False)
+    assert lazy == run(True)
+    assert lazy == brute(rows, 720, 60)
