@@ -69,3 +69,23 @@ def test_meld_stream_resumes_without_repeating_input(spark):
     whole = spark.read.parquet(f"{root}/landing")
     assert rows_of(jobs.read_meld(spark, f"{root}/store")) == rows_of(meld.meld_series(whole))
     assert os.path.isdir(f"{root}/ckpt")
+
+
+def test_history_replay_rewrites_the_same_partitions(spark, tmp_path):
+    from bedside.streaming.incremental import append_history, bucket_of, day_of, read_history
+
+    # Made-up lab rows: two stays over two days, one row repeated on purpose.
+    rows = spark.createDataFrame(
+        [(1, "2150-01-01 10:00:00", 1.0), (1, "2150-01-02 10:00:00", 2.0), (2, "2150-01-01 11:00:00", 3.0),
+         (2, "2150-01-01 11:00:00", 3.0)],
+        "icustay_id long, t string, v double",
+    ).select("icustay_id", F.col("t").cast("timestamp_ntz").alias("charttime"), "v")
+    rows = rows.withColumn("_bucket", bucket_of("icustay_id", 4)).withColumn("_day", day_of("charttime"))
+    path = str(tmp_path / "history")
+    append_history(rows, 0, path, ["_bucket", "_day"])
+    append_history(rows, 0, path, ["_bucket", "_day"])  # the same batch again, as after a failure
+    append_history(rows.limit(1), 1, path, ["_bucket", "_day"])
+    history = read_history(spark, path, rows)
+    assert history.count() == 5
+    assert history.schema == rows.schema
+    assert any(p.name.startswith("_bucket=") for p in (tmp_path / "history").iterdir())
