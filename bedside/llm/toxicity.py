@@ -139,26 +139,32 @@ class ToxicityModel:
 
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[str]:
-    """Words and word beginnings found far more often in toxic texts, none close to another.
+    """Words and word beginnings that mark toxic texts, then frequent words of other texts.
 
-    The last quarter are frequent words of other texts.
+    One after another, the word is taken that most toxic texts hold which have fewer than two landmarks
+    yet, so that what copies of one text share by chance isn't taken for a sign.
     """
-    seen = [Counter(), Counter()]
+    seen, held = Counter(), []
     for text, label in zip(texts, toxic):
         words = split_words(text)
-        seen[int(label)].update({*words, *(w[:n] for n in STEMS for w in words)})
-    sizes = np.bincount(toxic.astype(int), minlength=2)
-    excess = {w: n / sizes[1] - 5 * seen[0][w] / sizes[0] for w, n in seen[1].items() if n > 1 + 0.01 * sizes[1] and len(w) > 3}
-    pointed = sorted((w for w in excess if excess[w] > 0), key=lambda w: (-excess[w], -len(w), w))[: 20 * count]
+        words = {w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3}
+        held.append(words) if label else seen.update(words)
+    clean = max(1, len(texts) - len(held))
+    counts = Counter(w for words in held for w in words)
+    signs = {w for w, n in counts.items() if n / len(held) > 10 * seen[w] / clean}
+    left = [(words & signs, 2) for words in held]
     chosen: list[str] = []
-    close = ToxicityModel(pointed).closeness(pointed) if pointed else np.zeros((0, 0))
-    free = np.ones(len(pointed), bool)
-    for i, word in enumerate(pointed):
-        if free[i] and len(chosen) < count * 3 // 4:
-            chosen.append(word)
-            free &= (close[:, i] < 0.8) & (close[i] < 0.8)
-    common = sorted((w for w in seen[0] if len(w) > 3 and w not in chosen), key=lambda w: (-seen[0][w], w))
-    return chosen + common[: count - len(chosen)]
+    while len(chosen) < count * 3 // 4:
+        marks = Counter(w for words, _ in left for w in words)
+        best = max(marks, key=lambda w: (marks[w] * (1 + len(w) / 50), w), default=None)
+        if best is None or marks[best] < max(2, 0.025 * len(held)):
+            break
+        chosen.append(best)
+        near = {w for w, value in zip(marks, ToxicityModel([best]).closeness(list(marks))[:, 0]) if value > 0.8 or w in best}
+        left = [(words - near, need - (best in words)) for words, need in left]
+        left = [(words, need) for words, need in left if need]
+    common = sorted((w for w in seen if w not in chosen), key=lambda w: (-seen[w], w))
+    return chosen + common[: max(8, count // 4)]
 
 
 def train_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
