@@ -141,42 +141,36 @@ class ToxicityModel:
 def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[str]:
     """Words and word beginnings that mark toxic texts, then frequent words of other texts.
 
-    One after another, the word is taken that most toxic texts hold which have fewer than two landmarks
-    yet, so that what copies of one text share by chance isn't taken for a sign.
+    A mark is in at least one toxic text of forty, and fifty times rarer among clean texts.  No two marks
+    are close to each other.
     """
-    seen, held = Counter(), []
+    seen = [Counter(), Counter()]
     for text, label in zip(texts, toxic):
         words = split_words(text)
-        words = {w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3}
-        held.append(words) if label else seen.update(words)
-    clean = max(1, len(texts) - len(held))
-    counts = Counter(w for words in held for w in words)
-    signs = {w for w, n in counts.items() if n / len(held) > 10 * seen[w] / clean}
-    left = [(words & signs, 2) for words in held]
+        seen[int(label)].update({w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3})
+    clean, sizes = seen[0], np.bincount(toxic.astype(int), minlength=2)
+    excess = {w: n / sizes[1] - 50 * clean[w] / sizes[0] for w, n in seen[1].items() if n >= max(2, sizes[1] / 40)}
+    marks = sorted((w for w in excess if excess[w] > 0), key=lambda w: (-excess[w], -len(w), w))[: 50 * count]
     chosen: list[str] = []
-    while len(chosen) < count * 3 // 4:
-        marks = Counter(w for words, _ in left for w in words)
-        best = max(marks, key=lambda w: (marks[w] * (1 + len(w) / 50), w), default=None)
-        if best is None or marks[best] < max(2, 0.025 * len(held)):
-            break
+    while marks and len(chosen) < count * 3 // 4:
+        best = marks[0]
         chosen.append(best)
-        near = {w for w, value in zip(marks, ToxicityModel([best]).closeness(list(marks))[:, 0]) if value > 0.8 or w in best}
-        left = [(words - near, need - (best in words)) for words, need in left]
-        left = [(words, need) for words, need in left if need]
-    common = sorted((w for w in seen if w not in chosen), key=lambda w: (-seen[w], w))
+        near = ToxicityModel([best]).closeness(marks)[:, 0] > 0.8
+        marks = [w for w, close in zip(marks, near) if not close and w not in best]
+    common = sorted((w for w in clean if w not in chosen), key=lambda w: (-clean[w], w))
     return chosen + common[: max(8, count // 4)]
 
 
 def train_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Linear machine with squared hinge loss and equally heavy classes, by Newton steps."""
+    """Linear machine with squared hinge loss, toxic texts counting twice, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))]).astype(float)
     sign = np.where(y > 0, 1.0, -1.0)
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y <= 0).sum()))
     w, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
     ridge[-1, -1] = 1e-9
+    share = np.where(y > 0, 2, 1)[:, None] / len(x)
     for _ in range(50):
         active = sign * (x @ w) < 1
-        a = x[active] * share[active, None]
+        a = x[active] * share[active]
         new = np.linalg.solve(a.T @ x[active] + ridge, a.T @ sign[active])
         if np.allclose(new, w, atol=1e-7):
             break
