@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -15,35 +16,53 @@ WORD_START = re.compile(r"(?<=\S)(?=[ \n\t\r])")
 WORDS_KEPT = 600_000
 
 
-class WordTokenizer:
-    """Token ids of texts, the same as the tokenizer file gives for each whole text.
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once.
 
-    Byte-level BPE never joins a word with the white space after it, so a text can be cut where a word
-    ends.  Ids are held as bytes (unsigned 32-bit integers, little-endian on every usual machine), ready to be joined.
+    Ids are held as bytes (unsigned 32-bit integers, little-endian on every usual machine), ready to be
+    joined.  Subclasses say how a text is cut into words and what a word's ids are.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self) -> None:
         self._ids: dict[str, bytes] = {}
 
+    def words(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> Iterable[bytes]:
+        raise NotImplementedError
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._words(text) for text in texts]
+        split = [self.words(text) for text in texts]
         if len(self._ids) > WORDS_KEPT:
             self._ids = {}
         new = list({word for words in split for word in words if word not in self._ids})
-        for start in range(0, len(new), 4096):
-            part = new[start : start + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found))
+        self._ids.update(zip(new, self.encode_words(new)))
         ids = self._ids.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        if WIDE_GAP.search(text):
+
+class WordTokenizer(WordEncoder):
+    """Token ids of texts, the same as the tokenizer file gives for each whole text.
+
+    Byte-level BPE never joins a word with the white space after it, so a text can be cut where a word
+    ends.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+
+    def encode_words(self, words: list[str]) -> Iterable[bytes]:
+        for start in range(0, len(words), 4096):
+            found = self.tokenizer.encode_batch_fast(words[start : start + 4096], add_special_tokens=False)
+            yield from (array("I", x.ids).tobytes() for x in found)
+
+    def words(self, text: str) -> list[str]:
+        if WIDE_GAP.search(text) or "\0" in text:
             return WORD_START.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else WORD_START.split(text)
+        return text.replace(" ", "\0 ").split("\0")
 
 
 @lru_cache(maxsize=2)
@@ -55,3 +74,8 @@ def word_tokenizer(path: str) -> WordTokenizer:
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that the environment names in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def default_pieces() -> str:
+    """The SentencePiece model in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
