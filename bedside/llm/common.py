@@ -22,8 +22,13 @@ def id_remainder(column: str, modulus: int) -> Column:
 
 
 def learning_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, those whose key hashes lowest: bounded, and the same at every run."""
-    return rows.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(limit)
+    """At most ``limit`` rows, those whose key hashes lowest: bounded, and the same at every run.
+
+    The hashes alone are sorted first, so that only chosen rows ever leave their tasks.
+    """
+    value = F.xxhash64(F.col(key))
+    last = rows.select(value.alias("value")).orderBy("value").limit(limit).agg(F.max("value")).first()[0]
+    return rows.where(value <= last).limit(limit)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -85,7 +85,7 @@ class LanguageProfiles:
         return names, np.where(known, np.clip(cosines.max(1), 0, 1), 0).astype(float)
 
 
-def learn_profiles(texts: DataFrame, max_texts: int = 6000) -> LanguageProfiles:
+def learn_profiles(texts: DataFrame, max_texts: int = 4000) -> LanguageProfiles:
     """Language vectors from rows (doc_id, text, lang), of which at most ``max_texts`` are read.
 
     Rows without a text or a language teach nothing; without any other row, every text gets `und`.
