@@ -13,18 +13,19 @@ from tokenizers import Tokenizer
 #: A blank before other white space, where a cut at every blank could part what is one token.
 WIDE_GAP = re.compile(r" (?:\s|\Z)")
 WORD_START = re.compile(r"(?<=\S)(?=[ \n\t\r])")
-WORDS_KEPT = 600_000
+#: Words remembered from before, and as many again of late ones.
+WORDS_KEPT = 150_000
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Turns texts into bytes word by word, and remembers the words that keep coming.
 
-    Ids are held as bytes (unsigned 32-bit integers, little-endian on every usual machine), ready to be
-    joined.  Subclasses say how a text is cut into words and what a word's ids are.
+    Subclasses say how a text is cut into words and what a word's bytes are.
     """
 
     def __init__(self) -> None:
-        self._ids: dict[str, bytes] = {}
+        self._late: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
         raise NotImplementedError
@@ -33,18 +34,21 @@ class WordEncoder:
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self._late) > WORDS_KEPT:
+            self._late, self._before = {}, self._late
+        late, before = self._late, self._before
         split = [self.words(text) for text in texts]
-        if len(self._ids) > WORDS_KEPT:
-            self._ids = {}
-        new = list({word for words in split for word in words if word not in self._ids})
-        self._ids.update(zip(new, self.encode_words(new)))
-        ids = self._ids.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        missing = {word for words in split for word in words if word not in late}
+        late.update((word, before[word]) for word in missing if word in before)
+        new = [word for word in missing if word not in before]
+        late.update(zip(new, self.encode_words(new)))
+        return [b"".join(map(late.__getitem__, words)) for words in split]
 
 
 class WordTokenizer(WordEncoder):
     """Token ids of texts, the same as the tokenizer file gives for each whole text.
 
+    Ids are unsigned 32-bit integers, little-endian on every usual machine.
     Byte-level BPE never joins a word with the white space after it, so a text can be cut where a word
     ends.
     """

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bedside.llm.common import id_remainder, learning_sample, read
 from bedside.llm.language_id import letter_symbols
+from bedside.llm.tokens import WordEncoder
 
 SPAN = 6
 #: Letters of a word's beginning, which inflected forms share.
@@ -34,7 +35,6 @@ SHARPNESS = 4
 #: A word longer than this is compared by its overlapping parts.
 LONGEST_WORD = 40
 ROWS_AT_ONCE = 256
-WORDS_KEPT = 700_000
 #: Four or more single letters with a blank between them, as in a spelled-out word, and a quick test.
 SPELLED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 MAYBE_SPELLED = re.compile(r" \w \w ")
@@ -68,7 +68,7 @@ def split_words(text: str) -> list[str]:
 
 
 @dataclass
-class ToxicityModel:
+class ToxicityModel(WordEncoder):
     """Landmark words, and the weights of a text's closeness to each."""
 
     landmarks: list[str]
@@ -76,6 +76,7 @@ class ToxicityModel:
     bias: float = 0.0
 
     def __post_init__(self) -> None:
+        super().__init__()
         groups = list(subsequences(self.landmarks))
         codes = np.unique(np.concatenate([code for _, code, _ in groups]))
         self._row = np.zeros(1 << 18, np.int32)
@@ -84,8 +85,6 @@ class ToxicityModel:
         for word, code, weight in groups:
             np.add.at(self._table, (self._row[code], word), weight)
         self._table /= np.maximum((self._table**2).sum(0), 1e-9)
-        self._places: dict[str, int] = {}
-        self._known = np.zeros((0, len(self.landmarks)), np.uint8)
 
     def __getstate__(self) -> dict:
         return {"landmarks": self.landmarks, "weights": self.weights, "bias": self.bias}
@@ -105,31 +104,19 @@ class ToxicityModel:
                 out[word[first]] += weight * np.add.reduceat(self._table[row], first, axis=0)
         return np.minimum(out, 1)
 
+    def words(self, text: str) -> list[str]:
+        return split_words(text)
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's closeness to the landmarks, in steps of 1/255."""
+        for start in range(0, len(words), 5000):
+            close = np.rint(self.closeness(words[start : start + 5000]) * 255).astype(np.uint8)
+            yield from map(bytes, close)
+
     def describe(self, texts: list[str]) -> np.ndarray:
-        """For each text, the closeness of its closest word to each landmark.
-
-        The words' values are kept between calls, in steps of 1/255, up to ``WORDS_KEPT`` words.
-        """
-        if len(self._places) > WORDS_KEPT:
-            self._places, self._known = {}, self._known[:0]
-        split = [split_words(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self._places})
-        if new:
-            at = len(self._places)
-            if at + len(new) > len(self._known):
-                grown = np.zeros((2 * (at + len(new)), len(self.landmarks)), np.uint8)
-                grown[:at] = self._known[:at]
-                self._known = grown
-            self._known[at : at + len(new)] = np.rint(
-                np.concatenate([self.closeness(new[i : i + 5000]) for i in range(0, len(new), 5000)]) * 255
-            )
-            self._places.update(zip(new, range(at, at + len(new))))
-        place = self._places.__getitem__
-        out = np.zeros((len(texts), len(self.landmarks)), np.float32)
-        for i, words in enumerate(split):
-            if words:
-                out[i] = self._known[np.fromiter(map(place, words), np.int64, len(words))].max(0)
-        return (out / 255) ** SHARPNESS
+        """For each text, how close its closest word comes to each landmark."""
+        rows = [np.frombuffer(x, np.uint8).reshape(-1, len(self.landmarks)) for x in self.encode(texts)]
+        return (np.array([row.max(0, initial=0) for row in rows]) / 255) ** SHARPNESS
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability-like score of each text, 0 to 1."""
