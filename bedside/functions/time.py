@@ -6,12 +6,10 @@ added with interval literals; distances and bucket numbers are computed in whole
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -19,9 +17,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros(later: Column, earlier: Column) -> Column:
+    """Microseconds between two timestamps without zone, from their difference, which no zone touches."""
+    return ((later - earlier).cast("interval second").cast("decimal(20, 6)") * MICROS_PER_SECOND).cast("bigint")
+
+
 def epoch_micros(t) -> Column:
     """Microseconds from 1970-01-01 00:00 to ``t`` (a timestamp without zone), as bigint."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(t))
+    return _micros(_col(t), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def shift_hours(t, hours: float) -> Column:
@@ -29,14 +32,9 @@ def shift_hours(t, hours: float) -> Column:
     return _col(t) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600.0))
 
 
-def time_distance_micros(a, b) -> Column:
-    """Absolute distance between two timestamps, in microseconds."""
-    return F.abs(F.timestamp_diff("MICROSECOND", _col(a), _col(b)))
-
-
 def minutes_between(start, end) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero (negative when end is earlier)."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    return (_micros(_col(end), _col(start)) / (60 * MICROS_PER_SECOND)).cast("bigint")
 
 
 def hours_to_micros(hours: float) -> int:

@@ -1,7 +1,6 @@
 """Reusable DataFrame operators for keyed, irregular event data."""
 
 from bedside.operators.grouping import (
-    best_with_ties,
     first_per_key,
     period_presence,
     pivot_period_max,
@@ -17,7 +16,6 @@ from bedside.operators.temporal import (
 )
 
 __all__ = [
-    "best_with_ties",
     "first_per_key",
     "join_band",
     "join_before_cutoff",

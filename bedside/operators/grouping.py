@@ -42,16 +42,6 @@ def first_per_key(
     )
 
 
-def best_with_ties(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """All rows ranked first within their group under ``order`` (ties kept, as SQL ``rank() = 1``).
-
-    Give each order column an explicit NULL placement (``asc_nulls_last``) so an unknown value never
-    wins by accident.
-    """
-    w = Window.partitionBy(*_names(keys)).orderBy(*order)
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
 def pivot_period_max(
     df: DataFrame,
     key: str,

@@ -117,31 +117,7 @@ def run_preview_wbc_events(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests.
-def _audit_sql():
-    from bedside.plans.cohort import COHORT_SQL
-    from bedside.plans.meld import MELD_COHORT_SERIES_SQL
-
-    deaths = f"""
-SELECT DISTINCT m.icustay_id FROM ({MELD_COHORT_SERIES_SQL}) m
-JOIN icustay_detail d ON d.icustay_id = m.icustay_id
-WHERE d.icustay_expire_flg = 'Y' AND m.meldtime < d.icustay_intime + INTERVAL 48 HOUR
-"""
-    missing = f"""
-SELECT DISTINCT m.icustay_id FROM ({MELD_COHORT_SERIES_SQL}) m
-JOIN icustay_detail d ON d.icustay_id = m.icustay_id WHERE d.sofa_first IS NULL
-"""
-
-    def coverage(table: str, itemid: int) -> str:
-        return f"""
-SELECT DISTINCT e.icustay_id FROM {table} e JOIN icustay_detail d ON d.icustay_id = e.icustay_id
-WHERE e.itemid = {itemid} AND e.charttime < d.icustay_intime + INTERVAL 24 HOUR
-  AND e.icustay_id IN ({COHORT_SQL})
-"""
-
-    return deaths, missing, coverage("chartevents", C.SOFA_TOTAL_ITEM), coverage("labevents", C.LAB_AUDIT)
-
 
-AUDIT_MELD_DEATHS_SQL, AUDIT_MISSING_SOFA_SQL, AUDIT_SOFA_COVERAGE_SQL, AUDIT_LAB_COVERAGE_SQL = _audit_sql()
 
 SEARCH_CHART_ITEMS_SQL = "SELECT * FROM d_chartitems WHERE contains(lower(label), 'sofa')"
 SEARCH_CHART_ITEMS_PEEP_SQL = "SELECT * FROM d_chartitems WHERE contains(lower(label), 'peep')"

@@ -133,37 +133,6 @@ def run_lactulose_order_frequencies(spark: SparkSession, source: str) -> DataFra
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
 _FREQ_LIST = ", ".join("'" + f + "'" for f in C.ACCEPTED_FREQUENCIES)
 
-COHORT_SQL = f"""
-SELECT DISTINCT d.icustay_id
-FROM icustay_detail d
-JOIN poe_order o
-  ON o.icustay_id = d.icustay_id
- AND contains(lower(o.medication), 'lactulose')
- AND o.frequency IN ({_FREQ_LIST})
-WHERE d.icustay_seq = 1
-  AND d.icustay_first_service = 'MICU'
-  AND d.icustay_los >= 4320
-  AND lower(d.icustay_age_group) = 'adult'
-"""
-
-COHORT_ATTRITION_SQL = f"""
-WITH s AS (
-  SELECT icustay_id,
-         coalesce(icustay_seq = 1, false) AS c1,
-         coalesce(icustay_first_service = 'MICU', false) AS c2,
-         coalesce(icustay_los >= 4320, false) AS c3,
-         coalesce(lower(icustay_age_group) = 'adult', false) AS c4,
-         icustay_id IN ({COHORT_SQL}) AS c5
-  FROM icustay_detail)
-SELECT * FROM (
-  SELECT 0 AS step, 'all ICU stays' AS criterion, count(*) AS n_stays FROM s
-  UNION ALL SELECT 1, 'first ICU stay of the patient', count(*) FILTER (WHERE c1) FROM s
-  UNION ALL SELECT 2, 'first service exactly MICU', count(*) FILTER (WHERE c1 AND c2) FROM s
-  UNION ALL SELECT 3, 'length of stay at least 4320 minutes', count(*) FILTER (WHERE c1 AND c2 AND c3) FROM s
-  UNION ALL SELECT 4, 'age group ''adult'' in any case', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4) FROM s
-  UNION ALL SELECT 5, 'lactulose order at an accepted frequency', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4 AND c5) FROM s
-)
-"""
 
 LACTULOSE_ORDER_FREQUENCIES_SQL = f"""
 SELECT frequency,

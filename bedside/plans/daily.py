@@ -122,16 +122,6 @@ def run_chart_day_assignment(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests.
-def _day_rows_sql(itemid_filter: str, cohort_only: bool, extra: str = "") -> str:
-    from bedside.plans.cohort import COHORT_SQL
-
-    restrict = f"AND c.icustay_id IN ({COHORT_SQL})" if cohort_only else ""
-    return f"""
-SELECT c.icustay_id, d.seq, c.itemid, c.charttime, c.value1num
-FROM chartevents c JOIN icustay_days d
-  ON d.icustay_id = c.icustay_id AND c.charttime BETWEEN d.begintime AND d.endtime
-WHERE d.seq IN (1, 2, 3) AND {itemid_filter} {restrict} {extra}
-"""
 
 
 _SOFA_IDS = ", ".join(str(i) for _, i in C.SOFA_ITEMS)
@@ -139,30 +129,6 @@ _SOFA_MAX = ",\n  ".join(
     f"max(value1num) FILTER (WHERE seq = {d} AND itemid = {i}) AS {p}sofa{d}" for d in C.SOFA_DAYS for p, i in C.SOFA_ITEMS
 )
 
-SOFA_DAILY_SQL = f"""
-WITH w AS (
-  SELECT icustay_id,
-  {_SOFA_MAX}
-  FROM ({_day_rows_sql(f"c.itemid IN ({_SOFA_IDS})", True)}) r GROUP BY icustay_id)
-SELECT w.*, totalsofa2 - totalsofa1 AS sofadelta2_1, totalsofa3 - totalsofa2 AS sofadelta3_2,
-       totalsofa3 - totalsofa1 AS sofadelta3_1
-FROM w
-"""
-
-SOFA_DAILY_ALL_STAYS_SQL = f"""
-SELECT icustay_id, seq, itemid, max(value1num) AS max_value
-FROM ({_day_rows_sql(f"c.itemid IN ({_SOFA_IDS})", False)}) r
-GROUP BY icustay_id, seq, itemid
-"""
-
-VENTILATION_DAILY_SQL = f"""
-SELECT icustay_id,
-       max(CASE WHEN seq = 1 THEN 1 ELSE 0 END) AS ventday1,
-       max(CASE WHEN seq = 2 THEN 1 ELSE 0 END) AS ventday2,
-       max(CASE WHEN seq = 3 THEN 1 ELSE 0 END) AS ventday3
-FROM ({_day_rows_sql("c.itemid IN (505, 506)", True, "AND c.value1num > 0")}) r
-GROUP BY icustay_id
-"""
 
 CHART_DAY_ASSIGNMENT_SQL = """
 SELECT c.icustay_id, d.seq, c.itemid, c.charttime, c.value1num

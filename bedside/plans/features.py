@@ -141,47 +141,6 @@ def run_mortality_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests: the feature table assembled from the step queries.
-def _features_sql() -> str:
-    from bedside.plans.cohort import COHORT_SQL
-    from bedside.plans.daily import SOFA_DAILY_SQL, VENTILATION_DAILY_SQL
-    from bedside.plans.first_values import (
-        FIRST_BILIRUBIN_SQL,
-        FIRST_CREATININE_SQL,
-        FIRST_INR_SQL,
-        FIRST_SODIUM_SQL,
-        FIRST_WBC_SQL,
-    )
-    from bedside.plans.meld import FIRST_MELD_SQL
-    from bedside.sources.bmi import BMI_LOAD_SQL
-
-    sofa = ", ".join(f"coalesce(s.{c}, 0) AS {c}" for c in daily.SOFA_COLUMNS + [n for n, _, _ in daily.SOFA_DELTAS])
-    vent = ", ".join(f"CAST(coalesce(v.{c}, 0) AS INTEGER) AS {c}" for c in daily.VENT_COLUMNS)
-    return f"""
-SELECT d.icustay_id,
-       CAST(CASE WHEN d.gender = 'F' THEN 1 ELSE 0 END AS INTEGER) AS gender,
-       d.icustay_admit_age AS age, d.sapsi_first AS saps1, d.sofa_first AS sofa1,
-       i.valuenum AS inr1, na.value1num AS na1, b.valuenum AS bili1, cr.valuenum AS creat1,
-       m.meldscore AS meld, w.value1num AS wbc,
-       {sofa},
-       {vent},
-       bmi.bmi AS bmi,
-       CAST(CASE WHEN d.icustay_expire_flg = 'Y' THEN 1 ELSE 0 END AS INTEGER) AS died
-FROM icustay_detail d
-JOIN ({FIRST_INR_SQL}) i ON i.icustay_id = d.icustay_id
-JOIN ({FIRST_SODIUM_SQL}) na ON na.icustay_id = d.icustay_id
-JOIN ({FIRST_BILIRUBIN_SQL}) b ON b.icustay_id = d.icustay_id
-JOIN ({FIRST_CREATININE_SQL}) cr ON cr.icustay_id = d.icustay_id
-JOIN ({FIRST_MELD_SQL}) m ON m.icustay_id = d.icustay_id
-JOIN ({FIRST_WBC_SQL}) w ON w.icustay_id = d.icustay_id
-JOIN ({SOFA_DAILY_SQL}) s ON s.icustay_id = d.icustay_id
-LEFT JOIN ({VENTILATION_DAILY_SQL}) v ON v.icustay_id = d.icustay_id
-LEFT JOIN ({BMI_LOAD_SQL}) bmi ON bmi.icustay_id = d.icustay_id
-WHERE d.icustay_id IN ({COHORT_SQL})
-  AND d.sapsi_first IS NOT NULL AND d.sofa_first IS NOT NULL
-"""
-
-
-MORTALITY_FEATURES_SQL = _features_sql()
 
 
 def feature_missingness(features: DataFrame) -> DataFrame:
@@ -213,10 +172,3 @@ def feature_missingness(features: DataFrame) -> DataFrame:
 
 def run_feature_missingness(spark: SparkSession, source: str) -> DataFrame:
     return feature_missingness(build_features(ClinicalTables(spark, source)))
-
-
-FEATURE_MISSINGNESS_SQL = "\nUNION ALL\n".join(
-    f"SELECT {i} AS position, '{c}' AS feature, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
-    f"count(*) FILTER (WHERE {c} = 0) AS n_zero FROM ({MORTALITY_FEATURES_SQL}) f"
-    for i, c in enumerate(FEATURE_COLUMNS, start=1)
-)

@@ -193,45 +193,7 @@ def run_first_reading_per_item(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests: rank-1 row per stay, ties by value ascending NULLs last.
-def _first_chart_sql(itemids) -> str:
-    from bedside.plans.cohort import COHORT_SQL
 
-    ids = ", ".join(str(i) for i in itemids)
-    return f"""
-WITH cand AS (
-  SELECT c.icustay_id, c.charttime, c.value1num
-  FROM chartevents c JOIN icustay_detail d ON d.icustay_id = c.icustay_id
-  WHERE c.itemid IN ({ids})
-    AND c.icustay_id IN ({COHORT_SQL})
-    AND c.charttime < d.icustay_intime + INTERVAL 24 HOUR)
-SELECT icustay_id, charttime, value1num FROM (
-  SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY charttime, value1num ASC NULLS LAST) AS rn
-  FROM cand) WHERE rn = 1
-"""
-
-
-def _first_lab_sql(itemid: int) -> str:
-    from bedside.plans.cohort import COHORT_SQL
-
-    return f"""
-WITH cand AS (
-  SELECT l.icustay_id, l.charttime, l.valuenum
-  FROM labevents l JOIN icustay_detail d ON d.icustay_id = l.icustay_id
-  WHERE l.itemid = {itemid}
-    AND l.icustay_id IN ({COHORT_SQL})
-    AND l.charttime < d.icustay_intime + INTERVAL 24 HOUR)
-SELECT icustay_id, valuenum, charttime, CAST(1 AS BIGINT) AS rang FROM (
-  SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY charttime, valuenum ASC NULLS LAST) AS rn
-  FROM cand) WHERE rn = 1
-"""
-
-
-FIRST_WBC_SQL = _first_chart_sql(C.WBC_ITEMS)
-FIRST_SODIUM_SQL = _first_chart_sql(C.SODIUM_ITEMS)
-FIRST_BILIRUBIN_CHART_SQL = _first_chart_sql(C.CHART_BILIRUBIN_ITEMS)
-FIRST_BILIRUBIN_SQL = _first_lab_sql(C.LAB_BILIRUBIN)
-FIRST_INR_SQL = _first_lab_sql(C.LAB_INR)
-FIRST_CREATININE_SQL = _first_lab_sql(C.LAB_CREATININE)
 
 FIRST_DAY_LABS_ALL_STAYS_SQL = f"""
 WITH cand AS (

@@ -176,48 +176,8 @@ def run_lab_band_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests: the band self-joins ranked by the two distances.
-def _meld_sql(hours: int, cohort_only: bool) -> str:
-    from bedside.plans.cohort import COHORT_SQL
-
-    restrict = f"AND c.icustay_id IN ({COHORT_SQL})" if cohort_only else ""
-    return f"""
-WITH ranked AS (
-  SELECT c.icustay_id, c.charttime AS meldtime, c.valuenum AS cv, b.valuenum AS bv, i.valuenum AS iv,
-         rank() OVER (PARTITION BY c.icustay_id, c.charttime
-                      ORDER BY abs(epoch_us(b.charttime) - epoch_us(c.charttime)),
-                               abs(epoch_us(i.charttime) - epoch_us(c.charttime))) AS rk
-  FROM labevents c
-  JOIN labevents b ON b.icustay_id = c.icustay_id AND b.itemid = {C.LAB_BILIRUBIN}
-   AND b.charttime BETWEEN c.charttime - INTERVAL {hours} HOUR AND c.charttime + INTERVAL {hours} HOUR
-  JOIN labevents i ON i.icustay_id = c.icustay_id AND i.itemid = {C.LAB_INR}
-   AND i.charttime BETWEEN c.charttime - INTERVAL {hours} HOUR AND c.charttime + INTERVAL {hours} HOUR
-  WHERE c.itemid = {C.LAB_CREATININE} AND c.icustay_id IS NOT NULL {restrict})
-SELECT icustay_id, meldtime,
-       CASE WHEN cv > 0 AND bv > 0 AND iv > 0 THEN
-         greatest(1.0, 10 * (0.643 + 0.957 * ln(cv) + 0.378 * ln(bv) + 1.120 * ln(iv))) END AS meldscore
-FROM ranked WHERE rk = 1
-"""
-
-
-MELD_SERIES_SQL = _meld_sql(12, False)
-MELD_COHORT_SERIES_SQL = _meld_sql(24, True)
-
-
-def _first_meld_sql(series_sql: str, with_rank: bool) -> str:
-    rang = ", CAST(1 AS BIGINT) AS rang" if with_rank else ""
-    return f"""
-WITH m AS ({series_sql}),
-cand AS (SELECT m.* FROM m JOIN icustay_detail d ON d.icustay_id = m.icustay_id
-         WHERE m.meldtime < d.icustay_intime + INTERVAL 24 HOUR)
-SELECT icustay_id, meldtime, meldscore{rang} FROM (
-  SELECT *, row_number() OVER (PARTITION BY icustay_id ORDER BY meldtime, meldscore ASC NULLS LAST) AS rn
-  FROM cand) WHERE rn = 1
-"""
 
 
-FIRST_MELD_SQL = _first_meld_sql(MELD_COHORT_SERIES_SQL, True)
-FIRST_MELD_ALL_STAYS_SQL = _first_meld_sql(MELD_SERIES_SQL, False)
-
 LAB_BAND_PAIRS_SQL = f"""
 SELECT c.icustay_id, c.charttime AS creat_time, c.valuenum AS creat_value,
        b.charttime AS bili_time, b.valuenum AS bili_value,
@@ -227,35 +187,3 @@ FROM labevents c JOIN labevents b
  AND b.charttime BETWEEN c.charttime - INTERVAL 12 HOUR AND c.charttime + INTERVAL 12 HOUR
 WHERE c.itemid = {C.LAB_CREATININE} AND c.icustay_id IS NOT NULL
 """
-
-
-def _meld_first_day_inputs_sql() -> str:
-    from bedside.plans.cohort import COHORT_SQL
-
-    return f"""
-WITH ranked AS (
-  SELECT c.icustay_id, c.charttime AS meldtime, c.valuenum AS creat, b.charttime AS bilitime, b.valuenum AS bili,
-         i.charttime AS inrtime, i.valuenum AS inr,
-         rank() OVER (PARTITION BY c.icustay_id, c.charttime
-                      ORDER BY abs(epoch_us(b.charttime) - epoch_us(c.charttime)),
-                               abs(epoch_us(i.charttime) - epoch_us(c.charttime))) AS rk
-  FROM labevents c
-  JOIN labevents b ON b.icustay_id = c.icustay_id AND b.itemid = {C.LAB_BILIRUBIN}
-   AND b.charttime BETWEEN c.charttime - INTERVAL 24 HOUR AND c.charttime + INTERVAL 24 HOUR
-  JOIN labevents i ON i.icustay_id = c.icustay_id AND i.itemid = {C.LAB_INR}
-   AND i.charttime BETWEEN c.charttime - INTERVAL 24 HOUR AND c.charttime + INTERVAL 24 HOUR
-  WHERE c.itemid = {C.LAB_CREATININE} AND c.icustay_id IN ({COHORT_SQL})),
-m AS (SELECT * FROM ranked WHERE rk = 1),
-firsts AS (SELECT m.icustay_id, min(m.meldtime) AS first_time FROM m JOIN icustay_detail d ON d.icustay_id = m.icustay_id
-           WHERE m.meldtime < d.icustay_intime + INTERVAL 24 HOUR GROUP BY m.icustay_id)
-SELECT m.icustay_id, m.meldtime, m.creat, m.bilitime, m.bili, m.inrtime, m.inr,
-       CASE WHEN m.creat > 0 AND m.bili > 0 AND m.inr > 0 THEN
-         greatest(1.0, 10 * (0.643 + 0.957 * ln(m.creat) + 0.378 * ln(m.bili) + 1.120 * ln(m.inr))) END AS meldscore,
-       CAST(trunc((epoch_us(greatest(m.meldtime, m.bilitime, m.inrtime)) - epoch_us(d.icustay_intime)) / 60000000) AS BIGINT) / 60.0
-         AS latest_input_hours
-FROM m JOIN firsts f ON f.icustay_id = m.icustay_id AND f.first_time = m.meldtime
-JOIN icustay_detail d ON d.icustay_id = m.icustay_id
-"""
-
-
-MELD_FIRST_DAY_INPUTS_SQL = _meld_first_day_inputs_sql()

@@ -60,8 +60,8 @@ def train_mortality_model(features: DataFrame, reg_param: float = 0.1, max_iter:
 def mortality_model(features: DataFrame) -> DataFrame:
     """Per stay: ``icustay_id, split, died, p_death, predicted`` from a model fitted on the train split.
 
-    When the training split holds fewer than two outcome classes no model can be fitted; every stay
-    then gets the training death rate (NULL without training stays) as its probability.
+    When the training split holds fewer than two outcome classes no model can be fitted, and every
+    stay's probability and prediction are NULL.
     """
     # Training and scoring read the features several times; checkpoint them once to the shared
     # checkpoint folder so the feature job is not recomputed for every pass.
@@ -70,16 +70,15 @@ def mortality_model(features: DataFrame) -> DataFrame:
         features = features.checkpoint(eager=True)
     data = assign_split(features.where(F.col("died").isNotNull()))
     counts = data.where(F.col("split") == "train").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("died").alias("classes"), F.avg("died").alias("rate")
+        F.count_distinct("died").alias("classes")
     ).first()
     if counts["classes"] < 2:
-        rate = F.lit(counts["rate"]).cast("double")
         return data.select(
             "icustay_id",
             "split",
             "died",
-            rate.alias("p_death"),
-            F.when(rate.isNotNull(), (rate >= 0.5).cast("int")).alias("predicted"),
+            F.lit(None).cast("double").alias("p_death"),
+            F.lit(None).cast("int").alias("predicted"),
         )
     model, labelled = train_mortality_model(features)
     scored = model.transform(labelled)

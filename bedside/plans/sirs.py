@@ -55,11 +55,6 @@ TEMP = Signal(C.TEMPERATURE_LABELS, 4.0, tuple(TEMP_COLUMNS), False)
 PACO2 = Signal(C.PACO2_LABELS, 12.0, tuple(PACO2_COLUMNS), False)
 
 
-# Largest number of dictionary items a label list may resolve to before the lookup falls back to a
-# join with the dictionary instead of a literal item list.
-MAX_RESOLVED_ITEMS = 10_000
-
-
 def labelled_items(items: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Dictionary rows whose label is exactly one of ``labels``."""
     return items.where(F.col("label").isin(list(labels))).select("itemid", "label")
@@ -69,18 +64,16 @@ def labelled_items(items: DataFrame, labels: Sequence[str]) -> DataFrame:
 class ItemIndex:
     """Item ids and labels of the dictionary rows bearing any of the study's labels.
 
-    Resolved once per job with one small query on the dictionary (a fixed-size table; the size is
-    checked), so each chart scan filters on a literal item list that Parquet can push down, and
+    Resolved once per job with one small query on the dictionary, a fixed-size table of which a few
+    labels are looked up, so each chart scan filters on a literal item list that Parquet can push down, and
     the no-reading fan-out needs no further query.
     """
 
     pairs: tuple[tuple[int, str], ...]
 
     @staticmethod
-    def resolve(items: DataFrame, labels: Sequence[str]) -> "ItemIndex | None":
-        rows = labelled_items(items, labels).limit(MAX_RESOLVED_ITEMS + 1).collect()
-        if len(rows) > MAX_RESOLVED_ITEMS:
-            return None
+    def resolve(items: DataFrame, labels: Sequence[str]) -> "ItemIndex":
+        rows = labelled_items(items, labels).collect()
         return ItemIndex(tuple(sorted((int(r["itemid"]), r["label"]) for r in rows)))
 
     def ids(self, labels: Sequence[str]) -> list[int]:
@@ -107,7 +100,7 @@ def all_labels() -> tuple[str, ...]:
     return tuple(C.HEART_RATE_LABELS) + tuple(l for s in (WBC, RESP, TEMP, PACO2) for l in s.labels)
 
 
-def _index(items: DataFrame, index: "ItemIndex | None") -> "ItemIndex | None":
+def _index(items: DataFrame, index: "ItemIndex | None") -> "ItemIndex":
     return index if index is not None else ItemIndex.resolve(items, all_labels())
 
 
@@ -117,10 +110,7 @@ def heart_rate_anchors(
     """Heart-rate readings above ``threshold`` (repeats and NULL stays included)."""
     index = _index(items, index)
     hot = chart.where(F.col("value1num") > F.lit(threshold))
-    if index is not None:
-        hot = hot.where(F.col("itemid").isin(index.ids(C.HEART_RATE_LABELS)))
-    else:
-        hot = hot.join(labelled_items(items, C.HEART_RATE_LABELS).select("itemid"), "itemid", "inner")
+    hot = hot.where(F.col("itemid").isin(index.ids(C.HEART_RATE_LABELS)))
     return hot.select(
         "icustay_id",
         F.col("charttime").alias("hrtime"),
@@ -136,10 +126,7 @@ def signal_readings(
     index = _index(items, index)
     t, v, u = signal.columns[:3]
     base = chart.where(F.col("icustay_id").isNotNull())
-    if index is not None:
-        out = base.where(F.col("itemid").isin(index.ids(signal.labels))).withColumn("label", index.label_of())
-    else:
-        out = base.join(labelled_items(items, signal.labels), "itemid", "inner")
+    out = base.where(F.col("itemid").isin(index.ids(signal.labels))).withColumn("label", index.label_of())
     cols = [F.col("charttime").alias(t), F.col("value1num").alias(v), F.col("value1uom").alias(u)]
     if signal.label_tiebreak:
         cols.append(F.col("label").alias(signal.columns[3]))
@@ -149,15 +136,7 @@ def signal_readings(
 def fallback(items: DataFrame, signal: Signal) -> tuple[str | None, int]:
     """(label, copies) for an anchor without a reading: the first listed label in binary order and
     the number of dictionary rows bearing it (all listed labels when the label breaks no ties)."""
-    index = ItemIndex.resolve(items, signal.labels)
-    if index is not None:
-        return index.fallback(signal)
-    sel = labelled_items(items, signal.labels)
-    if signal.label_tiebreak:
-        row = sel.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy("label").limit(1).collect()
-        return (row[0]["label"], int(row[0]["n"])) if row else (None, 1)
-    n = sel.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    return None, max(int(n), 1)
+    return ItemIndex.resolve(items, signal.labels).fallback(signal)
 
 
 def align(
@@ -214,17 +193,10 @@ def align_signals(
     """Heart-rate anchors with the nearest reading of each of ``signals``, in one pass over the chart.
 
     Same rows as chaining :func:`align` signal by signal, but the chart is scanned once for the
-    items of every signal and shuffled once by (stay, time bucket) for all lookups together.  A
-    dictionary too large to resolve into literal item lists falls back to the chained lookups.
+    items of every signal and shuffled once by (stay, time bucket) for all lookups together.
     """
     signals = tuple(signals) or (WBC, RESP, TEMP, PACO2)
     index = _index(items, index)
-    if index is None:
-        anchors = heart_rate_anchors(chart, items, threshold)
-        out = anchors
-        for signal in signals:
-            out = align(out, chart, items, signal, anchor_times=anchors)
-        return out
     hr_ids = index.ids(C.HEART_RATE_LABELS)
     wanted = sorted(set(hr_ids).union(*[index.ids(s.labels) for s in signals]))
     rows = chart.where(F.col("itemid").isin(wanted)).select(
@@ -372,46 +344,11 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v + "'" for v in values)
 
 
-def _align_sql(prev: str, signal: Signal) -> str:
-    t, v, u = signal.columns[:3]
-    label_sel = f", si.label AS {signal.columns[3]}" if signal.label_tiebreak else ""
-    label_ord = ", si.label ASC NULLS LAST" if signal.label_tiebreak else ""
-    h = int(signal.tolerance_hours)
-    return f"""
-SELECT * EXCLUDE (rk) FROM (
-  SELECT l.*, ev.charttime AS {t}, ev.value1num AS {v}, ev.value1uom AS {u}{label_sel},
-         rank() OVER (PARTITION BY l.icustay_id, l.hrtime
-                      ORDER BY abs(epoch_us(l.hrtime) - epoch_us(ev.charttime)) ASC NULLS LAST{label_ord}) AS rk
-  FROM ({prev}) l
-  LEFT JOIN d_chartitems si ON si.label IN ({_sql_list(signal.labels)})
-  LEFT JOIN chartevents ev ON ev.itemid = si.itemid AND ev.icustay_id = l.icustay_id
-   AND ev.charttime BETWEEN l.hrtime - INTERVAL {h} HOUR AND l.hrtime + INTERVAL {h} HOUR
-) WHERE rk = 1
-"""
-
-
 _HR_SQL = f"""
 SELECT c.icustay_id, c.charttime AS hrtime, c.value1num AS hrvalue, c.value1uom AS hrunit
 FROM d_chartitems i JOIN chartevents c ON c.itemid = i.itemid AND c.value1num > 90
 WHERE i.label IN ({_sql_list(C.HEART_RATE_LABELS)})
 """
-SIRS_ALIGN_WBC_SQL = _align_sql(_HR_SQL, WBC)
-SIRS_ALIGN_RESP_SQL = _align_sql(SIRS_ALIGN_WBC_SQL, RESP)
-SIRS_ALIGN_TEMP_SQL = _align_sql(SIRS_ALIGN_RESP_SQL, TEMP)
-SIRS_ALIGN_PACO2_SQL = _align_sql(SIRS_ALIGN_TEMP_SQL, PACO2)
-SIRS_SCORE_SQL = f"""
-SELECT * EXCLUDE (pftime, pfvalue, pfunit) FROM (
-  SELECT *,
-    CAST((CASE WHEN tempvalue > 38 OR tempvalue < 36 THEN 1 ELSE 0 END)
-       + (CASE WHEN hrvalue > 90 THEN 1 ELSE 0 END)
-       + (CASE WHEN respvalue > 20 OR pfvalue < 32 THEN 1 ELSE 0 END)
-       + (CASE WHEN wbcvalue < 4 OR wbcvalue > 12 THEN 1 ELSE 0 END) AS INTEGER) AS score
-  FROM ({SIRS_ALIGN_PACO2_SQL}) v) WHERE score >= 2
-"""
-SIRS_FIRST_ALERT_SQL = f"""
-SELECT icustay_id, min(hrtime) AS first_alert, max(score) AS max_score, count(DISTINCT hrtime) AS n_alert_times
-FROM ({SIRS_SCORE_SQL}) s WHERE icustay_id IS NOT NULL GROUP BY icustay_id
-"""
 
 
 def sirs_daily(scored: DataFrame, days: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
@@ -439,19 +376,3 @@ def run_sirs_daily(spark: SparkSession, source: str) -> DataFrame:
 
     t = ClinicalTables(spark, source)
     return sirs_daily(sirs(t.chart, t.chart_items), t.days, cirrhosis_cohort(t.stays, t.orders))
-
-
-def _sirs_daily_sql() -> str:
-    from bedside.plans.cohort import COHORT_SQL
-
-    return f"""
-SELECT s.icustay_id, d.seq, count(DISTINCT s.hrtime) AS n_alert_times, max(s.score) AS max_score,
-       min(s.hrtime) AS first_alert
-FROM ({SIRS_SCORE_SQL}) s JOIN icustay_days d
-  ON d.icustay_id = s.icustay_id AND s.hrtime BETWEEN d.begintime AND d.endtime
-WHERE d.seq IN (1, 2, 3) AND s.icustay_id IN ({COHORT_SQL})
-GROUP BY s.icustay_id, d.seq
-"""
-
-
-SIRS_DAILY_SQL = _sirs_daily_sql()

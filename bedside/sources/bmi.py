@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from bedside.sources.tables import ClinicalTables
 
-_ID = r"^[+-]?[0-9]+$"
-_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ID = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _strip_blanks(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _classified(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ has arrived, the result equals the batch job over the whole table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,7 @@ def meld_batch_handler(store: str, tolerance_hours: float = 12.0, buckets: int =
     """foreachBatch function keeping ``<store>/meld`` equal to the MELD series of all labs so far."""
     history_path, result_path = f"{store}/meld_labs", f"{store}/meld"
     items = [C.LAB_CREATININE, C.LAB_BILIRUBIN, C.LAB_INR]
-    if tolerance_hours > 24:
-        raise ValueError("the stream recomputes neighbouring days only; use a tolerance of at most 24 hours")
+    reach = math.ceil(tolerance_hours / 24)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,7 +83,7 @@ def meld_batch_handler(store: str, tolerance_hours: float = 12.0, buckets: int =
         )
         history = read_history(spark, history_path, rows)
         anchors = history.where(F.col("itemid") == C.LAB_CREATININE).join(affected, ["_bucket", "_day"], "left_semi")
-        near = affected.select("_bucket", F.explode(F.array(F.col("_day") - 1, F.col("_day"), F.col("_day") + 1)).alias("_day"))
+        near = affected.select("_bucket", F.explode(F.sequence(F.col("_day") - reach, F.col("_day") + reach)).alias("_day"))
         cands = history.where(F.col("itemid") != C.LAB_CREATININE).join(near.distinct(), ["_bucket", "_day"], "left_semi")
         labs = anchors.unionByName(cands).select("icustay_id", "itemid", "charttime", "valuenum")
         scored = meld_plan.meld_series(labs, tolerance_hours).withColumn(
@@ -115,10 +115,9 @@ def sirs_batch_handler(store: str, items: DataFrame, buckets: int = DEFAULT_BUCK
     """
     history_path, result_path = f"{store}/sirs_chart", f"{store}/sirs"
     index = sirs_plan.ItemIndex.resolve(items, sirs_plan.all_labels())
-    if index is None:
-        raise ValueError("the chart dictionary has too many items bearing the SIRS labels for the stream")
     signals = (sirs_plan.WBC, sirs_plan.RESP, sirs_plan.TEMP, sirs_plan.PACO2)
     window = max(s.tolerance_hours for s in signals)
+    reach = math.ceil(window / 24)
     hr_ids = index.ids(C.HEART_RATE_LABELS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +138,7 @@ def sirs_batch_handler(store: str, items: DataFrame, buckets: int = DEFAULT_BUCK
         )
         affected = own.unionByName(around).distinct()
         history = read_history(spark, history_path, rows)
-        near = affected.select("_bucket", F.explode(F.array(F.col("_day") - 1, F.col("_day"), F.col("_day") + 1)).alias("_day"))
+        near = affected.select("_bucket", F.explode(F.sequence(F.col("_day") - reach, F.col("_day") + reach)).alias("_day"))
         anchors = history.where(is_hr).join(affected, ["_bucket", "_day"], "left_semi")
         cands = history.where(~is_hr).join(near.distinct(), ["_bucket", "_day"], "left_semi")
         chart = anchors.unionByName(cands).select(*cols)

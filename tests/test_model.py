@@ -27,11 +27,11 @@ def test_model_learns_a_planted_signal(spark):
     assert holdout_auc(pred) > 0.85
 
 
-def test_model_without_two_classes_returns_rates(spark):
+def test_model_without_two_classes_predicts_nothing(spark):
     types = ", ".join(f"{c} {'int' if c in ('gender', 'ventday1', 'ventday2', 'ventday3', 'died') else 'double'}" for c in FEATURE_COLUMNS)
     rows = [tuple([1] + [0 if c in ("gender", "ventday1", "ventday2", "ventday3", "died") else 1.0 for c in FEATURE_COLUMNS])]
     out = mortality_model(spark.createDataFrame(rows, f"icustay_id long, {types}")).collect()
-    assert len(out) == 1
+    assert [(r["p_death"], r["predicted"]) for r in out] == [(None, None)]
 
 
 def _pairwise_auc(pairs):

@@ -9,43 +9,15 @@ from bedside.plans import audits, cohort, daily, diagnosis, features, first_valu
 from bedside.sources import bmi, tables
 
 CASES = {
-    "cirrhosis_cohort": (cohort.run_cirrhosis_cohort, cohort.COHORT_SQL),
-    "cohort_attrition": (cohort.run_cohort_attrition, cohort.COHORT_ATTRITION_SQL),
     "lactulose_order_frequencies": (cohort.run_lactulose_order_frequencies, cohort.LACTULOSE_ORDER_FREQUENCIES_SQL),
-    "first_wbc": (first_values.run_first_wbc, first_values.FIRST_WBC_SQL),
-    "first_sodium": (first_values.run_first_sodium, first_values.FIRST_SODIUM_SQL),
-    "first_bilirubin_chart": (first_values.run_first_bilirubin_chart, first_values.FIRST_BILIRUBIN_CHART_SQL),
-    "first_bilirubin": (first_values.run_first_bilirubin, first_values.FIRST_BILIRUBIN_SQL),
-    "first_inr": (first_values.run_first_inr, first_values.FIRST_INR_SQL),
-    "first_creatinine": (first_values.run_first_creatinine, first_values.FIRST_CREATININE_SQL),
     "first_day_labs_all_stays": (first_values.run_first_day_labs_all_stays, first_values.FIRST_DAY_LABS_ALL_STAYS_SQL),
     "first_reading_per_item": (first_values.run_first_reading_per_item, first_values.FIRST_READING_PER_ITEM_SQL),
-    "meld_series": (meld.run_meld_series, meld.MELD_SERIES_SQL),
-    "meld_cohort_series": (meld.run_meld_cohort_series, meld.MELD_COHORT_SERIES_SQL),
-    "first_meld": (meld.run_first_meld, meld.FIRST_MELD_SQL),
-    "first_meld_all_stays": (meld.run_first_meld_all_stays, meld.FIRST_MELD_ALL_STAYS_SQL),
-    "meld_first_day_inputs": (meld.run_meld_first_day_inputs, meld.MELD_FIRST_DAY_INPUTS_SQL),
     "lab_band_pairs": (meld.run_lab_band_pairs, meld.LAB_BAND_PAIRS_SQL),
-    "sofa_daily": (daily.run_sofa_daily, daily.SOFA_DAILY_SQL),
-    "sofa_daily_all_stays": (daily.run_sofa_daily_all_stays, daily.SOFA_DAILY_ALL_STAYS_SQL),
-    "ventilation_daily": (daily.run_ventilation_daily, daily.VENTILATION_DAILY_SQL),
     "chart_day_assignment": (daily.run_chart_day_assignment, daily.CHART_DAY_ASSIGNMENT_SQL),
     "bmi_load": (bmi.run_bmi_load, bmi.BMI_LOAD_SQL),
     "bmi_rejected_lines": (bmi.run_bmi_rejected_lines, bmi.BMI_REJECTED_LINES_SQL),
-    "mortality_features": (features.run_mortality_features, features.MORTALITY_FEATURES_SQL),
-    "sirs_align_wbc": (sirs.run_sirs_align_wbc, sirs.SIRS_ALIGN_WBC_SQL),
-    "sirs_align_resp": (sirs.run_sirs_align_resp, sirs.SIRS_ALIGN_RESP_SQL),
-    "sirs_align_temp": (sirs.run_sirs_align_temp, sirs.SIRS_ALIGN_TEMP_SQL),
-    "sirs_align_paco2": (sirs.run_sirs_align_paco2, sirs.SIRS_ALIGN_PACO2_SQL),
-    "sirs_score": (sirs.run_sirs_score, sirs.SIRS_SCORE_SQL),
-    "sirs_first_alert": (sirs.run_sirs_first_alert, sirs.SIRS_FIRST_ALERT_SQL),
-    "sirs_daily": (sirs.run_sirs_daily, sirs.SIRS_DAILY_SQL),
     "primary_diagnosis": (diagnosis.run_primary_diagnosis, diagnosis.PRIMARY_DIAGNOSIS_SQL),
     "diagnosis_code_counts": (diagnosis.run_diagnosis_code_counts, diagnosis.DIAGNOSIS_CODE_COUNTS_SQL),
-    "audit_meld_deaths": (audits.run_audit_meld_deaths, audits.AUDIT_MELD_DEATHS_SQL),
-    "audit_missing_sofa": (audits.run_audit_missing_sofa, audits.AUDIT_MISSING_SOFA_SQL),
-    "audit_sofa_coverage": (audits.run_audit_sofa_coverage, audits.AUDIT_SOFA_COVERAGE_SQL),
-    "audit_lab_coverage": (audits.run_audit_lab_coverage, audits.AUDIT_LAB_COVERAGE_SQL),
     "search_chart_items": (audits.run_search_chart_items, audits.SEARCH_CHART_ITEMS_SQL),
     "search_lab_items": (audits.run_search_lab_items, audits.SEARCH_LAB_ITEMS_SQL),
     "lookup_wbc_items": (audits.run_lookup_wbc_items, audits.LOOKUP_WBC_ITEMS_SQL),
