@@ -178,7 +178,10 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(text: Column, model: str) -> Column:
-    """Piece ids of a whole text as little-endian unsigned 32-bit integers; none for null or empty ones."""
+    """Piece ids of a whole text as little-endian unsigned 32-bit integers; none for null or empty ones.
+
+    Marked as not repeatable, so that Spark encodes once however often the result is used.
+    """
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -188,7 +191,7 @@ def encode_pieces(text: Column, model: str) -> Column:
             ids.extend(piece_encoder(model).encode([t or "" for t in part]))
         return pa.array(ids, pa.binary())
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
