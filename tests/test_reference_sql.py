@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from bedside.plans import audits, cohort, daily, diagnosis, features, first_values, meld, quality, sirs
+from bedside.plans import audits, cohort, daily, diagnosis, first_values, meld, quality, sirs
 from bedside.sources import bmi, tables
 
 CASES = {
@@ -32,8 +32,15 @@ CASES = {
     "nearest_chart_reading": (quality.run_nearest_chart_reading, quality.NEAREST_CHART_READING_SQL),
 }
 
-# Queries that must return rows on the odd tables (they exercise the interesting paths).
-NON_EMPTY = {"meld_series", "sirs_score", "cirrhosis_cohort", "sofa_daily", "first_wbc", "lab_band_pairs"}
+# Jobs that must return rows on the odd tables (they exercise the interesting paths).
+NON_EMPTY = [
+    meld.run_meld_series,
+    meld.run_lab_band_pairs,
+    sirs.run_sirs_score,
+    cohort.run_cirrhosis_cohort,
+    daily.run_sofa_daily,
+    first_values.run_first_wbc,
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,11 +54,14 @@ def test_matches_reference_on_odd_tables(spark, odd, odd_duck, name):
     df = run(spark, odd)
     only_spark, only_duck = oracle.compare(df, sql, odd, con=odd_duck)
     assert not only_spark and not only_duck, (list(only_spark.items())[:3], list(only_duck.items())[:3])
-    if name in NON_EMPTY:
-        assert df.limit(1).count() == 1
 
 
-@pytest.mark.parametrize("name", ["meld_series", "meld_cohort_series", "sirs_score", "sofa_daily", "first_meld"])
+@pytest.mark.parametrize("run", NON_EMPTY, ids=lambda run: run.__name__)
+def test_returns_rows_on_odd_tables(spark, odd, run):
+    assert not run(spark, odd).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["nearest_chart_reading", "lab_band_pairs", "chart_latest_correction"])
 def test_matches_reference_at_scale_001(spark, sf01, name):
     run, sql = CASES[name]
     only_spark, only_duck = oracle.compare(run(spark, sf01), sql, sf01)
@@ -60,6 +70,6 @@ def test_matches_reference_at_scale_001(spark, sf01, name):
 
 def test_smallest_scale_runs(spark, sf001):
     assert os.path.isdir(sf001)
-    run, sql = CASES["meld_series"]
+    run, sql = CASES["nearest_chart_reading"]
     only_spark, only_duck = oracle.compare(run(spark, sf001), sql, sf001)
     assert not only_spark and not only_duck
