@@ -29,18 +29,20 @@ WORD_START = re.compile(f"(?<=[^{BLANK}])(?={BLANK})")
 END = 0x110000
 START, UNKNOWN = -1, -2
 PAIRS_KEPT = 1_000_000
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 512
 
 
 def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``points`` in the order of the ``depth`` values that follow each."""
     rank, done = np.unique(points, return_inverse=True)[1].astype(np.int64), 1
-    while done < depth:
+    while True:
         after = np.zeros_like(rank)
         after[:-done] = rank[done:] + 1
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1].astype(np.int64)
-        done *= 2
-    return np.argsort(rank, kind="stable")
+        rank, done = rank * (int(rank.max()) + 2) + after, 2 * done
+        if done >= depth:
+            return np.argsort(rank)
+        if rank.max() >= 1 << 31:
+            rank = np.unique(rank, return_inverse=True)[1].astype(np.int64)
 
 
 def occurrence_ranges(points: np.ndarray, order: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -86,7 +88,7 @@ class PieceEncoder(WordEncoder):
             self._spelled[i] = bytes([value])
         for i in np.flatnonzero(special):
             self._spelled[i] = b""
-        self._follows: dict[int, bool] = {}
+        self._pairs, self._fits = np.array([-1]), np.array([False])
 
     def words(self, text: str) -> list[str]:
         if not text:
@@ -107,55 +109,56 @@ class PieceEncoder(WordEncoder):
                 return parts
             parts[-best[1] : 2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
 
-    def follows(self, before: int, piece: int) -> bool:
-        """Whether ``piece`` can stand after ``before``, or at a word's start or after an unknown letter."""
-        key = before + 2 << 32 | piece
-        known = self._follows.get(key)
-        if known is None:
-            if len(self._follows) > PAIRS_KEPT:
-                self._follows.clear()
-            pair = [self.text[piece]] if before < 0 else [self.text[before], self.text[piece]]
-            known = self._follows[key] = self.merged("".join(pair)) == pair
-        return known
+    def follows(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether each piece can stand after the one before, or at a word's start or after an unknown letter."""
+        pairs = before + 2 << 32 | pieces
+        new = np.unique(pairs[self._pairs[np.searchsorted(self._pairs, pairs, "right") - 1] != pairs])
+        if len(new):
+            if len(self._pairs) > PAIRS_KEPT:
+                self._pairs, self._fits = self._pairs[:1], self._fits[:1]
+                new = np.unique(pairs)
+            at = np.searchsorted(self._pairs, new)
+            self._fits = np.insert(self._fits, at, [self._stays(pair) for pair in new.tolist()])
+            self._pairs = np.insert(self._pairs, at, new)
+        return self._fits[np.searchsorted(self._pairs, pairs)]
+
+    def _stays(self, pair: int) -> bool:
+        before, piece = (pair >> 32) - 2, pair & 0xFFFFFFFF
+        parts = [self.text[piece]] if before < 0 else [self.text[before], self.text[piece]]
+        return self.merged("".join(parts)) == parts
 
     def edges(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every place where a piece occurs, in order of start."""
+        """Start, end and piece of every place where a piece occurs."""
         order = suffix_array(points, self._points.shape[1])
         first, last = occurrence_ranges(points, order, self._points, self._lengths).T
         counts = last - first
         row = np.repeat(np.arange(len(counts)), counts)
         place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + first[row]
         start = order[place]
-        by_start = np.argsort(start, kind="stable")
-        start, row = start[by_start], row[by_start]
         return start, start + self._lengths[row], self._plain[row]
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Piece ids of each word; edges at the same place of all words are relaxed together."""
         if not words:
             return
         words = [w if w.startswith(BLANK) else BLANK + w for w in words]
         points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1
+        sizes = np.array([len(w) + 1 for w in words])
+        ends = np.cumsum(sizes) - 1
+        begins = ends + 1 - sizes
         points[ends] = END
-        last, way = [START] * (len(points) + 1), [0] * (len(points) + 1)
-        reached = bytearray(len(points) + 1)
-        begins = [0, *(ends[:-1] + 1).tolist()]
-        for i in begins:
-            reached[i] = 1
-        known, at = self._follows.get, 0
-        for start, end, piece in zip(*(x.tolist() for x in self.edges(points))):
-            while at < start:
-                at += 1
-                if not reached[at] and points[at - 1] != END:
-                    reached[at], last[at], way[at] = 1, UNKNOWN, at - 1
-            fits = known(last[start] + 2 << 32 | piece)
-            if self.follows(last[start], piece) if fits is None else fits:
-                reached[end], last[end], way[end] = 1, piece, start
-        while at < len(points):
-            at += 1
-            if not reached[at] and points[at - 1] != END:
-                reached[at], last[at], way[at] = 1, UNKNOWN, at - 1
-        for begin, end in zip(begins, ends.tolist()):
+        last, way = np.full(len(points), UNKNOWN), np.arange(len(points)) - 1
+        last[begins] = START
+        start, end, piece = self.edges(points)
+        place = (np.arange(len(points)) - np.repeat(begins, sizes))[start]
+        by_place = np.argsort(place.astype(np.uint16) if sizes.max() < 1 << 16 else place, kind="stable")
+        start, end, piece = start[by_place], end[by_place], piece[by_place]
+        steps = np.flatnonzero(np.diff(place[by_place], prepend=-1)).tolist()
+        for low, high in zip(steps, [*steps[1:], len(start)]):
+            fits = low + np.flatnonzero(self.follows(last[start[low:high]], piece[low:high]))
+            last[end[fits]], way[end[fits]] = piece[fits], start[fits]
+        last, way = last.tolist(), way.tolist()
+        for begin, end in zip(begins.tolist(), ends.tolist()):
             ids: list[int] = []
             while end > begin:
                 if last[end] == UNKNOWN:
