@@ -27,6 +27,8 @@ from bedside.llm.common import read, shared_folder
 from bedside.llm.tokens import default_tokenizer, word_tokenizer
 
 BLOCK = 4096
+#: Blocks that a reader of all documents unpacks together, or more where one document is longer.
+BLOCKS_AT_ONCE = 16
 SIZES = struct.Struct("<QQQI4s")
 MAGIC = b"BPK1"
 NO_ID = -(1 << 63)
@@ -35,11 +37,18 @@ ROWS_AT_ONCE = 128
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
     """Ids as consecutive ``width``-bit numbers, highest bit first, filled up to a whole byte."""
-    bits = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if width % 8 == 0:
+        return octets[:, 4 - width // 8 :].tobytes()
+    bits = np.unpackbits(octets, axis=1)
     return np.packbits(bits[:, 32 - width :]).tobytes()
 
 
 def unpack_bits(data: bytes, count: int, width: int) -> np.ndarray:
+    if width % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, 4 - width // 8 :] = np.frombuffer(data, np.uint8).reshape(count, -1)
+        return octets.view(">u4").ravel().astype("<u4")
     bits = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width).reshape(count, width)
     padded = np.zeros((count, 32), np.uint8)
     padded[:, 32 - width :] = bits
@@ -67,10 +76,11 @@ def write_file(uri: str, name: str, documents: Iterator[tuple[int | None, bytes]
             starts.append(total)
             total += len(ids) // 4
             held += ids
-            while len(held) >= 4 * BLOCK:
+            whole = len(held) // (4 * BLOCK) * 4 * BLOCK
+            for at in range(0, whole, 4 * BLOCK):
                 offsets.append(written)
-                written += out.write(pack_bits(np.frombuffer(held, "<u4", BLOCK), width))
-                held = held[4 * BLOCK :]
+                written += out.write(pack_bits(np.frombuffer(held, "<u4", BLOCK, at), width))
+            held = held[whole:]
         if held:
             offsets.append(written)
             written += out.write(pack_bits(np.frombuffer(held, "<u4"), width))
@@ -121,8 +131,12 @@ class TokenFile:
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, first position and token ids, in the file's order."""
         ends = np.append(self.starts[1:], self.total)
-        for doc_id, start, stop in zip(self.doc_ids.tolist(), self.starts.tolist(), ends.tolist()):
-            yield None if doc_id == NO_ID else doc_id, start, self.ids(start, stop)
+        first, ids = 0, self.ids(0, 0)
+        for i, (doc_id, start, stop) in enumerate(zip(self.doc_ids.tolist(), self.starts.tolist(), ends.tolist())):
+            if stop > first + len(ids):
+                ahead = np.searchsorted(ends, start + BLOCKS_AT_ONCE * BLOCK, "right") - 1
+                first, ids = start, self.ids(start, int(ends[max(i, ahead)]))
+            yield None if doc_id == NO_ID else doc_id, start, ids[start - first : stop - first]
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:

@@ -149,6 +149,15 @@ def test_bit_packing_round_trip(width):
     assert len(packed) == -(-1001 * width // 8) and (token_files.unpack_bits(packed, 1001, width) == ids).all()
 
 
+def test_documents_of_a_token_file_in_order_and_alone(tmp_path):
+    rng = np.random.default_rng(1)
+    documents = [(i, rng.integers(0, 50_000, n).astype("<u4")) for i, n in enumerate([1, 200_000, 1, 4095, *[900] * 200, 4096])]
+    token_files.write_file(f"file:{tmp_path}", "part", ((i, ids.tobytes()) for i, ids in documents), 16)
+    held = token_files.TokenFile.open(f"file:{tmp_path}", "part")
+    for (doc_id, ids), (found, start, read) in zip(documents, held.documents(), strict=True):
+        assert found == doc_id and (read == ids).all() and (held.ids(start, start + len(ids)) == ids).all()
+
+
 def test_token_files_give_the_tokens_back_in_order(spark, odd_documents, tmp_path):
     files = token_files.write_token_files(odd_documents, str(tmp_path), default_tokenizer())
     rows = token_files.read_token_files(files, str(tmp_path)).orderBy("start").collect()
