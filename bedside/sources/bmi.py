@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside.sources.sinks import RESULTS_DATABASE, replace_table
 from bedside.sources.tables import ClinicalTables
 
 _ID = r"^[+-]?[0-9]+\z"
@@ -103,14 +104,12 @@ def load_bmi_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def run_bmi_load(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
-    """Parsed BMI rows; with ``database``, malformed lines are stored as ``bmi_rejected_lines`` and
-    the rows as ``bmi`` (both replacing earlier tables) and the stored rows are returned."""
+def run_bmi_load(spark: SparkSession, source: str, database: str | None = RESULTS_DATABASE) -> DataFrame:
+    """Parsed BMI rows, stored as ``bmi``, with malformed lines in ``bmi_rejected_lines`` (both replacing
+    earlier tables).  With ``database=None`` nothing is stored."""
     valid, rejected = parse_bmi_lines(ClinicalTables(spark, source).bmi_lines)
     if database is None:
         return valid
-    from bedside.sources.sinks import replace_table
-
     replace_table(rejected, "bmi_rejected_lines", database)
     return replace_table(valid, "bmi", database)
 

@@ -1,12 +1,14 @@
 """Named-table sinks.
 
-``replace_table`` stores a result under a name, replacing an earlier table of that name, so a job
-can be rerun (also after it stopped part way) and leaves exactly one current copy.
+``replace_table`` stores a result under a name, replacing an earlier table of that name.  The rows are
+first written whole to a folder of their own, so a write that fails or is killed leaves the earlier
+table as it was, and files it left behind never stand in the way of a rerun.  Folders of replaced tables
+stay, for jobs that still read them, until whoever keeps the warehouse removes them.
 ``StagingArea`` stores intermediate results under run-unique names, refusing to overwrite a table
 that already exists, and drops the tables it staged once the final result is safe.
 
-Tables are written through the session catalog, so they land in the cluster's warehouse location
-(``spark.sql.warehouse.dir``) as Parquet and are read back with ``spark.table``.
+Tables lie in their database's folder in the cluster's warehouse (``spark.sql.warehouse.dir``) as
+Parquet and are read back with ``spark.table``.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedside.session import new_run_id
 
+#: Where the jobs of single steps store their results.
+RESULTS_DATABASE = "clinical_results"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -43,8 +48,11 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     spark = df.sparkSession
     ensure_database(spark, database)
     full = qualified(name, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return spark.table(full)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{name}-{new_run_id()}"
+    df.write.parquet(folder)
+    drop_table(spark, name, database)
+    return spark.catalog.createTable(full, path=folder, source="parquet", schema=df.schema)
 
 
 def stage_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
@@ -97,13 +105,13 @@ class StagingArea:
 
 
 def storable(name: str):
-    """Give a ``run_*(spark, source)`` job an optional ``database``: when it is set, the result is
-    stored as table ``name`` in that database (replacing an earlier one) and the stored table is
-    returned; otherwise the lazy result is returned unchanged."""
+    """Let a ``run_*(spark, source)`` job store its result as table ``name`` in ``database``, replacing
+    an earlier one, and return the stored table.  With ``database=None`` nothing is stored and the
+    lazy result is returned."""
 
     def wrap(fn):
         @functools.wraps(fn)
-        def run(spark, source, database: str | None = None):
+        def run(spark, source, database: str | None = RESULTS_DATABASE):
             df = fn(spark, source)
             return df if database is None else replace_table(df, name, database)
 

@@ -15,6 +15,22 @@ def test_replace_table_replaces(spark):
     assert replace_table(spark.range(3), "sink_replace", "sink_tests").count() == 3
 
 
+def test_failed_write_keeps_the_earlier_table(spark):
+    replace_table(spark.range(4), "sink_kept", "sink_tests")
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(spark.range(9).withColumn("id", F.raise_error(F.lit("broken row")).cast("long")), "sink_kept", "sink_tests")
+    assert spark.table("sink_tests.sink_kept").count() == 4
+    kept = spark.table("sink_tests.sink_kept")
+    assert replace_table(kept.where("id > 0"), "sink_kept", "sink_tests").count() == 3
+
+
+def test_leftover_files_do_not_block_a_rerun(spark):
+    replace_table(spark.range(1), "sink_other", "sink_tests")
+    home = spark.catalog.getDatabase("sink_tests").locationUri
+    spark.range(7).write.mode("overwrite").parquet(f"{home}/sink_left")
+    assert replace_table(spark.range(2), "sink_left", "sink_tests").count() == 2
+
+
 def test_stage_table_refuses_to_overwrite(spark):
     stage_table(spark.range(2), "sink_staged", "sink_tests")
     with pytest.raises(AnalysisException):
@@ -59,14 +75,14 @@ def _plan(df) -> str:
 
 
 def test_plans_stay_in_the_jvm(spark, odd):
-    for df in (meld.run_meld_series(spark, odd), sirs.run_sirs_score(spark, odd), features.run_mortality_features(spark, odd)):
+    for df in (meld.run_meld_series(spark, odd), sirs.run_sirs_score(spark, odd, database=None), features.run_mortality_features(spark, odd)):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, bad
 
 
 def test_item_filter_reaches_the_scan(spark, odd):
-    plan = _plan(run_first_wbc(spark, odd))
+    plan = _plan(run_first_wbc(spark, odd, database=None))
     assert "PushedFilters" in plan and "itemid" in plan.split("PushedFilters")[1][:400]
 
 
@@ -97,19 +113,21 @@ def test_meld_reads_the_lab_table_once(spark, odd):
 def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
     from bedside.plans.daily import run_sofa_daily
 
-    plan = _plan(run_sofa_daily(spark, odd))
+    plan = _plan(run_sofa_daily(spark, odd, database=None))
     assert "hashpartitioning(icustay_id" in plan and "_eb" in plan and "hashpartitioning(_pk" in plan
 
 
-def test_step_jobs_store_their_results_when_given_a_database(spark, odd):
+def test_step_jobs_store_their_results(spark, odd):
     from bedside.plans.quality import run_chart_exact_dedup
     from bedside.sources.bmi import run_bmi_load
 
-    lazy = run_chart_exact_dedup(spark, odd)
+    lazy = run_chart_exact_dedup(spark, odd, database=None)
     n = run_chart_exact_dedup(spark, odd, database="step_tests").count()
     assert n == lazy.count()
     assert run_chart_exact_dedup(spark, odd, database="step_tests").count() == n
     stored = run_bmi_load(spark, odd, database="step_tests")
     names = {t.name for t in spark.catalog.listTables("step_tests")}
     assert {"chart_exact_dedup", "bmi", "bmi_rejected_lines"} <= names
-    assert stored.count() == run_bmi_load(spark, odd).count()
+    assert stored.count() == run_bmi_load(spark, odd, database=None).count()
+    first = run_first_wbc(spark, odd)
+    assert spark.table("clinical_results.first_wbc").count() == first.count()
