@@ -1,6 +1,7 @@
 """Text operators against brute force, round trips and odd rows.  All texts are made up for the tests."""
 
 import random
+import textwrap
 from array import array
 
 import numpy as np
@@ -184,6 +185,30 @@ def test_licenses_differ_only_in_form(spark):
     assert {(r["doc_id"], r["line"]) for r in found} == {(1, 0), (1, 1), (2, 0), (3, 2)}
 
 
+def test_full_licenses_are_found_inside_longer_texts(spark):
+    texts = licenses.license_texts()
+    rows = [(i, f"Some words first.\n\nCopyright (c) 2020 Somebody\n\n{text}\nand more after") for i, (_, text) in enumerate(texts)]
+    rows += [(100 + i, "intro\n" + "\n".join(textwrap.wrap(text, 50)) + "\nend") for i, (_, text) in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["line"], r["license_id"]) for r in licenses.scan_licenses(documents, licenses.known_licenses(spark)).collect()}
+    assert {(i, 5, name) for i, (name, _) in enumerate(texts)} <= found
+    assert {(100 + i, 2, name) for i, (name, _) in enumerate(texts)} <= found
+
+
+def test_licenses_with_other_holders_and_after_copyright_statements(spark):
+    bsd = dict(licenses.license_texts())["BSD-3-Clause"]
+    bsd = bsd.replace("the University", "Some Company Inc.").replace("REGENTS", "COPYRIGHT HOLDERS").replace("1. ", "* ")
+    rows = [
+        (1, "Copyright (c) 2024 X. All rights reserved."), (2, f"text\n{bsd}"),
+        (3, "text\n(c) 2024 X Inc. All rights reserved. Released under the\nMIT License.\nmore"),
+        (4, "text\nCopyright 2024 X"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.scan_licenses(documents, licenses.known_licenses(spark)).collect()
+    own = "LicenseRef-proprietary"
+    assert {tuple(r) for r in found} == {(1, 0, own), (1, 1, own), (2, 2, "BSD-3-Clause"), (3, 2, own), (3, 2, "MIT")}
+
+
 def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(200)]
