@@ -5,8 +5,9 @@ the signed axis that it then lies nearest to.  Several rotations give several ta
 looks into the cells of the axes that it lies near to itself, best first over all tables, and is compared
 exactly with every vector there.
 
-To find the largest inner product among vectors of unequal length, each vector gets one more coordinate
-that makes them equally long, while a query gets zero there.
+Cells tell directions only, but the largest inner product depends on lengths too.  So vectors are split into
+bands of similar length, and a query looks into the nearest cells of every band.  A band of few vectors is
+compared whole.
 """
 
 from __future__ import annotations
@@ -23,21 +24,23 @@ from pyspark.sql import functions as F
 from bedside.llm.common import read
 
 ROWS_AT_ONCE = 2048
+#: How many times as long as its shortest vector the longest one of a band may be.
+BAND_RATIO = 1.2
+#: Vectors in one cell of a band that is compared whole.
+WHOLE_CELL = 1000
 
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """Rotations of vectors of one size; ``longest`` is the greatest length among them."""
+    """Rotations of vectors of one size."""
 
     size: int
-    longest: float
-    even: bool
     tables: int
 
     @property
     def axes(self) -> int:
         """Signed axes of one table."""
-        return 2 << (self.size + (not self.even) - 1).bit_length()
+        return 2 << (self.size - 1).bit_length()
 
     def rotated(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """Nearness of each vector to each signed axis of one table."""
@@ -55,15 +58,51 @@ class CrossPolytopes:
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """One cell per table for each indexed vector."""
-        if not self.even:
-            rest = np.sqrt(np.maximum(0, self.longest**2 - (vectors.astype(float) ** 2).sum(1)))
-            vectors = np.column_stack([vectors, rest])
         return np.column_stack([t * self.axes + self.rotated(vectors, t).argmax(1) for t in range(self.tables)])
 
-    def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` cells that each query lies nearest to, over all tables."""
-        near = np.concatenate([self.rotated(vectors, t) for t in range(self.tables)], axis=1)
-        return np.argpartition(-near, min(count, near.shape[1]) - 1, axis=1)[:, :count]
+    def nearness(self, vectors: np.ndarray) -> np.ndarray:
+        """How near each query lies to every cell, over all tables."""
+        return np.concatenate([self.rotated(vectors, t) for t in range(self.tables)], axis=1)
+
+
+@dataclass(frozen=True)
+class Bands:
+    """Cells of vectors in bands of similar length; those of bands that are compared whole are negative.
+
+    ``probes`` has the number of cells that a query looks into, by band, and ``parts`` the number of cells of
+    each band compared whole.
+    """
+
+    index: CrossPolytopes
+    probes: dict[int, int]
+    parts: dict[int, int]
+
+    def whole(self, band: int) -> int:
+        """First cell, counted down from there, of a band that is compared whole."""
+        return -1 - sum(n for b, n in self.parts.items() if b < band)
+
+    def cells(self, ids: np.ndarray, vectors: np.ndarray, bands: np.ndarray) -> list[np.ndarray]:
+        """Cells that hold each vector: one per table, or a single one in a band compared whole."""
+        found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(ids)
+        mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+        hashed = np.flatnonzero(np.isin(bands, list(self.probes)))
+        if len(hashed):
+            for i, cells in zip(hashed, self.index.cells(vectors[hashed])):
+                found[i] = cells + int(bands[i]) * self.index.tables * self.index.axes
+        for i in np.flatnonzero(np.isin(bands, list(self.parts))):
+            band = int(bands[i])
+            found[i] = np.array([self.whole(band) - int(mixed[i]) % self.parts[band]])
+        return found
+
+    def asked(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """Cells that each query looks into: the nearest of every band, and all of bands compared whole."""
+        found = [np.broadcast_to(-1 - np.arange(sum(self.parts.values())), (len(vectors), sum(self.parts.values())))]
+        if self.probes:
+            near = -self.index.nearness(vectors)
+            for band, count in self.probes.items():
+                best = np.argpartition(near, min(count, near.shape[1]) - 1, axis=1)[:, :count]
+                found.append(best + band * near.shape[1])
+        return list(np.concatenate(found, axis=1))
 
 
 def usable(vector: Column) -> Column:
@@ -83,7 +122,8 @@ def nearest(
     """Rows (query_id, rank, vec_id, score): the ``count`` largest inner products found for each query.
 
     ``vectors`` has vec_id and embedding, an array of numbers; ``queries`` says which rows are queries.
-    Each query looks into ``share`` of all cells, or more where that gives under ``least`` candidates.  Scores
+    Each query looks into ``share`` of the cells of every band of similar length, or more where that gives under
+    ``least`` candidates; a band of at most ``least`` vectors is compared whole.  Scores
     are exact, ties go to the smaller vec_id, and a query never finds its own vec_id.  Vectors that are null,
     zero or hold a component that is null or no finite number take no part, nor do those of another size
     than the largest.  An empty table gives an empty result, and other columns play no part.
@@ -92,38 +132,43 @@ def nearest(
     rows = rows.where(usable(F.col("embedding"))).where("vec_id IS NOT NULL")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     size = F.size("embedding")
-    facts = rows.select(length.alias("length"), size.alias("size")).agg(
-        F.count("*").alias("n"), F.max("size").alias("size"), F.min("length").alias("low"), F.max("length").alias("high")
-    )
+    facts = rows.select(length.alias("length"), size.alias("size")).agg(F.max("size").alias("size"), F.max("length").alias("high"))
     facts = facts.first()
-    n, high = facts["n"], facts["high"] or 0.0
-    index = CrossPolytopes(facts["size"] or 1, high, high - (facts["low"] or 0.0) < 1e-3 * high, tables)
+    high = facts["high"] or 0.0
+    index = CrossPolytopes(facts["size"] or 1, tables)
+    # The first band begins a little above the longest vector, so that rounding never parts equal lengths.
+    band = F.floor(F.log(F.lit(1.001 * high) / length) / math.log(BAND_RATIO)).cast("long")
+    rows = rows.where(size == index.size).withColumn("band", band)
+    held = {r["band"]: r["count"] for r in rows.groupBy("band").count().collect()}
     all_cells = tables * index.axes
-    probes = min(all_cells, max(math.ceil(share * all_cells), math.ceil(least * index.axes / max(n, 1))))
-    chunks = max(1, math.ceil(n / 100_000))
-    rows = rows.where(size == index.size)
+    probes = {b: min(all_cells, math.ceil(max(share * all_cells, least * index.axes / n))) for b, n in held.items() if n > least}
+    bands = Bands(index, probes, {b: math.ceil(n / WHOLE_CELL) for b, n in held.items() if n <= least})
+    chunks = max(1, math.ceil(sum(held.values()) / 100_000))
 
     def place(asked: bool):
         def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                     part = batch.slice(start, ROWS_AT_ONCE)
-                    matrix = _matrix(part.column(1))
-                    found = index.probes(matrix, probes) if asked else index.cells(matrix)
-                    lists = pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1], np.int32), found.ravel())
-                    yield pa.RecordBatch.from_arrays([*part.columns, lists], ["vec_id", "embedding", "cells"])
+                    ids, matrix = part.column(0).to_numpy(), _matrix(part.column(1))
+                    found = bands.asked(matrix) if asked else bands.cells(ids, matrix, part.column(2).to_numpy())
+                    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int64))
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["vec_id", "embedding", "cells"])
 
         return cells
 
+    def dealt(placed: DataFrame, asked: bool) -> DataFrame:
+        """One row per cell and chunk: a cell's vectors are split into chunks, or its queries if compared whole."""
+        placed = placed.select(F.explode("cells").alias("cell"), "vec_id", "embedding")
+        every = F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")
+        one = F.array(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("long"))
+        chunk = F.when((F.col("cell") >= 0) == F.lit(asked), every).otherwise(one)
+        return placed.select("cell", F.explode(chunk).alias("chunk"), "vec_id", "embedding")
+
     schema = "vec_id long, embedding array<double>, cells array<long>"
-    indexed = rows.select("vec_id", "embedding").mapInArrow(place(False), schema)
-    indexed = indexed.select(F.explode("cells").alias("cell"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk"), "vec_id", "embedding")
-    asking = rows.where("asks").select("vec_id", "embedding").mapInArrow(place(True), schema)
-    every = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).cast("long")
-    asking = asking.select(F.explode("cells").alias("cell"), "vec_id", "embedding")
-    asking = asking.select("cell", every.alias("chunk"), "vec_id", "embedding") if chunks > 1 else asking.select(
-        "cell", F.lit(0).cast("long").alias("chunk"), "vec_id", "embedding"
-    )
+    indexed = dealt(rows.select("vec_id", "embedding", "band").mapInArrow(place(False), schema), False)
+    asking = dealt(rows.where("asks").select("vec_id", "embedding").mapInArrow(place(True), schema), True)
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         query_ids, ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()

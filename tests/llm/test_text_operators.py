@@ -222,3 +222,23 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
         best = [int(i) for i in np.lexsort((np.arange(240), -scores)) if i != query][:20]
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
     assert nearest_vectors.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("least", [20_000, 500])
+@pytest.mark.parametrize("lengths", ["equal", "lognormal", "one long"])
+def test_nearest_vectors_of_unequal_lengths(spark, lengths, least):
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(24_000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    if lengths == "lognormal":
+        matrix *= rng.lognormal(0, 0.5, (len(matrix), 1))
+    elif lengths == "one long":
+        matrix[7] *= 100
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(vectors, F.col("vec_id") % 240 == 0, least=least).toPandas()
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = matrix @ matrix[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(rows["vec_id"]))
+    assert hits >= 0.9 * 20 * 100
