@@ -52,7 +52,8 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     """One unit vector per text; zero where a text has no letter."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     table = letter_symbols()
-    for points, owner in text_blocks(texts, overlap=2):
+    # A line feed before each text makes its first letter the middle of a triple, like every other one.
+    for points, owner in text_blocks(["\n" + text for text in texts], overlap=2):
         symbol = table[points].astype(np.int64)
         code = symbol[:-2] << 12 | symbol[1:-1] << 6 | symbol[2:]
         inside = (symbol[1:-1] > 0) & (owner[:-2] == owner[2:])

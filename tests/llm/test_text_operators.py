@@ -53,6 +53,11 @@ def test_languages(spark, labelled, odd_documents):
     assert language_id.learn_profiles(labelled.limit(0)).predict(["text"])[0] == ["und"]
 
 
+def test_a_single_letter_is_enough_for_a_language(labelled):
+    names, scores = language_id.learn_profiles(labelled).predict(["A.", "I", "1 a", "", "12."])
+    assert set(names[:3]) <= {"de", "en"} and names[3:] == ["und", "und"] and (scores[3:] == 0).all()
+
+
 def test_toxicity_finds_plain_and_gapped_insults(spark, labelled, odd_documents):
     model = toxicity.learn_toxicity(labelled)
     assert (model.score([f"{ENGLISH} idiot", f"{ENGLISH} i.d.i.o.t", f"{ENGLISH} i d i o t"]) > 0.5).all()
