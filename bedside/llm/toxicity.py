@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
+from math import comb
 from string import punctuation as PUNCTUATION
 
 import numpy as np
@@ -34,6 +35,9 @@ DECAY = 0.9
 SHARPNESS = 4
 #: A word longer than this is compared by its overlapping parts.
 LONGEST_WORD = 40
+#: A mark is in so many toxic texts at least, and would be by chance with less than this probability.
+LEAST_TEXTS = 3
+CHANCE = 2e-4
 ROWS_AT_ONCE = 256
 #: Four or more single letters with a blank between them, as in a spelled-out word, and a quick test.
 SPELLED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
@@ -125,27 +129,34 @@ class ToxicityModel(WordEncoder):
         return 1 / (1 + np.exp(-4 * (self.describe(texts) @ self.weights + self.bias)))
 
 
-def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[str]:
+def marks_toxicity(toxic: int, clean: int, sizes: np.ndarray) -> bool:
+    """Whether a word in so many toxic and clean texts is fifty times rarer among clean ones, beyond chance."""
+    if toxic < LEAST_TEXTS or toxic / sizes[1] <= 50 * clean / sizes[0]:
+        return False
+    n, share = toxic + clean, sizes[1] / sizes.sum()
+    return sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(toxic, n + 1)) < CHANCE
+
+
+def choose_landmarks(texts: list[str], toxic: np.ndarray, common_words: int) -> list[str]:
     """Words and word beginnings that mark toxic texts, then frequent words of other texts.
 
-    A mark is in at least one toxic text of forty, and fifty times rarer among clean texts.  No two marks
-    are close to each other.
+    Every mark is taken that is not close to a stronger one, so that insults of rarer languages are learned too.
     """
     seen = [Counter(), Counter()]
     for text, label in zip(texts, toxic):
         words = split_words(text)
         seen[int(label)].update({w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3})
     clean, sizes = seen[0], np.bincount(toxic.astype(int), minlength=2)
-    excess = {w: n / sizes[1] - 50 * clean[w] / sizes[0] for w, n in seen[1].items() if n >= max(2, sizes[1] / 40)}
-    marks = sorted((w for w in excess if excess[w] > 0), key=lambda w: (-excess[w], -len(w), w))[: 50 * count]
+    excess = {w: n / sizes[1] - 50 * clean[w] / sizes[0] for w, n in seen[1].items() if marks_toxicity(n, clean[w], sizes)}
+    marks = sorted(excess, key=lambda w: (-excess[w], -len(w), w))
     chosen: list[str] = []
-    while marks and len(chosen) < count * 3 // 4:
+    while marks:
         best = marks[0]
         chosen.append(best)
         near = ToxicityModel([best]).closeness(marks)[:, 0] > 0.8
         marks = [w for w, close in zip(marks, near) if not close and w not in best]
     common = sorted((w for w in clean if w not in chosen), key=lambda w: (-clean[w], w))
-    return chosen + common[: max(8, count // 4)]
+    return chosen + common[:common_words]
 
 
 def train_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -165,7 +176,7 @@ def train_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple[
     return w[:-1], float(w[-1])
 
 
-def learn_toxicity(labelled: DataFrame, max_texts: int = 4000, landmarks: int = 32) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, max_texts: int = 4000, common_words: int = 8) -> ToxicityModel:
     """Train on rows (doc_id, text, toxic), of which at most ``max_texts`` are read.
 
     A first machine, trained on whole texts, finds the worst sentence of each toxic text.  The second
@@ -180,7 +191,7 @@ def learn_toxicity(labelled: DataFrame, max_texts: int = 4000, landmarks: int =
     texts, toxic = list(sample["text"]), sample["toxic"].to_numpy()
     if len(set(toxic)) < 2:
         return ToxicityModel([], bias=10.0 if len(toxic) and toxic[0] else -10.0)
-    model = ToxicityModel(choose_landmarks(texts, toxic, landmarks))
+    model = ToxicityModel(choose_landmarks(texts, toxic, common_words))
     near = model.closeness(model.landmarks).astype(float) ** SHARPNESS
     values, vectors = np.linalg.eigh((near + near.T) / 2)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T

@@ -66,6 +66,13 @@ def test_toxicity_finds_plain_and_gapped_insults(spark, labelled, odd_documents)
     assert len(scores) == 10 and all(0 <= r["s"] <= 1 for r in scores)
 
 
+def test_toxicity_learns_insults_of_a_rare_language():
+    texts = [shuffled(ENGLISH, i) for i in range(1500)] + [shuffled(GERMAN, i) for i in range(500)]
+    texts += [f"{shuffled(ENGLISH, i)} you idiot" for i in range(300)] + [f"{shuffled(GERMAN, i)} du Dummkopf" for i in range(6)]
+    marks = toxicity.choose_landmarks(texts, np.repeat([0, 1], [2000, 306]), 8)
+    assert "idiot" in marks and "dummkopf" in marks
+
+
 def test_quality_by_neighbours(spark, labelled, odd_documents):
     model = quality_neighbours.learn_neighbours(labelled)
     scored = labelled.select("quality", quality_neighbours.quality_of(F.col("text"), model).alias("s")).collect()
