@@ -18,12 +18,16 @@ from bedside.llm.tokens import default_tokenizer
 
 #: Least cosine with the nearest language for a text to count as being in it.
 LEAST_LANGUAGE_SCORE = 0.1
+#: A text of fewer letters is too short to tell, since even a clean one can score less than that.
+TELLING_LETTERS = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that resemble no language of the labelled ones."""
+    """Drop texts without letters and longer texts that resemble no language of the labelled ones."""
     found = language_id.language_of(F.col("text"), language_id.learn_profiles(docs))
-    return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < TELLING_LETTERS
+    alike = F.when(found["score"] >= LEAST_LANGUAGE_SCORE, True).otherwise(short)
+    return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & alike)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bedside.llm import (
     language_id,
     licenses,
@@ -53,6 +54,13 @@ def test_languages(spark, labelled, odd_documents):
     assert language_id.learn_profiles(labelled.limit(0)).predict(["text"])[0] == ["und"]
 
 
+def test_short_clean_texts_stay_in_the_corpus(spark, labelled):
+    texts = [(900, "Hm."), (901, "A."), (902, "Zzz qqq"), (903, "123"), (904, "\u4e00\u9fa5" * 200)]
+    rows = spark.createDataFrame([(i, text, None) for i, text in texts], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, labelled.select("doc_id", "text", "lang").union(rows), "")
+    assert {r["doc_id"] for r in kept.where("doc_id >= 900").collect()} == {900, 901, 902}
+
+
 def test_a_single_letter_is_enough_for_a_language(labelled):
     names, scores = language_id.learn_profiles(labelled).predict(["A.", "I", "1 a", "", "12."])
     assert set(names[:3]) <= {"de", "en"} and names[3:] == ["und", "und"] and (scores[3:] == 0).all()
