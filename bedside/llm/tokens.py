@@ -1,4 +1,4 @@
-"""Fast byte-level BPE encoding of whole texts: each distinct word is encoded once and remembered."""
+"""Fast BPE encoding of whole texts: each distinct word is encoded once and remembered."""
 
 from __future__ import annotations
 
@@ -8,13 +8,21 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: A blank before other white space, where a cut at every blank could part what is one token.
 WIDE_GAP = re.compile(r" (?:\s|\Z)")
 WORD_START = re.compile(r"(?<=\S)(?=[ \n\t\r])")
-#: Words remembered from before, and as many again of late ones.
-WORDS_KEPT = 150_000
+BLANKS = re.compile(r"[ \t-\r]+")
+#: Letters that neither compose with others nor change their number in lower case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Any character for which Python's classes could differ from the tokenizers'.
+UNCOMMON = re.compile(rf"[^\t-\r -~{LETTERS}]")
+#: How the lower-case tokenizer parts common characters before it joins any.
+LOWER_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
+#: What a remembered word takes besides its own letters and ids.
+WORD_BYTES = 150
 
 
 class WordEncoder:
@@ -23,9 +31,13 @@ class WordEncoder:
     Subclasses say how a text is cut into words and what a word's bytes are.
     """
 
+    #: Bytes of words remembered from before, and as many again of late ones.
+    bytes_kept = 25_000_000
+
     def __init__(self) -> None:
         self._late: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
+        self._held = 0
 
     def words(self, text: str) -> list[str]:
         raise NotImplementedError
@@ -34,14 +46,15 @@ class WordEncoder:
         raise NotImplementedError
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._late) > WORDS_KEPT:
-            self._late, self._before = {}, self._late
+        if self._held > self.bytes_kept:
+            self._late, self._before, self._held = {}, self._late, 0
         late, before = self._late, self._before
         split = [self.words(text) for text in texts]
-        missing = {word for words in split for word in words if word not in late}
+        missing = set().union(*split).difference(late)
         late.update((word, before[word]) for word in missing if word in before)
         new = [word for word in missing if word not in before]
         late.update(zip(new, self.encode_words(new)))
+        self._held += sum(map(len, missing)) + sum(map(len, map(late.__getitem__, missing))) + WORD_BYTES * len(missing)
         return [b"".join(map(late.__getitem__, words)) for words in split]
 
 
@@ -53,15 +66,40 @@ class WordTokenizer(WordEncoder):
     ends.
     """
 
+    bytes_kept = 100_000_000
+
+    #: Between new words that are encoded as one text.
+    glue = ""
+
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self._borders = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self._borders[[i for token, i in self.tokenizer.get_vocab().items() if self.is_border(token)]] = True
+
+    def is_border(self, token: str) -> bool:
+        """Whether a word begins with this token."""
+        return token.startswith("\u0120")
+
+    def stands_alone(self, word: str) -> bool:
+        """Whether the ids of a word can be told from those of its neighbours in one text."""
+        return word[0] == " " and word[1:].isalpha() and not UNCOMMON.search(word)
+
+    def cut(self, ids: bytes, borders: list[int]) -> Iterable[bytes]:
+        return (ids[a:b] for a, b in zip(borders, [*borders[1:], len(ids)]))
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
-        for start in range(0, len(words), 4096):
-            found = self.tokenizer.encode_batch_fast(words[start : start + 4096], add_special_tokens=False)
-            yield from (array("I", x.ids).tobytes() for x in found)
+        found = {}
+        alone = [word for word in words if word and self.stands_alone(word)]
+        for part in _parts_of(alone):
+            (encoded,) = self.tokenizer.encode_batch_fast([self.glue.join(part)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            found.update(zip(part, self.cut(ids.tobytes(), (np.flatnonzero(self._borders[ids]) * ids.itemsize).tolist())))
+        for part in _parts_of([word for word in words if word not in found]):
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, encoded))
+        return map(found.__getitem__, words)
 
     def words(self, text: str) -> list[str]:
         if WIDE_GAP.search(text) or "\0" in text:
@@ -69,10 +107,38 @@ class WordTokenizer(WordEncoder):
         return text.replace(" ", "\0 ").split("\0")
 
 
+class LowerCaseTokenizer(WordTokenizer):
+    """The same for BPE with word ends, which drops white space and ignores case.
+
+    A text of common characters is parted as the tokenizer does it, any other at its white space.
+    """
+
+    glue = " "
+
+    def is_border(self, token: str) -> bool:
+        """Whether a word ends with this token."""
+        return token.endswith("</w>")
+
+    def stands_alone(self, word: str) -> bool:
+        return word.isalpha() and not UNCOMMON.search(word)
+
+    def cut(self, ids: bytes, borders: list[int]) -> Iterable[bytes]:
+        ends = [border + 4 for border in borders]
+        return (ids[a:b] for a, b in zip([0, *ends], ends))
+
+    def words(self, text: str) -> list[str]:
+        return BLANKS.split(text) if UNCOMMON.search(text) else LOWER_PARTS.findall(text.lower())
+
+
+def _parts_of(words: list[str], size: int = 4096) -> Iterable[list[str]]:
+    return (words[start : start + size] for start in range(0, len(words), size))
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once in each Python process."""
-    return WordTokenizer(path)
+    word_ends = Tokenizer.from_file(path).model.end_of_word_suffix
+    return LowerCaseTokenizer(path) if word_ends else WordTokenizer(path)
 
 
 def default_tokenizer() -> str:
@@ -80,6 +146,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_word_tokenizer() -> str:
+    """The lower-case BPE file in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def default_pieces() -> str:
     """The SentencePiece model in the folder that the environment names in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
