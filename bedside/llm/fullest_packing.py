@@ -18,6 +18,7 @@ from __future__ import annotations
 import bisect
 import uuid
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from bedside.llm.tokens import default_word_tokenizer, word_tokenizer
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 ROWS_AT_ONCE = 128
-PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, place long"
+PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, task int, place long"
 
 
 class Plan:
@@ -155,9 +156,9 @@ def encode_pieces(documents: DataFrame, tokenizer: str, room: int = SEQUENCE_TOK
                     for piece, at in enumerate(range(0, len(ids), room * ID_BYTES)):
                         cut = ids[at : at + room * ID_BYTES]
                         n = len(cut) // ID_BYTES
-                        rows.append((doc_id, piece, at // ID_BYTES, n, cut, task, made[n]))
+                        rows.append((doc_id, piece, at // ID_BYTES, n, cut, crc32(cut), task, made[n]))
                         made[n] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int64())
                 names = [column.split()[0] for column in PIECES.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
@@ -168,7 +169,8 @@ def fullest_sequences(documents: DataFrame, tokenizer: str, room: int = SEQUENCE
     """Encode whole texts, end each with ``end_id``, and pack them into as few sequences as possible.
 
     Returns a row per piece: doc_id, piece (from 0), start (its document's tokens before it), length,
-    sequence_id, offset in the sequence, and the piece's ids as little-endian unsigned 32-bit integers.
+    sequence_id, offset in the sequence, the piece's ids as little-endian unsigned 32-bit integers, and their
+    checksum, which can be read without moving the ids themselves.
     Only a document longer than ``room`` is cut, into pieces of ``room`` tokens and what is left.  A null or
     empty text is its end token alone.  Repeated rows and null ids are packed each, other columns play no
     part, and an empty table gives an empty result.
@@ -187,10 +189,10 @@ def fullest_sequences(documents: DataFrame, tokenizer: str, room: int = SEQUENCE
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = made.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     found = pieces.join(before, ["task", "length"]).withColumn("found", placed("length", F.col("before") + F.col("place")))
-    return found.select("doc_id", "piece", "start", F.col("length").cast("long"), "found.sequence_id", "found.offset", "ids")
+    return found.select("doc_id", "piece", "start", F.col("length").cast("long"), "found.sequence_id", "found.offset", "ids", "ids_crc32")
 
 
 def run_fullest_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed whole into sequences of 2048 tokens, each piece with a checksum of its ids."""
     packed = fullest_sequences(read(spark, source, "documents"), tokenizer or default_word_tokenizer())
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
