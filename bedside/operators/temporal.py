@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions.time import epoch_micros, hours_to_micros, shift_hours
-from bedside.session import checkpoint_configured, ensure_checkpoint_dir
 
 
 def _floor_div(x: Column, width: int) -> Column:
@@ -305,7 +306,6 @@ def join_nearest_multi(
     anchor_columns: Sequence[tuple[str, Column]],
     lookups: Sequence[NearestLookup],
     bucket_hours: float | None = None,
-    checkpoint: bool | None = None,
 ) -> DataFrame:
     """Anchor rows with the nearest same-key candidate rows of several signals, from one input.
 
@@ -317,119 +317,88 @@ def join_nearest_multi(
     ties multiply across lookups.  An anchor without a candidate of a lookup (or with a NULL key
     or time) gets NULL columns for it.  Output: ``anchor_columns`` then each lookup's ``columns``.
 
-    The rows are shuffled once by ``(key, time bucket)`` -- a candidate copied into the
-    neighbouring bucket only where its tolerance reaches it -- and swept once forward and once
-    backward in time order, keeping the running latest candidate of every lookup.  The matched
-    candidate rows are then joined back on ``(key, bucket, time)`` within that same partitioning.
-    When the session names a shared checkpoint folder (or ``checkpoint`` is true) the swept rows
-    are checkpointed there, so the input is read, shuffled and swept once however many signals are
-    looked up; the join-backs then shuffle the stored rows by ``(key, bucket, time)``.
-    ``checkpoint=False`` keeps the plan lazy, at the cost of reading the input once per branch.
+    The rows are read once and shuffled once, by ``(key, time bucket)``, a row being copied into a
+    neighbouring bucket only where a tolerance reaches it.  The rows of one time are gathered into one,
+    with a list for the anchors and one for each signal, and these lists are swept once forward and once
+    backward in time order.  Each anchor time so meets the nearest readings themselves, and nothing has
+    to be joined back.
     """
-    n = len(lookups)
     tols = [hours_to_micros(lk.tolerance_hours) for lk in lookups]
-    width = max(hours_to_micros(bucket_hours) if bucket_hours else 2 * max(tols), max(tols), 1)
-    us = epoch_micros(time)
-    base = _floor_div(us, width)
-    offset = us - base * F.lit(width)
-    entry_type = "array<struct<kind:int,b:bigint>>"
-
-    def entries(kind: int, cond: Column, buckets: Column) -> Column:
-        made = F.transform(buckets, lambda b: F.struct(F.lit(kind).alias("kind"), b.alias("b")))
-        return F.when(cond, made).otherwise(F.array().cast(entry_type))
-
-    keyed = F.col(key).isNotNull() & F.col(time).isNotNull()
-    parts = [entries(n, F.coalesce(anchor, F.lit(False)), F.array(base))]
-    for i, lk in enumerate(lookups):
-        copies = F.filter(
-            F.array(
-                F.when(offset < F.lit(tols[i]), base - 1),
-                base,
-                F.when(offset >= F.lit(width - tols[i]), base + 1),
-            ),
-            lambda b: b.isNotNull(),
+    reach = max(tols)
+    width = max(hours_to_micros(bucket_hours) if bucket_hours else 2 * reach, reach, 1)
+    base = _floor_div(F.col("_us"), width)
+    offset = F.col("_us") - base * F.lit(width)
+    buckets = F.array_compact(
+        F.array(
+            F.when(offset < F.lit(reach), base - 1),
+            F.coalesce(base, F.lit(0)),
+            F.when(offset >= F.lit(width - reach), base + 1),
         )
-        parts.append(entries(i, keyed & F.coalesce(lk.member, F.lit(False)), copies))
-    tb = F.lit(None).cast("string")
-    for i, lk in reversed(list(enumerate(lookups))):
-        if lk.tiebreak is not None:
-            tb = F.when(F.col("_kind") == F.lit(i), lk.tiebreak.cast("string")).otherwise(tb)
-    u = (
-        rows.select("*", F.explode(F.flatten(F.array(*parts))).alias("_e"))
-        .select("*", F.col(key).alias("_k"), us.alias("_us"), F.col("_e.kind").alias("_kind"), F.col("_e.b").alias("_b"))
-        .drop("_e")
-        .withColumn("_tb", tb)
-        # Partition explicitly by (key, bucket): a long stay spreads over its buckets.
-        .repartition("_k", "_b")
     )
+    is_anchor = F.coalesce(anchor, F.lit(False)) & (F.col("_b") == F.coalesce(base, F.lit(0)))
 
-    def running(i: int) -> Column:
-        return F.last(
-            F.when(F.col("_kind") == F.lit(i), F.struct(F.col("_us").alias("us"), F.col("_tb").alias("tb"))),
-            ignorenulls=True,
-        )
-
-    def on_anchor(c: Column) -> Column:
-        return F.when(F.col("_kind") == F.lit(n), c)
+    def is_candidate(lk: NearestLookup, tol: int) -> Column:
+        near = F.col("_us").between(F.col("_b") * F.lit(width) - tol, (F.col("_b") + 1) * F.lit(width) + tol)
+        return F.coalesce(lk.member & F.col(key).isNotNull() & near, F.lit(False))
 
-    # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
-    # last, so each running "last candidate" is the nearest one with the smallest tie-break.
-    fwd = (
-        Window.partitionBy("_k", "_b")
-        .orderBy(F.col("_us").asc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    bwd = (
-        Window.partitionBy("_k", "_b")
-        .orderBy(F.col("_us").desc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = [is_anchor] + [is_candidate(lk, tol) for lk, tol in zip(lookups, tols)]
+    columns = [anchor_columns] + [lk.columns for lk in lookups]
+    structs = [F.struct(*[c.alias(f"c{j}") for j, (_, c) in enumerate(cols)]) for cols in columns]
+    for i, lk in enumerate(lookups, start=1):
+        if lk.tiebreak is not None:
+            structs[i] = F.struct(lk.tiebreak.alias("tb"), structs[i].alias("row"))
+    spread = (
+        rows.select("*", epoch_micros(time).alias("_us"))
+        .select("*", F.explode(buckets).alias("_b"))
+        .where(reduce(or_, kinds))
+        .select("*", F.col(key).alias("_k"))
+        # Explicit (key, bucket) partitioning also serves the grouping by time below.
+        .repartition("_k", "_b")
     )
-    swept = u.select(
-        "*",
-        *[on_anchor(running(i).over(fwd)).alias(f"_prev{i}") for i in range(n)],
-    ).select("*", *[on_anchor(running(i).over(bwd)).alias(f"_next{i}") for i in range(n)])
-    spark = rows.sparkSession
-    if checkpoint is None:
-        checkpoint = checkpoint_configured(spark)
-    if checkpoint:
-        # The anchors and every lookup's candidates are read from the swept rows; store them once
-        # in the shared checkpoint folder so neither the input scan nor the sweep runs per branch.
-        ensure_checkpoint_dir(spark)
-        swept = swept.checkpoint(eager=True)
-    anchors = swept.where(F.col("_kind") == F.lit(n))
-
-    out = anchors.select("_k", "_b", "_us", *[c.alias(name) for name, c in anchor_columns])
-    # Repeated anchor times have the same sweep results (a function of key, bucket and time): look
-    # each distinct time up once.
-    sweeps = [f"_prev{i}" for i in range(n)] + [f"_next{i}" for i in range(n)]
-    times = anchors.select("_k", "_b", "_us", *sweeps).distinct()
-    for i, lk in enumerate(lookups):
-        prev, nxt = F.col(f"_prev{i}"), F.col(f"_next{i}")
-        dp = F.col("_us") - prev["us"]
-        dn = nxt["us"] - F.col("_us")
-        dp_ok = F.when(dp <= F.lit(tols[i]), dp)
-        dn_ok = F.when(dn <= F.lit(tols[i]), dn)
-        best = F.least(dp_ok, dn_ok)
-        options = F.filter(F.array(F.when(dp_ok == best, prev), F.when(dn_ok == best, nxt)), lambda o: o.isNotNull())
+    lists = [F.collect_list(F.when(kind, struct)).alias(f"_l{i}") for i, (kind, struct) in enumerate(zip(kinds, structs))]
+    times = spread.groupBy("_k", "_b", "_us").agg(*lists)
+    for i, lk in enumerate(lookups, start=1):
         if lk.tiebreak is not None:
-            first_tb = F.array_min(F.transform(options, lambda o: o["tb"]))
-            options = F.filter(options, lambda o: o["tb"].eqNullSafe(first_tb))
-        # A candidate at the anchor's own time is both the previous and the next one: list it once.
-        matched = times.select("_k", "_b", "_us", F.explode(F.array_distinct(options)).alias("_m")).select(
-            "_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb")
-        )
-        cands = swept.where(F.col("_kind") == F.lit(i)).select(
-            F.col("_k").alias("_ck"),
-            F.col("_b").alias("_cb"),
-            F.col("_us").alias("_cus"),
-            F.col("_tb").alias("_ctb"),
-            *[c.alias(name) for name, c in lk.columns],
+            # A NULL tie-break comes last, so the smallest one is NULL only if all are.
+            least = F.array_min(F.transform(f"_l{i}", lambda x: x["tb"]))
+            kept = F.filter(f"_l{i}", lambda x: x["tb"].eqNullSafe(F.col("_tb")))
+            times = times.withColumn("_tb", least).withColumn(f"_l{i}", kept).drop("_tb")
+
+    by_bucket = Window.partitionBy("_k", "_b")
+    forward = by_bucket.orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = by_bucket.orderBy(F.desc("_us")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = range(1, len(lookups) + 1)
+
+    def latest(i: int, window) -> Column:
+        found = F.when(F.size(f"_l{i}") > 0, F.struct(F.col("_us").alias("us"), F.col(f"_l{i}").alias("rows")))
+        return F.last(found, ignorenulls=True).over(window)
+
+    swept = times.select("*", *[latest(i, forward).alias(f"_prev{i}") for i in ahead])
+    swept = swept.select("*", *[latest(i, backward).alias(f"_next{i}") for i in ahead]).where(F.size("_l0") > 0)
+    matches = [_nearest_rows(i, tol, lk.tiebreak is not None) for i, (lk, tol) in enumerate(zip(lookups, tols), start=1)]
+    out = swept.select(F.explode("_l0").alias("_r0"), *matches)
+    for i in ahead:
+        out = out.select("*", F.explode_outer(f"_m{i}").alias(f"_r{i}")).drop(f"_m{i}")
+    return out.select(*[F.col(f"_r{i}.c{j}").alias(name) for i, cols in enumerate(columns) for j, (name, _) in enumerate(cols)])
+
+
+def _nearest_rows(i: int, tolerance: int, tiebreak: bool) -> Column:
+    """The rows of signal ``i`` nearest to a swept time: those before, those after, or both if equally near."""
+    before = F.when(F.col("_us") - F.col(f"_prev{i}.us") <= tolerance, F.col("_us") - F.col(f"_prev{i}.us"))
+    after = F.when(F.col(f"_next{i}.us") - F.col("_us") <= tolerance, F.col(f"_next{i}.us") - F.col("_us"))
+    earlier, later = F.col(f"_prev{i}.rows"), F.col(f"_next{i}.rows")
+    # Rows at the anchor's own time are both the latest before and the first after it: take them once.
+    both = F.concat(earlier, later)
+    if tiebreak:
+        first, second = earlier[0]["tb"], later[0]["tb"]
+        both = (
+            F.when(first.eqNullSafe(second), both)
+            .when(second.isNull() | (first < second), earlier)
+            .otherwise(later)
         )
-        cond = (F.col("_k") == F.col("_ck")) & (F.col("_b") == F.col("_cb")) & (F.col("_mus") == F.col("_cus"))
-        if lk.tiebreak is not None:
-            cond = cond & F.col("_mtb").eqNullSafe(F.col("_ctb"))
-        names = [name for name, _ in lk.columns]
-        found = matched.join(cands, cond, "inner").select("_k", "_b", "_us", *names)
-        out = out.join(found, ["_k", "_b", "_us"], "left")
-    cols = [name for name, _ in anchor_columns] + [name for lk in lookups for name, _ in lk.columns]
-    return out.select(*cols)
+    found = (
+        F.when((before == after) & (before > 0), both)
+        .when(after.isNull() | (before <= after), F.when(before.isNotNull(), earlier))
+        .otherwise(later)
+    )
+    return (F.transform(found, lambda x: x["row"]) if tiebreak else found).alias(f"_m{i}")

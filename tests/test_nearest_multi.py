@@ -80,7 +80,7 @@ def test_multi_nearest_equals_brute_force(spark, rows, tol_x, tol_y, bucket):
     assert got == brute(rows, tol_x, tol_y)
 
 
-def test_lazy_and_checkpointed_plans_agree(spark):
+def test_null_keys_repeats_and_ties(spark):
     # Made-up readings: a NULL stay, a repeated anchor, an exact-time candidate and equidistant ties.
     rows = [
         (1, 100, "A", 1, "a"), (1, 100, "A", 1, "a"), (1, 100, "X", 2, "b"), (1, 100, "X", 3, "a"),
@@ -97,12 +97,15 @@ def test_lazy_and_checkpointed_plans_agree(spark):
     ]
     anchor_cols = [("k", F.col("k")), ("t", F.col("t")), ("v", F.col("v"))]
 
-    def run(checkpoint):
-        out = join_nearest_multi(df, "k", "t", F.col("kind") == "A", anchor_cols, lookups, checkpoint=checkpoint)
-        return Counter(
-            (r["k"], minutes(r["t"]), r["v"], minutes(r["xt"]), r["xl"], minutes(r["yt"]), r["yv"]) for r in out.collect()
-        )
+    out = join_nearest_multi(df, "k", "t", F.col("kind") == "A", anchor_cols, lookups)
+    got = Counter(
+        (r["k"], minutes(r["t"]), r["v"], minutes(r["xt"]), r["xl"], minutes(r["yt"]), r["yv"]) for r in out.collect()
+    )
+    assert got == brute(rows, 720, 60)
+
 
-    lazy = run(False)
-    assert lazy == run(True)
-    assert lazy == brute(rows, 720, 60)
+def test_anchor_without_a_time_stays(spark):
+    df = spark.createDataFrame([(1, None, "A"), (1, to_ts(5), "X")], "k long, t timestamp_ntz, kind string")
+    lookup = NearestLookup(F.col("kind") == "X", 1.0, (("xt", F.col("t")),))
+    out = join_nearest_multi(df, "k", "t", F.col("kind") == "A", [("k", F.col("k"))], [lookup])
+    assert [tuple(r) for r in out.collect()] == [(1, None)]

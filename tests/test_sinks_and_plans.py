@@ -96,18 +96,19 @@ def test_nearest_join_window_is_partitioned_by_stay_and_bucket(spark, odd):
     labs = ClinicalTables(spark, odd).labs.select("icustay_id", "itemid", "charttime", "valuenum")
     lookup = NearestLookup(F.col("itemid") == C.LAB_BILIRUBIN, 12.0, (("t2", F.col("charttime")),))
     swept = join_nearest_multi(
-        labs, "icustay_id", "charttime", F.col("itemid") == C.LAB_CREATININE, [("t", F.col("charttime"))], [lookup], checkpoint=False
+        labs, "icustay_id", "charttime", F.col("itemid") == C.LAB_CREATININE, [("t", F.col("charttime"))], [lookup]
     )
     plan = _plan(swept)
     assert "Window" in plan
     assert "hashpartitioning(_k" in plan and "_b" in plan
 
 
-def test_meld_reads_the_lab_table_once(spark, odd):
-    # The lab scan and the sweep run once, into the checkpoint; the final plan reads only that.
-    plan = _plan(meld.run_meld_series(spark, odd))
-    assert "Scan parquet" not in plan
-    assert "ExistingRDD" in plan
+def test_nearest_lookups_read_and_shuffle_events_once(spark, odd):
+    t = ClinicalTables(spark, odd)
+    for df in (meld.meld_series(t.labs), sirs.sirs(t.chart, t.chart_items)):
+        plan = _plan(df)
+        assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
+        assert "Join" not in plan and "ExistingRDD" not in plan
 
 
 def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
