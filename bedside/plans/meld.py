@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bedside import concepts as C
 from bedside.functions.scores import meld_score
-from bedside.functions.time import shift_hours
+from bedside.functions.time import minutes_between
 from bedside.operators.grouping import first_per_key
 from bedside.operators.temporal import NearestLookup, join_band, join_before_cutoff, join_nearest_multi
 from bedside.plans.cohort import cirrhosis_cohort
@@ -103,7 +103,7 @@ def meld_first_day_inputs(labs: DataFrame, stays: DataFrame, cohort: DataFrame,
     latest = F.greatest("meldtime", "bilitime", "inrtime")
     return rows.join(start, F.col("icustay_id") == F.col("_sid")).select(
         "icustay_id", "meldtime", "creat", "bilitime", "bili", "inrtime", "inr", "meldscore",
-        (F.timestamp_diff("MINUTE", F.col("icustay_intime"), latest) / F.lit(60.0)).alias("latest_input_hours"),
+        (minutes_between("icustay_intime", latest) / F.lit(60.0)).alias("latest_input_hours"),
     )
 
 
@@ -141,7 +141,7 @@ def lab_band_pairs(labs: DataFrame, tolerance_hours: float = MELD_TOLERANCE_HOUR
         "creat_value",
         "bili_time",
         "bili_value",
-        F.timestamp_diff("MINUTE", F.col("creat_time"), F.col("bili_time")).alias("minutes_apart"),
+        minutes_between("creat_time", "bili_time").alias("minutes_apart"),
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from bedside import concepts as C
 from bedside.functions.scores import sirs_score as sirs_points
 from bedside.operators.temporal import NearestLookup, join_nearest, join_nearest_multi
-from bedside.sources.sinks import storable, StagingArea, replace_table
+from bedside.sources.sinks import RESULTS_DATABASE, StagingArea, replace_table, storable
 from bedside.sources.tables import ClinicalTables
 
 ANCHOR_COLUMNS = ["icustay_id", "hrtime", "hrvalue", "hrunit"]
@@ -302,24 +302,31 @@ def _tables(spark: SparkSession, source: str):
     return t.chart, t.chart_items
 
 
-def run_sirs_align_wbc(spark: SparkSession, source: str) -> DataFrame:
-    chart, items = _tables(spark, source)
-    return align_signals(chart, items, (WBC,))
+def stage_aligned(chart: DataFrame, items: DataFrame, signals: Sequence[Signal], step: str, database: str) -> DataFrame:
+    """Stage the rows aligned with ``signals`` for the jobs that go on from them.
 
+    The table stays after the call.  A later call drops it once its claim has ended.
+    """
+    staging = StagingArea(chart.sparkSession, "sirs_align", database)
+    aligned = staging.stage(align_signals(chart, items, signals), step)
+    staging.drop_leftovers()
+    return aligned
 
-def run_sirs_align_resp(spark: SparkSession, source: str) -> DataFrame:
-    chart, items = _tables(spark, source)
-    return align_signals(chart, items, (WBC, RESP))
 
+def run_sirs_align_wbc(spark: SparkSession, source: str, database: str = RESULTS_DATABASE) -> DataFrame:
+    return stage_aligned(*_tables(spark, source), (WBC,), "wbc", database)
 
-def run_sirs_align_temp(spark: SparkSession, source: str) -> DataFrame:
-    chart, items = _tables(spark, source)
-    return align_signals(chart, items, (WBC, RESP, TEMP))
 
+def run_sirs_align_resp(spark: SparkSession, source: str, database: str = RESULTS_DATABASE) -> DataFrame:
+    return stage_aligned(*_tables(spark, source), (WBC, RESP), "resp", database)
+
+
+def run_sirs_align_temp(spark: SparkSession, source: str, database: str = RESULTS_DATABASE) -> DataFrame:
+    return stage_aligned(*_tables(spark, source), (WBC, RESP, TEMP), "temp", database)
 
-def run_sirs_align_paco2(spark: SparkSession, source: str) -> DataFrame:
-    chart, items = _tables(spark, source)
-    return sirs_aligned(chart, items)
+
+def run_sirs_align_paco2(spark: SparkSession, source: str, database: str = RESULTS_DATABASE) -> DataFrame:
+    return stage_aligned(*_tables(spark, source), (WBC, RESP, TEMP, PACO2), "paco2", database)
 
 
 @storable("sirs")
@@ -338,19 +345,6 @@ def run_sirs_build(spark: SparkSession, source: str, database: str = "sirs_job")
     return build_sirs(chart, items, "sirs", database)
 
 
-# Reference SQL (DuckDB), used by the tests: each lookup as a keyless dictionary join, a band join
-# and a rank over (stay, heart-rate time) by distance (NULL last), then label where it breaks ties.
-def _sql_list(values) -> str:
-    return ", ".join("'" + v + "'" for v in values)
-
-
-_HR_SQL = f"""
-SELECT c.icustay_id, c.charttime AS hrtime, c.value1num AS hrvalue, c.value1uom AS hrunit
-FROM d_chartitems i JOIN chartevents c ON c.itemid = i.itemid AND c.value1num > 90
-WHERE i.label IN ({_sql_list(C.HEART_RATE_LABELS)})
-"""
-
-
 def sirs_daily(scored: DataFrame, days: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """SIRS alerts per stay and ICU day 1-3: distinct alert times, highest score, first alert.
 

@@ -6,6 +6,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bedside.plans import features, meld, sirs, study
 from bedside.plans.first_values import run_first_wbc
+from bedside.sources import sinks
 from bedside.sources.sinks import StagingArea, replace_table, stage_table
 from bedside.sources.tables import ClinicalTables
 
@@ -46,6 +47,40 @@ def test_staging_area_drops_its_tables_even_on_failure(spark):
     assert not [n for n in names if n.startswith("failing_")]
 
 
+def test_replacing_keeps_the_table_and_lists_its_earlier_folders(spark, monkeypatch):
+    sinks.replace_table(spark.range(3), "kept", "sink_tests")
+    # Equal columns never take the path by which a table is missing for a moment.
+    monkeypatch.setattr(sinks, "drop_table", None)
+    assert sinks.replace_table(spark.range(5), "kept", "sink_tests").count() == 5
+    assert spark.table("sink_tests.kept").count() == 5
+    monkeypatch.undo()
+    assert sinks.replace_table(spark.range(2).toDF("other"), "kept", "sink_tests").columns == ["other"]
+    folders = [folder for folder, _ in sinks.replaced_folders(spark, "kept", "sink_tests")]
+    assert [spark.read.parquet(folder).count() for folder in folders] == [3, 5]
+
+
+def test_leftovers_of_killed_runs_go_and_those_of_live_runs_stay(spark):
+    killed = sinks.StagingArea(spark, "rerun", "sink_tests", claim_hours=0)
+    killed.stage(spark.range(1), "step")
+    live = sinks.StagingArea(spark, "rerun", "sink_tests")
+    live.stage(spark.range(2), "step")
+    sinks.stage_table(spark.range(1), "rerun_of_another_kind", "sink_tests")
+    with pytest.raises(RuntimeError), sinks.StagingArea(spark, "rerun", "sink_tests"):
+        raise RuntimeError("a failed run leaves them alone")
+    assert spark.catalog.tableExists(f"sink_tests.{killed.name_for('step')}")
+    with sinks.StagingArea(spark, "rerun", "sink_tests") as area:
+        area.stage(spark.range(3), "step")
+    left = {t.name for t in spark.catalog.listTables("sink_tests") if t.name.startswith("rerun")}
+    assert left == {live.name_for("step"), "rerun_of_another_kind"}
+    assert spark.table(f"sink_tests.{live.name_for('step')}").count() == 2
+
+
+def test_aligned_rows_are_staged(spark, odd):
+    found = sirs.run_sirs_align_wbc(spark, odd, database="align_tests")
+    (table,) = spark.catalog.listTables("align_tests")
+    assert table.name.startswith("sirs_align_wbc_") and spark.table(f"align_tests.{table.name}").count() == found.count() > 0
+
+
 def test_sirs_build_keeps_only_the_final_table(spark, odd):
     t = ClinicalTables(spark, odd)
     out = sirs.build_sirs(t.chart, t.chart_items, "sirs_final", "sirs_tests")
