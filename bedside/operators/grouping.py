@@ -70,3 +70,22 @@ def period_presence(df: DataFrame, key: str, period: str, periods: Sequence[int]
     """0/1 per period for "the key has any row in that period"; keys without rows have no row."""
     aggs = [F.max(F.when(F.col(period) == F.lit(p), F.lit(1)).otherwise(F.lit(0))).alias(f"{prefix}{p}") for p in periods]
     return df.groupBy(key).agg(*aggs)
+
+
+def running_total(
+    df: DataFrame, keys: str | Sequence[str], order: str, value: Column, name: str, span: Column, product: bool = False
+) -> DataFrame:
+    """Add ``name``: the sum (or product) of ``value`` over a key's rows up to and including this one.
+
+    ``order`` must not repeat within a key.  ``span`` is a coarser step of ``order``: totals are taken within
+    each span and over one row per span, so a key with most of the rows still spreads over many tasks.
+    """
+    keys, total = _names(keys), F.product if product else F.sum
+    df = df.withColumn("_span", span).withColumn("_value", value)
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = df.groupBy(*keys, "_span").agg(total("_value").alias("_total"))
+    carried = spans.select(*keys, "_span", F.coalesce(total("_total").over(earlier), F.lit(int(product))).alias("_carried"))
+    so_far = Window.partitionBy(*keys, "_span").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within, before = total("_value").over(so_far), F.col("_carried")
+    joined = df.join(carried, [*keys, "_span"]).withColumn(name, within * before if product else within + before)
+    return joined.drop("_span", "_value", "_carried")
