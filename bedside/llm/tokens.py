@@ -19,6 +19,8 @@ BLANKS = re.compile(r"[ \t-\r]+")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Any character for which Python's classes could differ from the tokenizers'.
 UNCOMMON = re.compile(rf"[^\t-\r -~{LETTERS}]")
+#: A word and the marks after it, which byte-level BPE never joins.
+MARKED_WORD = re.compile(rf"( ?[{LETTERS}]+)([!-&(-/:-@\[-`{{-~]+)")
 #: How the lower-case tokenizer parts common characters before it joins any.
 LOWER_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[0-9]|[^\s0-9{LETTERS}]+")
 #: What a remembered word takes besides its own letters and ids.
@@ -90,6 +92,14 @@ class WordTokenizer(WordEncoder):
         return (ids[a:b] for a, b in zip(borders, [*borders[1:], len(ids)]))
 
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
+        """Ids of new words; those with marks after them are put together from their two parts."""
+        marked = {word: match.groups() for word in words if (match := MARKED_WORD.fullmatch(word))}
+        parts = {part for pair in marked.values() for part in pair}.union(word for word in words if word not in marked)
+        found = {part: ids for part in parts if (ids := self._late.get(part)) is not None}
+        found |= self._encode_parts([part for part in parts if part not in found])
+        return (found[marked[w][0]] + found[marked[w][1]] if w in marked else found[w] for w in words)
+
+    def _encode_parts(self, words: list[str]) -> dict[str, bytes]:
         found = {}
         alone = [word for word in words if word and self.stands_alone(word)]
         for part in _parts_of(alone):
@@ -99,7 +109,7 @@ class WordTokenizer(WordEncoder):
         for part in _parts_of([word for word in words if word not in found]):
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             found.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, encoded))
-        return map(found.__getitem__, words)
+        return found
 
     def words(self, text: str) -> list[str]:
         if WIDE_GAP.search(text) or "\0" in text:
