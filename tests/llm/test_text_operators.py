@@ -244,9 +244,9 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert nearest_vectors.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
-@pytest.mark.parametrize("least", [20_000, 500])
+@pytest.mark.parametrize("cell", [400, 100])
 @pytest.mark.parametrize("lengths", ["equal", "lognormal", "one long"])
-def test_nearest_vectors_of_unequal_lengths(spark, lengths, least):
+def test_nearest_vectors_of_unequal_lengths(spark, lengths, cell):
     rng = np.random.default_rng(6)
     matrix = rng.normal(size=(24_000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -255,10 +255,36 @@ def test_nearest_vectors_of_unequal_lengths(spark, lengths, least):
     elif lengths == "one long":
         matrix[7] *= 100
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
-    found = nearest_vectors.nearest(vectors, F.col("vec_id") % 240 == 0, least=least).toPandas()
+    found = nearest_vectors.nearest(vectors, F.col("vec_id") % 240 == 0, probes=64 * 400 // cell, cell=cell).toPandas()
     hits = 0
     for query, rows in found.groupby("query_id"):
         scores = matrix @ matrix[query]
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:20]) & set(rows["vec_id"]))
     assert hits >= 0.9 * 20 * 100
+
+
+def test_nearest_vectors_of_several_sizes_and_many_copies(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    small, large = rng.normal(size=(60, 4)).tolist(), rng.normal(size=(3, 7)).tolist()
+    rows = [(i, small[i % 60] if i < 60 else small[0]) for i in range(900)] + [(1000 + i, v) for i, v in enumerate(large)]
+    vectors = spark.createDataFrame(rows + [(20, small[20])], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest_vectors, "CROWD", 15)
+    found = nearest_vectors.nearest(vectors, F.col("vec_id") % 20 == 0).toPandas()
+    for query in [i for i, _ in rows if i % 20 == 0]:
+        asked = dict(rows)[query]
+        scores = {i: float(np.dot(v, asked)) for i, v in rows if i != query and len(v) == len(asked)}
+        best = sorted(scores, key=lambda i: (-round(scores[i], 9), i))[:20]
+        assert list(found[found["query_id"] == query].sort_values("rank")["vec_id"]) == best
+
+
+def test_a_query_meets_a_bounded_number_of_vectors():
+    """Even cells hold about as many vectors in a large table as in a small one, and as many are looked into."""
+    for vectors in (50_000, 5_000_000, 5_000_000_000):
+        band = nearest_vectors.Band.of(0, vectors, 64, 8, 64, 400)
+        assert band.probes * vectors / (band.cells / band.tables) < 64 * 400 * 1.5
+        matrix = np.random.default_rng(1).normal(size=(50, 64))
+        turn = lambda table, level: nearest_vectors.rotated(matrix, table << 8 | level)
+        asked, held = band.asked(turn, 50), band.held(turn, 50)
+        assert asked.shape == (50, 64) and asked.max() < band.cells
+        assert all(set(own) <= set(cells) for own, cells in zip(held, asked))
