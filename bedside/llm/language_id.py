@@ -89,12 +89,17 @@ class LanguageProfiles:
 def learn_profiles(texts: DataFrame, max_texts: int = 4000) -> LanguageProfiles:
     """Language vectors from rows (doc_id, text, lang), of which at most ``max_texts`` are read.
 
-    Rows without a text or a language teach nothing; without any other row, every text gets `und`.
+    Texts become vectors in the tasks; only these are collected.  Rows without a text or a language teach nothing; without any other row, every text gets `und`.
     """
-    rows = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sample = learning_sample(rows, "doc_id", max_texts).toPandas()
+
+    @F.arrow_udf("binary")
+    def vector(texts: pa.Array) -> pa.Array:
+        return pa.array((text_vectors([text.as_py()]).tobytes() for text in texts), pa.binary())
+
+    rows = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", vector("text").alias("vector"))
+    sample = learning_sample(rows, "doc_id", max_texts).toPandas().sort_values("doc_id")
     languages = sorted(set(sample["lang"]))
-    vectors = text_vectors(list(sample["text"]))
+    vectors = np.frombuffer(b"".join(sample["vector"]), np.float32).reshape(-1, DIMENSIONS)
     sums = np.array([vectors[(sample["lang"] == x).to_numpy()].sum(0) for x in languages])
     sums = sums.reshape(len(languages), DIMENSIONS)
     length = np.linalg.norm(sums, axis=1, keepdims=True)

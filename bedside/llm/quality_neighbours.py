@@ -86,17 +86,26 @@ def learn_neighbours(
 ) -> LabelledVectors:
     """Vectors of rows (doc_id, text, quality), of which at most ``max_texts`` are read.
 
-    That bound also holds for what is sent to the tasks: about 100 bytes a text.  Without any labelled
+    Their terms are counted in the tasks.  That bound also holds for what is sent to the tasks: about 100 bytes a text.  Without any labelled
     row, every text scores 0.5.
     """
-    rows = labelled.where("text IS NOT NULL AND quality IS NOT NULL").select("doc_id", "text", "quality")
-    sample = learning_sample(rows, "doc_id", max_texts).toPandas()
-    texts, width = list(sample["text"]), REPEATED + 1
-    blocks = [term_shares(texts[i : i + ROWS_AT_ONCE]) for i in range(0, len(texts), ROWS_AT_ONCE)]
-    terms = np.concatenate(blocks) if blocks else np.zeros((0, width), np.float32)
+
+    @F.arrow_udf("terms array<int>, shares array<float>")
+    def shares(texts: pa.Array) -> pa.Array:
+        rows = [term_shares([text.as_py()])[0] for text in texts]
+        held = [np.flatnonzero(row) for row in rows]
+        columns = [pa.array(held, pa.list_(pa.int32())), pa.array([r[h] for r, h in zip(rows, held)], pa.list_(pa.float32()))]
+        return pa.StructArray.from_arrays(columns, ["terms", "shares"])
+
+    rows = labelled.where("text IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality", shares("text").alias("found"))
+    sample = learning_sample(rows, "doc_id", max_texts).select("doc_id", "quality", "found.*").toPandas().sort_values("doc_id")
+    width = REPEATED + 1
+    terms = np.zeros((len(sample), width), np.float32)
+    for row, held, values in zip(terms, sample["terms"], sample["shares"]):
+        row[held] = values
     used = np.flatnonzero(terms.any(0))
     centre, axes = np.zeros(width, np.float32), np.zeros((width, dimensions), np.float32)
-    if len(texts):
+    if len(terms):
         centre = terms.mean(0)
         spread = terms[:, used] - centre[used]
         _, vectors = np.linalg.eigh(spread.T @ spread)

@@ -30,6 +30,7 @@ END = 0x110000
 START, UNKNOWN = -1, -2
 PAIRS_KEPT = 1_000_000
 ROWS_AT_ONCE = 512
+LETTERS_AT_ONCE = 1 << 18
 
 
 def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
@@ -138,9 +139,18 @@ class PieceEncoder(WordEncoder):
         return start, start + self._lengths[row], self._plain[row]
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Piece ids of each word, in blocks of bounded length, since edges take far more room than letters."""
+        begin, letters = 0, 0
+        for end, word in enumerate(words):
+            letters += len(word) + 2
+            if letters > LETTERS_AT_ONCE and end > begin:
+                yield from self._encode_block(words[begin:end])
+                begin, letters = end, len(word) + 2
+        if words:
+            yield from self._encode_block(words[begin:])
+
+    def _encode_block(self, words: list[str]) -> Iterator[bytes]:
         """Piece ids of each word; edges at the same place of all words are relaxed together."""
-        if not words:
-            return
         words = [w if w.startswith(BLANK) else BLANK + w for w in words]
         points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         sizes = np.array([len(w) + 1 for w in words])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 from math import comb
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm.common import id_remainder, learning_sample, read
+from bedside.llm.common import checkpointed, id_remainder, learning_sample, read
 from bedside.llm.language_id import letter_symbols
 from bedside.llm.tokens import WordEncoder
 
@@ -38,6 +38,8 @@ LONGEST_WORD = 40
 #: A mark is in so many toxic texts at least, and would be by chance with less than this probability.
 LEAST_TEXTS = 3
 CHANCE = 2e-4
+#: Further marks are learned only for toxic texts that hold fewer than this.
+MARKS_A_TEXT = 3
 ROWS_AT_ONCE = 256
 #: Four or more single letters with a blank between them, as in a spelled-out word, and a quick test.
 SPELLED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
@@ -137,26 +139,53 @@ def marks_toxicity(toxic: int, clean: int, sizes: np.ndarray) -> bool:
     return sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(toxic, n + 1)) < CHANCE
 
 
-def choose_landmarks(texts: list[str], toxic: np.ndarray, common_words: int) -> list[str]:
-    """Words and word beginnings that mark toxic texts, then frequent words of other texts.
+def word_beginnings(text: str) -> set[str]:
+    """Words of a text that are long enough to mark it, and their beginnings."""
+    words = split_words(text)
+    return {w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3}
+
 
-    Every mark is taken that is not close to a stronger one, so that insults of rarer languages are learned too.
+def choose_marks(excess: dict[str, float], holders: dict[str, set[int]]) -> list[str]:
+    """Marks of toxic texts, the strongest first, without those close to a stronger one.
+
+    ``excess`` says how much more often each is in toxic texts, ``holders`` in which ones.  Marks are added until
+    every toxic text that holds any has ``MARKS_A_TEXT``, so insults of rarer languages are learned too.
     """
-    seen = [Counter(), Counter()]
-    for text, label in zip(texts, toxic):
-        words = split_words(text)
-        seen[int(label)].update({w for w in (*words, *(w[:n] for n in STEMS for w in words)) if len(w) > 3})
-    clean, sizes = seen[0], np.bincount(toxic.astype(int), minlength=2)
-    excess = {w: n / sizes[1] - 50 * clean[w] / sizes[0] for w, n in seen[1].items() if marks_toxicity(n, clean[w], sizes)}
     marks = sorted(excess, key=lambda w: (-excess[w], -len(w), w))
+    held: Counter[int] = Counter()
     chosen: list[str] = []
     while marks:
         best = marks[0]
         chosen.append(best)
+        held.update(holders[best])
         near = ToxicityModel([best]).closeness(marks)[:, 0] > 0.8
         marks = [w for w, close in zip(marks, near) if not close and w not in best]
-    common = sorted((w for w in clean if w not in chosen), key=lambda w: (-clean[w], w))
-    return chosen + common[:common_words]
+        marks = [w for w in marks if any(held[text] < MARKS_A_TEXT for text in holders[w])]
+    return chosen
+
+
+def choose_landmarks(sample: DataFrame, common_words: int) -> list[str]:
+    """Words and word beginnings that mark toxic texts, then frequent words of other texts.
+
+    ``sample`` has row (a number), text and toxic.  Words are counted in the tasks; only possible marks are collected.
+    """
+
+    @F.arrow_udf("array<string>")
+    def beginnings(texts: pa.Array) -> pa.Array:
+        return pa.array((sorted(word_beginnings(text.as_py())) for text in texts), pa.list_(pa.string()))
+
+    found = sample.groupBy("toxic").count().collect()
+    sizes = np.bincount([r["toxic"] for r in found], [r["count"] for r in found], 2)
+    words = sample.select("row", "toxic", F.explode(beginnings("text")).alias("word")).groupBy("word")
+    words = words.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.collect_set(F.expr("IF(toxic = 1, row, NULL)")).alias("held"))
+    words = checkpointed(words)
+    rarer = F.size("held") / float(sizes[1]) > 50 * F.col("clean") / float(sizes[0])
+    marks = words.where((F.size("held") >= LEAST_TEXTS) & rarer).collect()
+    marks = [r for r in marks if marks_toxicity(len(r["held"]), r["clean"], sizes)]
+    excess = {r["word"]: len(r["held"]) / sizes[1] - 50 * r["clean"] / sizes[0] for r in marks}
+    chosen = choose_marks(excess, {r["word"]: set(r["held"]) for r in marks})
+    common = words.where("clean > 0").where(~F.col("word").isin(chosen)).orderBy(F.desc("clean"), "word")
+    return chosen + [r["word"] for r in common.limit(common_words).collect()]
 
 
 def train_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -187,21 +216,37 @@ def learn_toxicity(labelled: DataFrame, max_texts: int = 4000, common_words: int
     With no labelled row, or with one class alone, every text gets the same score: that class's share.
     """
     rows = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic")
-    sample = learning_sample(rows, "doc_id", max_texts).toPandas()
-    texts, toxic = list(sample["text"]), sample["toxic"].to_numpy()
-    if len(set(toxic)) < 2:
-        return ToxicityModel([], bias=10.0 if len(toxic) and toxic[0] else -10.0)
-    model = ToxicityModel(choose_landmarks(texts, toxic, common_words))
+    sample = learning_sample(rows, "doc_id", max_texts).repartition("doc_id")
+    sample = checkpointed(sample.withColumn("row", F.monotonically_increasing_id()))
+    classes = [r["toxic"] for r in sample.select("toxic").distinct().collect()]
+    if len(classes) < 2:
+        return ToxicityModel([], bias=10.0 if classes == [1] else -10.0)
+    model = ToxicityModel(choose_landmarks(sample, common_words))
+
+    def described(rows: DataFrame, describe: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Labels and descriptions, in the order of doc_id."""
+
+        @F.arrow_udf("binary")
+        def row(texts: pa.Array) -> pa.Array:
+            return pa.array((describe(text.as_py()).astype(float).tobytes() for text in texts), pa.binary())
+
+        found = rows.select("doc_id", "row", "toxic", row("text").alias("seen")).toPandas().sort_values(["doc_id", "row"])
+        return found["toxic"].to_numpy(), np.array([np.frombuffer(x) for x in found["seen"]])
+
     near = model.closeness(model.landmarks).astype(float) ** SHARPNESS
     values, vectors = np.linalg.eigh((near + near.T) / 2)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    seen = model.describe(texts)
-    weights, _ = train_machine(seen @ whiten, toxic)
+    toxic, seen = described(sample, lambda text: model.describe([text])[0])
+    direction = whiten @ train_machine(seen @ whiten, toxic)[0]
+
+    def worst_sentence(text: str) -> np.ndarray:
+        sentences = model.describe(SENTENCE_END.split(text))
+        return sentences[(sentences @ direction).argmax()]
+
     clean = seen[toxic == 0]
+    _, worst = described(sample.where("toxic = 1"), worst_sentence)
     for i, n in enumerate(np.flatnonzero(toxic)):
-        sentences = model.describe(SENTENCE_END.split(texts[n]))
-        worst = sentences[(sentences @ whiten @ weights).argmax()]
-        seen[n] = np.maximum(worst * (0.75 if i % 2 else 1), clean[i % len(clean)])
+        seen[n] = np.maximum(worst[i] * (0.75 if i % 2 else 1), clean[i % len(clean)])
     weights, bias = train_machine(seen @ whiten, toxic)
     return ToxicityModel(model.landmarks, whiten @ weights, bias)
 

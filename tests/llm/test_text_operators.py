@@ -74,10 +74,11 @@ def test_toxicity_finds_plain_and_gapped_insults(spark, labelled, odd_documents)
     assert len(scores) == 10 and all(0 <= r["s"] <= 1 for r in scores)
 
 
-def test_toxicity_learns_insults_of_a_rare_language():
+def test_toxicity_learns_insults_of_a_rare_language(spark):
     texts = [shuffled(ENGLISH, i) for i in range(1500)] + [shuffled(GERMAN, i) for i in range(500)]
     texts += [f"{shuffled(ENGLISH, i)} you idiot" for i in range(300)] + [f"{shuffled(GERMAN, i)} du Dummkopf" for i in range(6)]
-    marks = toxicity.choose_landmarks(texts, np.repeat([0, 1], [2000, 306]), 8)
+    rows = [(i, text, int(i >= 2000)) for i, text in enumerate(texts)]
+    marks = toxicity.choose_landmarks(spark.createDataFrame(rows, "row long, text string, toxic int"), 8)
     assert "idiot" in marks and "dummkopf" in marks
 
 
@@ -288,3 +289,19 @@ def test_a_query_meets_a_bounded_number_of_vectors():
         asked, held = band.asked(turn, 50), band.held(turn, 50)
         assert asked.shape == (50, 64) and asked.max() < band.cells
         assert all(set(own) <= set(cells) for own, cells in zip(held, asked))
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(5, ENGLISH, 1), (3, ENGLISH, 2), (3, ENGLISH, 2), (None, ENGLISH, 3), (None, GERMAN, 4), (None, GERMAN, 4), (9, None, 5), (8, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(3, ENGLISH, 2), (8, "", 6), (None, GERMAN, 4)]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
+def test_pieces_do_not_depend_on_the_size_of_blocks(monkeypatch):
+    texts = [shuffled(f"{ENGLISH} {GERMAN}", i) + "x" * i for i in range(40)] + ["", "  a  b "]
+    whole = sentence_pieces.PieceEncoder(default_pieces()).encode(texts)
+    monkeypatch.setattr(sentence_pieces, "LETTERS_AT_ONCE", 30)
+    assert sentence_pieces.PieceEncoder(default_pieces()).encode(texts) == whole
