@@ -20,6 +20,8 @@ from bedside.llm.tokens import default_tokenizer
 LEAST_LANGUAGE_SCORE = 0.1
 #: A text of fewer letters is too short to tell, since even a clean one can score less than that.
 TELLING_LETTERS = 80
+#: Names a document within the near-duplicate stage.
+ROW_KEY = "_row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +40,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the document with the smallest doc_id of each near-duplicate group.
+
+    Of repeated rows one stays.  A document without a doc_id comes after all others of its group, and
+    stays if it has no near copy.
+    """
+    last = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    keyed = docs.withColumn(ROW_KEY, F.coalesce("doc_id", last))
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(firsts, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY, "text"]).drop(ROW_KEY)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
