@@ -9,6 +9,7 @@ from __future__ import annotations
 LAB_CREATININE = 50090
 LAB_BILIRUBIN = 50170
 LAB_INR = 50399
+LAB_SODIUM = 50159
 LAB_AUDIT = 50060  # unnamed laboratory item checked by the coverage audit
 
 # Charted white-cell count items, selected by id for the first-day value.

@@ -110,7 +110,8 @@ def join_interval(
     An event on a boundary shared by two periods pairs with both.  ``periods`` must name its key
     differently from ``events`` or carry it under ``key`` (it is renamed internally); the output has
     the event columns plus the period columns other than the key.  Periods are copied into each
-    time bucket they overlap and joined on ``(key, bucket)``.
+    time bucket they overlap and joined on ``(key, bucket)``; where Spark finds the periods small, it
+    broadcasts them and no event moves.
     """
     width = hours_to_micros(bucket_hours)
     p = (
@@ -125,11 +126,7 @@ def join_interval(
     e = (
         events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .withColumn("_eb", _floor_div(epoch_micros(time), width))
-        .repartition(key, "_eb")
     )
-    # Explicit (key, bucket) partitioning: an input already hashed by the key alone would otherwise
-    # satisfy the join and keep a long stay in one task.
-    p = p.repartition("_pk", "_pb")
     cond = (
         (F.col(key) == F.col("_pk"))
         & (F.col("_eb") == F.col("_pb"))

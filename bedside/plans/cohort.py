@@ -61,12 +61,16 @@ def _stay_criteria(
     return [(name, F.coalesce(c, F.lit(False))) for name, c in crit]
 
 
+def eligible_stays(stays: DataFrame) -> DataFrame:
+    """Stays that meet the cohort's criteria on the stay itself, whatever was ordered."""
+    for _, cond in _stay_criteria(as_flags=False):
+        stays = stays.where(cond)
+    return stays
+
+
 def cirrhosis_cohort(stays: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per cohort stay: ``icustay_id``."""
-    eligible = stays
-    for _, cond in _stay_criteria(as_flags=False):
-        eligible = eligible.where(cond)
-    return eligible.select("icustay_id").join(qualifying_order_stays(orders), "icustay_id", "left_semi")
+    return eligible_stays(stays).select("icustay_id").join(qualifying_order_stays(orders), "icustay_id", "left_semi")
 
 
 def cohort_attrition(stays: DataFrame, orders: DataFrame) -> DataFrame:

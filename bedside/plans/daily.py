@@ -32,7 +32,8 @@ def readings_by_day(
     if seqs is not None:
         periods = periods.where(F.col("seq").isin(list(seqs)))
     if cohort is not None:
-        # Restricting the (small) day table restricts the readings through the inner join.
+        # Readings of other stays are left out before any of them moves.
+        events = events.join(cohort, "icustay_id", "left_semi")
         periods = periods.join(cohort, "icustay_id", "left_semi")
     return join_interval(events, periods, "icustay_id", "charttime").select(
         "icustay_id", "seq", "itemid", "charttime", "value1num"

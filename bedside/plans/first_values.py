@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import concepts as C
+from bedside.functions.time import shift_hours
 from bedside.operators.grouping import first_per_key
 from bedside.operators.temporal import join_before_cutoff
 from bedside.plans.cohort import cirrhosis_cohort
@@ -57,29 +58,26 @@ def first_values_wide(
     """Earliest first-day value of several concepts in one pass: ``icustay_id`` and, per concept
     ``c``, ``c_time`` and ``c_value`` (both NULL when the stay has no candidate of ``c``).
 
-    One join with the stays and one aggregate with a conditional ``min(struct)`` per concept, so the
-    concepts share a single shuffle of the candidate rows.  One row per stay with any candidate.
+    The earliest reading of all decides: if it comes after the first day, so do the others.  Readings are
+    therefore reduced to one row per stay, by partial aggregates before they move, and only then meet the
+    admission times, so a stay with most of the readings stays spread over many tasks.
     """
     ids = sorted({i for items in concepts.values() for i in items})
-    ev = events.where(F.col("itemid").isin(ids)).select("icustay_id", "itemid", "charttime", value)
-    st = stays.select("icustay_id", "icustay_intime")
+    reading = F.struct(F.col("charttime").alias("t"), F.col(value).isNull().alias("n"), F.col(value).alias("v"))
+    earliest = events.where(F.col("itemid").isin(ids) & F.col("charttime").isNotNull()).groupBy("icustay_id").agg(
+        *[F.min(F.when(F.col("itemid").isin(list(items)), reading)).alias(name) for name, items in concepts.items()]
+    )
+    admitted = stays.select("icustay_id", "icustay_intime")
     if cohort is not None:
-        st = st.join(cohort, "icustay_id", "left_semi")
-    cand = join_before_cutoff(ev, st, hours)
-    aggs = [
-        F.min(
-            F.when(
-                F.col("itemid").isin(list(items)),
-                F.struct(F.col("charttime").alias("t"), F.col(value).isNull().alias("n"), F.col(value).alias("v")),
-            )
-        ).alias(name)
-        for name, items in concepts.items()
-    ]
-    wide = cand.groupBy("icustay_id").agg(*aggs)
+        admitted = admitted.join(cohort, "icustay_id", "left_semi")
+    end = shift_hours("icustay_intime", hours)
+    first = earliest.join(admitted, "icustay_id").select(
+        "icustay_id", *[F.when(F.col(f"{name}.t") < end, F.col(name)).alias(name) for name in concepts]
+    )
     cols = []
     for name in concepts:
         cols += [F.col(f"{name}.t").alias(f"{name}_time"), F.col(f"{name}.v").alias(f"{name}_value")]
-    return wide.select("icustay_id", *cols)
+    return first.where(F.coalesce(*concepts).isNotNull()).select("icustay_id", *cols)
 
 
 def first_wbc(chart, stays, cohort):
@@ -108,32 +106,10 @@ def first_creatinine(labs, stays, cohort):
 
 
 def first_day_labs_all_stays(labs: DataFrame, stays: DataFrame, hours: float = FIRST_DAY_HOURS) -> DataFrame:
-    """Earliest first-day bilirubin, INR and creatinine of every stay, one wide row per stay.
-
-    One conditional ``min(struct)`` per item in a single aggregate, so the three items share one
-    shuffle of the filtered lab rows.
-    """
-    items = [("bili", C.LAB_BILIRUBIN), ("inr", C.LAB_INR), ("creat", C.LAB_CREATININE)]
-    events = labs.where(F.col("itemid").isin([i for _, i in items])).select(
-        "icustay_id", "itemid", "charttime", "valuenum"
-    )
-    cand = join_before_cutoff(events, stays, hours)
-    aggs = [
-        F.min(
-            F.when(
-                F.col("itemid") == F.lit(i),
-                F.struct(
-                    F.col("charttime").alias("t"), F.col("valuenum").isNull().alias("n"), F.col("valuenum").alias("v")
-                ),
-            )
-        ).alias(name)
-        for name, i in items
-    ]
-    wide = cand.groupBy("icustay_id").agg(*aggs)
-    cols = []
-    for name, _ in items:
-        cols += [F.col(f"{name}.t").alias(f"{name}_time"), F.col(f"{name}.v").alias(name)]
-    return wide.select("icustay_id", *cols)
+    """Earliest first-day bilirubin, INR and creatinine of every stay, one wide row per stay."""
+    items = {"bili": (C.LAB_BILIRUBIN,), "inr": (C.LAB_INR,), "creat": (C.LAB_CREATININE,)}
+    wide = first_values_wide(labs, stays, None, items, "valuenum", hours)
+    return wide.withColumnsRenamed({f"{name}_value": name for name in items})
 
 
 def first_reading_per_item(chart: DataFrame) -> DataFrame:

@@ -121,10 +121,10 @@ def first_meld(meld: DataFrame, stays: DataFrame, hours: float = 24.0, with_rank
     """Earliest MELD row per stay timed before admission + ``hours`` (no lower bound).
 
     Bilirubin and INR may lie up to the window width after the creatinine, so a "first-day" score
-    can use labs from nearly two days after admission.
+    can use labs from nearly two days after admission.  A stay's earliest score of all is taken first and then
+    held against the cutoff, since no later one can be in time if it is not.
     """
-    cand = join_before_cutoff(meld, stays, hours, time="meldtime")
-    first = first_per_key(cand, "icustay_id", "meldtime", "meldscore")
+    first = join_before_cutoff(first_per_key(meld, "icustay_id", "meldtime", "meldscore"), stays, hours, time="meldtime")
     if with_rank:
         return first.withColumn("rang", F.lit(1).cast("long"))
     return first

@@ -5,7 +5,9 @@ import os
 import pytest
 
 import oracle
-from bedside.plans import audits, cohort, daily, diagnosis, first_values, meld, quality, sirs
+from bedside.plans import (
+    audits, cohort, daily, diagnosis, first_values, kidney, matching, meld, panel, quality, sirs, timeline,
+)
 from bedside.sources import bmi, tables
 
 CASES = {
@@ -30,6 +32,10 @@ CASES = {
     "lab_item_profile": (quality.run_lab_item_profile, quality.LAB_ITEM_PROFILE_SQL),
     "stay_day_check": (quality.run_stay_day_check, quality.STAY_DAY_CHECK_SQL),
     "nearest_chart_reading": (quality.run_nearest_chart_reading, quality.NEAREST_CHART_READING_SQL),
+    "kidney_injury_stages": (kidney.run_kidney_injury_stages, kidney.KIDNEY_INJURY_STAGES_SQL),
+    "daily_mortality_panel": (panel.run_daily_mortality_panel, panel.DAILY_MORTALITY_PANEL_SQL),
+    "matched_controls": (matching.run_matched_controls, matching.MATCHED_CONTROLS_SQL),
+    "observation_timeline": (timeline.run_observation_timeline, timeline.OBSERVATION_TIMELINE_SQL),
 }
 
 # Jobs that must return rows on the odd tables (they exercise the interesting paths).
@@ -61,7 +67,10 @@ def test_returns_rows_on_odd_tables(spark, odd, run):
     assert not run(spark, odd).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["nearest_chart_reading", "lab_band_pairs", "chart_latest_correction"])
+@pytest.mark.parametrize("name", [
+    "nearest_chart_reading", "lab_band_pairs", "chart_latest_correction",
+    "kidney_injury_stages", "daily_mortality_panel", "matched_controls", "observation_timeline",
+])
 def test_matches_reference_at_scale_001(spark, sf01, name):
     run, sql = CASES[name]
     only_spark, only_duck = oracle.compare(run(spark, sf01), sql, sf01)

@@ -146,11 +146,22 @@ def test_nearest_lookups_read_and_shuffle_events_once(spark, odd):
         assert "Join" not in plan and "ExistingRDD" not in plan
 
 
-def test_interval_join_shuffles_by_stay_and_bucket(spark, odd):
+def test_readings_of_other_stays_do_not_move(spark, odd):
     from bedside.plans.daily import run_sofa_daily
 
+    # Small tables: days and cohort are broadcast, and only the final aggregate shuffles.
     plan = _plan(run_sofa_daily(spark, odd, database=None))
-    assert "hashpartitioning(icustay_id" in plan and "_eb" in plan and "hashpartitioning(_pk" in plan
+    assert "SortMergeJoin" not in plan and "_eb" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
+
+    # Large tables: the interval join shuffles by stay and time bucket, after the readings were cut to the cohort.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(run_sofa_daily(spark, odd, database=None)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    interval = next(i for i, line in enumerate(lines) if "hashpartitioning(icustay_id" in line and "_eb" in line)
+    assert "LeftSemi" in "".join(lines[interval : interval + 6])
 
 
 def test_step_jobs_store_their_results(spark, odd):
