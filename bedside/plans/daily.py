@@ -123,14 +123,6 @@ def run_chart_day_assignment(spark: SparkSession, source: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB), used by the tests.
-
-
-_SOFA_IDS = ", ".join(str(i) for _, i in C.SOFA_ITEMS)
-_SOFA_MAX = ",\n  ".join(
-    f"max(value1num) FILTER (WHERE seq = {d} AND itemid = {i}) AS {p}sofa{d}" for d in C.SOFA_DAYS for p, i in C.SOFA_ITEMS
-)
-
-
 CHART_DAY_ASSIGNMENT_SQL = """
 SELECT c.icustay_id, d.seq, c.itemid, c.charttime, c.value1num
 FROM chartevents c JOIN icustay_days d

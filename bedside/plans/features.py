@@ -21,6 +21,7 @@ from bedside.plans.cohort import cirrhosis_cohort
 from bedside import concepts as C
 from bedside.plans.first_values import first_values_wide
 from bedside.plans.meld import first_meld, meld_cohort_series
+from bedside.session import computed_once
 from bedside.sources.bmi import bmi_load
 from bedside.sources.tables import ClinicalTables
 
@@ -105,7 +106,7 @@ def build_features(t: ClinicalTables, include_key: bool = True) -> DataFrame:
     the daily SOFA scores and ventilation flags from one, instead of one pass per concept; the
     result equals assembling the separate step results with :func:`mortality_features`.
     """
-    cohort = cirrhosis_cohort(t.stays, t.orders)
+    cohort = computed_once(cirrhosis_cohort(t.stays, t.orders))
     chart_first = first_values_wide(t.chart, t.stays, cohort, {"wbc": C.WBC_ITEMS, "na": C.SODIUM_ITEMS}, "value1num")
     lab_first = first_values_wide(
         t.labs,
@@ -140,9 +141,6 @@ def run_mortality_features(spark: SparkSession, source: str) -> DataFrame:
     return build_features(ClinicalTables(spark, source))
 
 
-# Reference SQL (DuckDB), used by the tests: the feature table assembled from the step queries.
-
-
 def feature_missingness(features: DataFrame) -> DataFrame:
     """Per feature column: rows, NULL values and zero values (a zero day score may mean "not
     recorded"), to see which features a model can rely on.  One aggregate pass."""

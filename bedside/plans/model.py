@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.plans.features import FEATURE_COLUMNS, build_features
-from bedside.session import checkpoint_configured, ensure_checkpoint_dir
+from bedside.session import computed_once
 from bedside.sources.tables import ClinicalTables
 
 PREDICTORS = [c for c in FEATURE_COLUMNS if c != "died"]
@@ -63,11 +63,7 @@ def mortality_model(features: DataFrame) -> DataFrame:
     When the training split holds fewer than two outcome classes no model can be fitted, and every
     stay's probability and prediction are NULL.
     """
-    # Training and scoring read the features several times; checkpoint them once to the shared
-    # checkpoint folder so the feature job is not recomputed for every pass.
-    if checkpoint_configured(features.sparkSession):
-        ensure_checkpoint_dir(features.sparkSession)
-        features = features.checkpoint(eager=True)
+    features = computed_once(features)  # training and scoring read them several times
     data = assign_split(features.where(F.col("died").isNotNull()))
     counts = data.where(F.col("split") == "train").agg(
         F.count_distinct("died").alias("classes")

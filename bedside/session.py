@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins at runtime, coalesces small
 # shuffle partitions and splits skewed join partitions (one stay can hold a large share of rows).
@@ -54,6 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder, for jobs that use it several times.
+
+    A session without such a folder computes it anew at each use.
+    """
+    if not checkpoint_configured(df.sparkSession):
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_id() -> str:
     """A short unique id for one run of a job (used to name its staged tables and checkpoints)."""
     return uuid.uuid4().hex[:12]

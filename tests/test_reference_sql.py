@@ -21,6 +21,7 @@ CASES = {
     "primary_diagnosis": (diagnosis.run_primary_diagnosis, diagnosis.PRIMARY_DIAGNOSIS_SQL),
     "diagnosis_code_counts": (diagnosis.run_diagnosis_code_counts, diagnosis.DIAGNOSIS_CODE_COUNTS_SQL),
     "search_chart_items": (audits.run_search_chart_items, audits.SEARCH_CHART_ITEMS_SQL),
+    "search_chart_items_peep": (audits.run_search_chart_items_peep, audits.SEARCH_CHART_ITEMS_PEEP_SQL),
     "search_lab_items": (audits.run_search_lab_items, audits.SEARCH_LAB_ITEMS_SQL),
     "lookup_wbc_items": (audits.run_lookup_wbc_items, audits.LOOKUP_WBC_ITEMS_SQL),
     "scan_chartevents_typed": (tables.scan_chartevents_typed, tables.SCAN_CHARTEVENTS_TYPED_SQL),
