@@ -3,18 +3,17 @@
 Each micro-batch (``foreachBatch``) is handled in three idempotent steps:
 
 1. The batch's relevant rows are written to a *history* table partitioned by the stay bucket (and
-   the day of the row, where the result is day-partitioned) and then by ``_batch=<id>``, with
+   the period of the row, where the result depends on time) and then by ``_batch=<id>``, with
    dynamic partition overwrite: replaying a batch after a failure rewrites the same partitions
    instead of appending twice.
-2. The batch determines which result partitions it can change.  Results are partitioned by
-   ``(_bucket, _day)`` -- a hash bucket of the stay and the day of the row's anchor time -- and a new
-   reading can only change anchors of its own stay within the lookup window, i.e. a bounded set of
-   days.
+2. The batch determines which result partitions it can change.  Results are partitioned by the
+   ``_period`` of ``PERIOD_DAYS`` days that holds the row's anchor time, and a new reading can only
+   change anchors within the lookup window.  Readings arrive mostly in time order, so a batch
+   changes few periods.  Narrower partitions would cost more in files than they save in work.
 3. Those partitions are recomputed from the history with the *batch* operators and written with
    dynamic partition overwrite; every recomputed partition also gets a marker row (``_live`` false)
-   so a partition whose rows all disappear is still replaced.  The history is read back under its
-   declared schema and semi-joined with the affected ``(bucket, day)`` pairs on its partition
-   columns, so dynamic partition pruning reads only the history folders of those pairs.
+   so a partition whose rows all disappear is still replaced.  Only the history folders of those
+   periods and their neighbours are read.
 
 The streaming query's checkpoint records which input files were processed, so a stopped query
 resumes without losing or repeating input; together with the idempotent steps above, a batch that
@@ -28,10 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bedside.functions.time import epoch_micros
+from bedside.functions.time import epoch_micros, shift_hours
 
 DAY_MICROS = 86_400_000_000
 DEFAULT_BUCKETS = 64
+PERIOD_DAYS = 28
 
 
 def day_of(t) -> Column:
@@ -39,12 +39,33 @@ def day_of(t) -> Column:
     return F.floor(epoch_micros(t) / F.lit(DAY_MICROS)).cast("long")
 
 
+def period_of(t) -> Column:
+    """Number of the period of ``PERIOD_DAYS`` days that holds a timestamp without zone."""
+    return F.floor(day_of(t) / F.lit(PERIOD_DAYS)).cast("int")
+
+
+def periods_around(t: str, hours: float) -> Column:
+    """Every period touched by ``[t - hours, t + hours]``."""
+    return F.sequence(period_of(shift_hours(t, -hours)), period_of(shift_hours(t, hours)))
+
+
+def changed_periods(rows: DataFrame, periods: Column) -> list[int]:
+    """The distinct numbers in the arrays ``periods`` of ``rows``: 13 for each year that the rows span."""
+    found = rows.select(F.explode(periods).alias("period")).where(F.col("period").isNotNull())
+    return sorted(r["period"] for r in found.distinct().collect())
+
+
 def bucket_of(key, buckets: int) -> Column:
     """Hash bucket of a stay id; a NULL stay has its own bucket, -1."""
     c = F.col(key) if isinstance(key, str) else key
     return F.when(c.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(c), F.lit(buckets))).cast("int")
 
 
+def _in_few_files(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``df`` dealt so that a small partition is written by one task, and only a large one by several."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
     (
@@ -62,7 +83,7 @@ def append_history(batch: DataFrame, batch_id: int, path: str, partition_cols: l
     rewrites exactly the partitions it wrote before.
     """
     stamped = batch.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
-    overwrite_partitions(stamped, path, [*partition_cols, "_batch"])
+    overwrite_partitions(_in_few_files(stamped, partition_cols), path, [*partition_cols, "_batch"])
 
 
 def _missing(err: Exception) -> bool:
@@ -85,17 +106,18 @@ def read_history(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFr
 
 
 def write_result_partitions(
-    rows: DataFrame, affected: DataFrame, path: str, columns: list[str]
+    rows: DataFrame, affected: list[int], path: str, columns: list[str]
 ) -> None:
-    """Write recomputed ``rows`` (with ``_bucket, _day``) for the ``affected`` partitions.
+    """Write recomputed ``rows`` (with their ``_period``) for the ``affected`` periods.
 
     A marker row per affected partition makes sure a partition is replaced even when it no longer
     holds any result row.
     """
-    live = rows.select(*columns, "_bucket", "_day", F.lit(True).alias("_live"))
+    live = rows.select(*columns, "_period", F.lit(True).alias("_live"))
     empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns]
-    markers = affected.select(*empty, "_bucket", "_day", F.lit(False).alias("_live"))
-    overwrite_partitions(live.unionByName(markers), path, ["_bucket", "_day"])
+    periods = rows.sparkSession.createDataFrame([(p,) for p in affected], "_period int").coalesce(1)
+    markers = periods.select(*empty, "_period", F.lit(False).alias("_live"))
+    overwrite_partitions(_in_few_files(live.unionByName(markers), ["_period"]), path, ["_period"])
 
 
 def read_result(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:

@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside import concepts as C
-from bedside.functions.time import shift_hours
 from bedside.operators.grouping import first_per_key
 from bedside.operators.temporal import join_before_cutoff
 from bedside.plans import meld as meld_plan
 from bedside.plans import sirs as sirs_plan
 from bedside.streaming.incremental import (
     DEFAULT_BUCKETS,
+    PERIOD_DAYS,
     append_history,
     bucket_of,
-    day_of,
+    changed_periods,
     overwrite_partitions,
+    period_of,
+    periods_around,
     read_history,
     read_result,
     write_result_partitions,
@@ -44,9 +46,14 @@ SIRS_SCHEMA = (
 )
 
 
-def _days_around(t: str, hours: float) -> F.Column:
-    """Every day touched by ``[t - hours, t + hours]``."""
-    return F.explode(F.sequence(day_of(shift_hours(t, -hours)), day_of(shift_hours(t, hours))))
+def _within_reach(history: DataFrame, is_anchor: F.Column, affected: list[int], hours: float) -> DataFrame:
+    """Anchors of the ``affected`` periods, and the other rows that lie at most ``hours`` from such a period."""
+    reach = math.ceil(hours / (24 * PERIOD_DAYS))
+    near = sorted({p + step for p in affected for step in range(-reach, reach + 1)})
+    touched = F.arrays_overlap(periods_around("charttime", hours), F.array(*[F.lit(p) for p in affected]))
+    return history.where(F.col("_period").isin(near)).where(
+        F.when(is_anchor, F.col("_period").isin(affected)).otherwise(touched)
+    )
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool, name: str):
@@ -59,37 +66,23 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool, name
 # MELD
 
 
-def meld_batch_handler(store: str, tolerance_hours: float = 12.0, buckets: int = DEFAULT_BUCKETS):
+def meld_batch_handler(store: str, tolerance_hours: float = 12.0):
     """foreachBatch function keeping ``<store>/meld`` equal to the MELD series of all labs so far."""
     history_path, result_path = f"{store}/meld_labs", f"{store}/meld"
     items = [C.LAB_CREATININE, C.LAB_BILIRUBIN, C.LAB_INR]
-    reach = math.ceil(tolerance_hours / 24)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.where(F.col("itemid").isin(items) & F.col("icustay_id").isNotNull()).select(
-            "icustay_id",
-            "itemid",
-            "charttime",
-            "valuenum",
-            bucket_of("icustay_id", buckets).alias("_bucket"),
-            day_of("charttime").alias("_day"),
-        )
-        append_history(rows, batch_id, history_path, ["_bucket", "_day"])
-        # Partitions whose anchors can see a new row: the row's stay, days within the window.
-        affected = (
-            rows.select("_bucket", _days_around("charttime", tolerance_hours).alias("_day"))
-            .distinct()
+            "icustay_id", "itemid", "charttime", "valuenum", period_of("charttime").alias("_period")
         )
-        history = read_history(spark, history_path, rows)
-        anchors = history.where(F.col("itemid") == C.LAB_CREATININE).join(affected, ["_bucket", "_day"], "left_semi")
-        near = affected.select("_bucket", F.explode(F.sequence(F.col("_day") - reach, F.col("_day") + reach)).alias("_day"))
-        cands = history.where(F.col("itemid") != C.LAB_CREATININE).join(near.distinct(), ["_bucket", "_day"], "left_semi")
-        labs = anchors.unionByName(cands).select("icustay_id", "itemid", "charttime", "valuenum")
-        scored = meld_plan.meld_series(labs, tolerance_hours).withColumn(
-            "_bucket", bucket_of("icustay_id", buckets)
-        ).withColumn("_day", day_of("meldtime"))
-        write_result_partitions(scored, affected, result_path, MELD_COLUMNS)
+        affected = changed_periods(rows, periods_around("charttime", tolerance_hours))
+        if not affected:
+            return
+        append_history(rows, batch_id, history_path, ["_period"])
+        history = read_history(batch.sparkSession, history_path, rows)
+        labs = _within_reach(history, F.col("itemid") == C.LAB_CREATININE, affected, tolerance_hours)
+        scored = meld_plan.meld_series(labs.drop("_period"), tolerance_hours)
+        write_result_partitions(scored.withColumn("_period", period_of("meldtime")), affected, result_path, MELD_COLUMNS)
 
     return handle
 
@@ -106,45 +99,31 @@ def read_meld(spark: SparkSession, store: str) -> DataFrame:
 # SIRS
 
 
-def sirs_batch_handler(store: str, items: DataFrame, buckets: int = DEFAULT_BUCKETS):
+def sirs_batch_handler(store: str, items: DataFrame):
     """foreachBatch function keeping ``<store>/sirs`` equal to the SIRS alerts of all chart rows so far.
 
     A late reading (recorded hours after it was observed) changes the alerts of its stay around
-    its observation time; those partitions are recomputed, so an alert first raised on a partial
+    its observation time; those periods are recomputed, so an alert first raised on a partial
     match is replaced, not duplicated.
     """
     history_path, result_path = f"{store}/sirs_chart", f"{store}/sirs"
     index = sirs_plan.ItemIndex.resolve(items, sirs_plan.all_labels())
-    signals = (sirs_plan.WBC, sirs_plan.RESP, sirs_plan.TEMP, sirs_plan.PACO2)
-    window = max(s.tolerance_hours for s in signals)
-    reach = math.ceil(window / 24)
-    hr_ids = index.ids(C.HEART_RATE_LABELS)
+    window = max(s.tolerance_hours for s in (sirs_plan.WBC, sirs_plan.RESP, sirs_plan.TEMP, sirs_plan.PACO2))
+    is_hr = F.col("itemid").isin(index.ids(C.HEART_RATE_LABELS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = ["subject_id", "icustay_id", "itemid", "charttime", "realtime", "value1", "value1num", "value1uom"]
-        rows = (
-            batch.select(*cols)
-            .where(F.col("itemid").isin([i for i, _ in index.pairs]))
-            .withColumn("_bucket", bucket_of("icustay_id", buckets))
-            .withColumn("_day", day_of("charttime"))
-        )
-        append_history(rows, batch_id, history_path, ["_bucket", "_day"])
-        is_hr = F.col("itemid").isin(hr_ids)
-        # New heart rates change their own partition; other readings change anchors within the window.
-        own = rows.where(is_hr).select("_bucket", "_day")
-        around = rows.where(~is_hr & F.col("icustay_id").isNotNull()).select(
-            "_bucket", _days_around("charttime", window).alias("_day")
+        rows = batch.where(F.col("itemid").isin([i for i, _ in index.pairs])).select(
+            "icustay_id", "itemid", "charttime", "value1num", "value1uom", period_of("charttime").alias("_period")
         )
-        affected = own.unionByName(around).distinct()
-        history = read_history(spark, history_path, rows)
-        near = affected.select("_bucket", F.explode(F.sequence(F.col("_day") - reach, F.col("_day") + reach)).alias("_day"))
-        anchors = history.where(is_hr).join(affected, ["_bucket", "_day"], "left_semi")
-        cands = history.where(~is_hr).join(near.distinct(), ["_bucket", "_day"], "left_semi")
-        chart = anchors.unionByName(cands).select(*cols)
-        scored = sirs_plan.sirs(chart, items)
-        scored = scored.withColumn("_bucket", bucket_of("icustay_id", buckets)).withColumn("_day", day_of("hrtime"))
-        write_result_partitions(scored, affected, result_path, sirs_plan.SCORE_COLUMNS)
+        # New heart rates change their own period; other readings change anchors within the window.
+        affected = changed_periods(rows, F.when(is_hr, F.array("_period")).otherwise(periods_around("charttime", window)))
+        if not affected:
+            return
+        append_history(rows, batch_id, history_path, ["_period"])
+        history = read_history(batch.sparkSession, history_path, rows)
+        chart = _within_reach(history, is_hr, affected, window)
+        scored = sirs_plan.sirs(chart.drop("_period"), items)
+        write_result_partitions(scored.withColumn("_period", period_of("hrtime")), affected, result_path, sirs_plan.SCORE_COLUMNS)
 
     return handle
 

@@ -89,3 +89,16 @@ def test_history_replay_rewrites_the_same_partitions(spark, tmp_path):
     assert history.count() == 5
     assert history.schema == rows.schema
     assert any(p.name.startswith("_bucket=") for p in (tmp_path / "history").iterdir())
+
+
+def files_under(folder):
+    return [os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_meld_over_months_is_kept_in_few_files(spark, tmp_path):
+    # Made-up results: ten stays, each with one set of results on each of 100 days.
+    rows = [(s, s, s, item, h(24 * day), None, 1.5, "u", None) for s in range(10) for day in range(100) for item in (50090, 50170, 50399)]
+    labs = spark.createDataFrame(rows, declared_schema("labevents"))
+    jobs.meld_batch_handler(str(tmp_path))(labs, 0)
+    assert rows_of(jobs.read_meld(spark, str(tmp_path))) == rows_of(meld.meld_series(labs))
+    assert len(files_under(tmp_path)) <= 20
