@@ -102,3 +102,13 @@ def test_meld_over_months_is_kept_in_few_files(spark, tmp_path):
     jobs.meld_batch_handler(str(tmp_path))(labs, 0)
     assert rows_of(jobs.read_meld(spark, str(tmp_path))) == rows_of(meld.meld_series(labs))
     assert len(files_under(tmp_path)) <= 20
+
+
+def test_sirs_alerts_over_months_are_kept_in_few_files(spark, tmp_path):
+    # Made-up readings: ten stays, each with a fast heart rate and a fever on each of 100 days.
+    items = spark.createDataFrame([(1, "Heart Rate", "v"), (5, "Temperature C", "v")], declared_schema("d_chartitems"))
+    rows = [(s, s, item, h(24 * day), h(24 * day), None, value, "u") for s in range(10) for day in range(100) for item, value in ((1, 120.0), (5, 39.0))]
+    chart = spark.createDataFrame(rows, declared_schema("chartevents"))
+    jobs.sirs_batch_handler(str(tmp_path), items)(chart, 0)
+    assert jobs.read_sirs(spark, str(tmp_path)).count() == sirs.sirs(chart, items).count() == 1000
+    assert len(files_under(tmp_path)) <= 20
