@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.functions.time import epoch_micros, hours_to_micros, shift_hours
+from bedside.session import deal
 
 
 def _floor_div(x: Column, width: int) -> Column:
@@ -187,7 +188,7 @@ def nearest_matches(
 
     # Partition explicitly by (key, bucket): an input already hashed by the key alone would
     # otherwise satisfy the window and keep a long stay in one task.
-    u = a.unionByName(c).repartition("_k", "_b")
+    u = deal(a.unionByName(c), "_k", "_b")
     cand = F.when(F.col("_kind") == 0, F.struct(F.col("_us").alias("us"), F.col("_tb").alias("tb")))
     # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
     # last, so the running "last candidate" is the nearest one with the smallest tie-break.
@@ -274,8 +275,8 @@ def join_nearest(
     if tiebreak:
         cond = cond & F.col("_mtb").eqNullSafe(F.col(tiebreak).cast("string"))
     cols = [c for c in candidates.columns if c != key]
-    matched = m.join(cand, cond, "inner").select("_k", "_t", *cols)
-    out = anchors.join(matched, (F.col(key) == F.col("_k")) & (F.col(anchor_time) == F.col("_t")), how)
+    matched = deal(m, "_k", "_mt").join(cand, cond, "inner").select("_k", "_t", *cols)
+    out = deal(anchors, key, anchor_time).join(matched, (F.col(key) == F.col("_k")) & (F.col(anchor_time) == F.col("_t")), how)
     return out.select(*anchors.columns, *cols)
 
 
@@ -349,9 +350,9 @@ def join_nearest_multi(
         .select("*", F.explode(buckets).alias("_b"))
         .where(reduce(or_, kinds))
         .select("*", F.col(key).alias("_k"))
-        # Explicit (key, bucket) partitioning also serves the grouping by time below.
-        .repartition("_k", "_b")
     )
+    # Explicit (key, bucket) partitioning also serves the grouping by time below.
+    spread = deal(spread, "_k", "_b", rows=rows.count())
     lists = [F.collect_list(F.when(kind, struct)).alias(f"_l{i}") for i, (kind, struct) in enumerate(zip(kinds, structs))]
     times = spread.groupBy("_k", "_b", "_us").agg(*lists)
     for i, lk in enumerate(lookups, start=1):

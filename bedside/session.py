@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Rows that one task sorts or groups, on average.
+ROWS_PER_TASK = 250_000
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs rely on."""
     for key, value in RECOMMENDED_CONF.items():
@@ -65,6 +69,18 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def deal(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """Partition ``df`` by ``keys`` among so many tasks that each gets about ``ROWS_PER_TASK`` rows.
+
+    What a task sorts or groups then takes the same memory however large the table grows.  ``rows`` is the number
+    of rows, where it is known or cheaper to count elsewhere.  Few rows are left to the session's settings.
+    """
+    tasks = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*keys)
+    return df.repartition(tasks, *keys)
+
+
 def new_run_id() -> str:
     """A short unique id for one run of a job (used to name its staged tables and checkpoints)."""
     return uuid.uuid4().hex[:12]
