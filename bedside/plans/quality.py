@@ -14,15 +14,19 @@ from bedside import concepts as C
 from bedside.functions.text import normalise_text
 from bedside.functions.time import minutes_between, shift_hours
 from bedside.operators.temporal import NearestLookup, join_nearest_multi
-from bedside.sources.tables import ClinicalTables
+from bedside.session import deal
 from bedside.sources.sinks import storable
+from bedside.sources.tables import ClinicalTables
 
 CHART_COLUMNS = ["subject_id", "icustay_id", "itemid", "charttime", "realtime", "value1", "value1num", "value1uom"]
 
+#: What a chart row observes; corrections of a reading are equal in these.
+READING = ["subject_id", "icustay_id", "itemid", "charttime"]
+
 
 def chart_exact_dedup(chart: DataFrame) -> DataFrame:
     """One row per distinct chart row over all columns (NULLs compare equal); corrections stay."""
-    return chart.select(*CHART_COLUMNS).distinct()
+    return deal(chart.select(*CHART_COLUMNS), *READING).distinct()
 
 
 def chart_latest_correction(chart: DataFrame) -> DataFrame:
@@ -31,10 +35,9 @@ def chart_latest_correction(chart: DataFrame) -> DataFrame:
     A NULL stay forms its own group.  The window and the de-duplication share one shuffle: the rows
     are partitioned by the group, which also clusters identical rows.
     """
-    group = ["subject_id", "icustay_id", "itemid", "charttime"]
-    latest = F.max("realtime").over(Window.partitionBy(*group))
+    latest = F.max("realtime").over(Window.partitionBy(*READING))
     return (
-        chart.select(*CHART_COLUMNS)
+        deal(chart.select(*CHART_COLUMNS), *READING)
         .withColumn("_latest", latest)
         .where(F.col("realtime") == F.col("_latest"))
         .drop("_latest")

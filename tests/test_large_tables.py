@@ -6,7 +6,7 @@ import pytest
 
 from bedside import session
 from bedside.operators.temporal import join_nearest
-from bedside.plans import sirs
+from bedside.plans import quality, sirs
 from bedside.sources.tables import declared_schema
 
 ROWS = 400
@@ -33,3 +33,9 @@ def test_tasks_of_a_single_lookup_grow_with_the_anchors(chart):
     nearest = join_nearest(anchors, readings, "icustay_id", "charttime", "t", 1.0)
     assert nearest.rdd.getNumPartitions() == ROWS // 10
     assert nearest.where("t = charttime").count() == ROWS
+
+
+def test_tasks_of_deduplication_grow_with_the_chart(chart):
+    once = quality.chart_exact_dedup(chart.union(chart))
+    assert once.rdd.getNumPartitions() == 2 * ROWS // 10
+    assert once.count() == ROWS
