@@ -4,7 +4,8 @@ The history is a set of rows, so a row stored twice counts once, and a batch del
 Storage builds on that.  Level 0 has a fixed number of slots, which batches fill in turn.  Each time the last
 slot is filled, one job writes the rows of all slots to the next slot of level 1, whose slots are gathered into
 level 2 in the same way, and so on.  Only then is a slot used again.  Nothing has to be deleted: what a slot
-still holds after it was gathered is a repetition.  A job that fails at any point is simply run again.
+still holds after it was gathered is passed over by the number of its batch.  A job that fails at any point is
+simply run again.  Rows are written as they come; repeated ones are removed when the history is read.
 
 Each row is thus rewritten once per level, and the slots number ``SLOTS`` times the levels, which grow with the
 logarithm of the number of batches.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedside.functions.time import epoch_micros
+from bedside.plans.quality import READING
+from bedside.session import deal
 from bedside.sources.tables import declared_schema
 from bedside.streaming.incremental import overwrite_partitions
 from bedside.streaming.jobs import _start
@@ -36,24 +39,34 @@ def _level(spark: SparkSession, store: str, level: int) -> DataFrame | None:
         return None
 
 
+def _newest(stored: DataFrame | None) -> int:
+    """The number of the last batch in a level, or -1."""
+    newest = None if stored is None else stored.agg(F.max("_batch")).first()[0]
+    return -1 if newest is None else newest
+
+
+def _ungathered(spark: SparkSession, store: str, level: int) -> DataFrame | None:
+    """The rows of a level that the next level doesn't hold yet."""
+    stored = _level(spark, store, level)
+    return None if stored is None else stored.where(F.col("_batch") > _newest(_level(spark, store, level + 1)))
+
+
 def _fill(rows: DataFrame, batch_id: int, path: str, slot: int) -> None:
-    distinct = rows.select(*declared_schema("chartevents").names).distinct()
-    stamped = distinct.withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_slot", F.lit(slot))
+    stamped = rows.select(*declared_schema("chartevents").names).withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_slot", F.lit(slot))
     overwrite_partitions(stamped, path, ["_slot"])
 
 
 def store_batch(batch: DataFrame, batch_id: int, store: str, slots: int = SLOTS) -> None:
     """Add a micro-batch to the history; batches are numbered from 0 and come in order, the last one maybe again."""
     spark = batch.sparkSession
-    stored = _level(spark, store, 0)
-    newest = None if stored is None else stored.agg(F.max("_batch")).first()[0]
-    if newest is not None and newest > batch_id:
+    newest = _newest(_level(spark, store, 0))
+    if newest > batch_id:
         raise ValueError(f"{store} already holds batch {newest}, so batch {batch_id} comes from another stream's checkpoint")
     _fill(batch, batch_id, f"{store}/level0", batch_id % slots)
     level, filled = 0, batch_id + 1
     while filled % slots == 0:
         level, filled = level + 1, filled // slots
-        below = _level(spark, store, level - 1)
+        below = _ungathered(spark, store, level - 1)
         if below is not None:
             _fill(below, batch_id, f"{store}/level{level}", (filled - 1) % slots)
 
@@ -68,7 +81,7 @@ def with_replacement_time(rows: DataFrame) -> DataFrame:
 
     Recordings of the same instant don't replace each other.
     """
-    reading = Window.partitionBy("subject_id", "icustay_id", "itemid", "charttime").orderBy(F.col("_recorded").desc())
+    reading = Window.partitionBy(*READING).orderBy(F.col("_recorded").desc())
     later = reading.rangeBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("_recorded", epoch_micros("realtime")).withColumn("replaced_at", F.min("realtime").over(later)).drop("_recorded")
 
@@ -80,6 +93,7 @@ def read_chart_history(spark: SparkSession, store: str) -> DataFrame:
     """
     columns = declared_schema("chartevents")
     rows, level = spark.createDataFrame([], columns), 0
-    while (stored := _level(spark, store, level)) is not None:
+    while (stored := _ungathered(spark, store, level)) is not None:
         rows, level = rows.unionByName(stored.select(*columns.names)), level + 1
-    return with_replacement_time(rows.distinct())
+    # Equal rows belong to one reading, so both steps share one shuffle.
+    return with_replacement_time(deal(rows, *READING).distinct())

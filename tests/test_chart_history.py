@@ -7,7 +7,7 @@ import pytest
 
 from bedside.plans.quality import chart_latest_correction
 from bedside.sources.tables import declared_schema
-from bedside.streaming.history import read_chart_history, start_chart_history, store_batch
+from bedside.streaming.history import _ungathered, read_chart_history, start_chart_history, store_batch
 
 T0 = dt.datetime(2150, 1, 1, 8, 0)
 
@@ -68,3 +68,11 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path):
         start_chart_history(stream, store, str(tmp_path / "progress")).awaitTermination()
     found = read_chart_history(spark, store)
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected(seen)))
+
+
+def test_gathered_rows_are_read_from_one_level(spark, tmp_path):
+    store = str(tmp_path / "history")
+    for number in range(2):
+        store_batch(frame(spark, readings(6, number)), number, store, slots=2)
+    assert _ungathered(spark, store, 0).count() == 0
+    assert _ungathered(spark, store, 1).count() == 12
