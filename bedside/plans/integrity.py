@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside.session import deal
 from bedside.sources.sinks import replace_table
 from bedside.sources.tables import ClinicalTables
 
@@ -45,7 +46,9 @@ def _counts(table: str, counted: DataFrame, rules: list[str]) -> DataFrame:
 
 def repeated_rows(rows: DataFrame, table: str) -> DataFrame:
     """Rows beyond the first of each set that is equal in every column."""
-    sets = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    # Equal rows are equal in these columns too; a double could be 0.0 in one row and -0.0 in the other.
+    keys = [name for name, kind in rows.dtypes if kind != "double"]
+    sets = deal(rows, *keys).groupBy(*rows.columns).agg(F.count("*").alias("n"))
     total = F.coalesce(F.sum("n"), F.lit(0))
     return _counts(table, sets.agg(total.alias("n_rows"), (total - F.count("*")).alias("repeated")), ["repeated"])
 

@@ -6,7 +6,7 @@ import pytest
 
 from bedside import session
 from bedside.operators.temporal import join_nearest
-from bedside.plans import quality, sirs
+from bedside.plans import integrity, quality, sirs
 from bedside.sources.tables import declared_schema
 
 ROWS = 400
@@ -39,3 +39,8 @@ def test_tasks_of_deduplication_grow_with_the_chart(chart):
     once = quality.chart_exact_dedup(chart.union(chart))
     assert once.rdd.getNumPartitions() == 2 * ROWS // 10
     assert once.count() == ROWS
+
+
+def test_tasks_of_the_search_for_repeated_rows_grow_with_the_table(chart, capsys):
+    integrity.repeated_rows(chart, "chartevents").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
