@@ -39,7 +39,8 @@ def matched_controls(cases: DataFrame, controls: DataFrame, wanted: int = CONTRO
 
     Stays are compared by what they look like, not one by one: of controls equal in gender, age and scores only
     the first few can ever be chosen, and equal cases have equal controls.  The comparisons are therefore bounded
-    by the number of different ages and scores, however many stays there are.
+    by the number of different ages and scores, however many stays there are.  Each kind of case picks its
+    controls from one list of all that fit its gender and age, so the comparisons themselves are never stored.
     """
     alike = Window.partitionBy("gender", "age", "sofa", "saps").orderBy("control_id")
     chosen = controls.select("gender", "age", "sofa", "saps", F.col("icustay_id").alias("control_id"), F.col("died").alias("control_died"))
@@ -48,15 +49,18 @@ def matched_controls(cases: DataFrame, controls: DataFrame, wanted: int = CONTRO
         return df.withColumn("_n", F.row_number().over(alike)).where(F.col("_n") <= wanted).drop("_n")
 
     ages = F.explode(F.sequence(F.col("age") - AGE_YEARS, F.col("age") + AGE_YEARS))
-    fitting = first_of_each(first_of_each(chosen).withColumn("age", ages)).withColumnsRenamed({"sofa": "_sofa", "saps": "_saps"})
+    control = F.struct("sofa", "saps", "control_id", "control_died")
+    fitting = first_of_each(first_of_each(chosen).withColumn("age", ages)).groupBy("gender", "age").agg(F.collect_list(control).alias("_fitting"))
 
     profile = ["gender", "age", "sofa", "saps"]
-    nearest = Window.partitionBy(*profile).orderBy(
-        F.abs(F.col("sofa") - F.col("_sofa")), F.abs(F.col("saps") - F.col("_saps")), "control_id"
+    by_distance = F.transform(
+        "_fitting",
+        lambda c: F.struct(F.abs(F.col("sofa") - c["sofa"]), F.abs(F.col("saps") - c["saps"]), c["control_id"], c["control_died"]),
     )
-    matches = cases.select(*profile).distinct().join(fitting, ["gender", "age"]).withColumn("match_no", F.row_number().over(nearest))
-    return cases.join(matches.where(F.col("match_no") <= wanted), profile).select(
-        "icustay_id", "match_no", "control_id", "died", "control_died"
+    nearest = F.slice(F.array_sort(by_distance), 1, wanted)
+    matches = cases.select(*profile).distinct().join(fitting, ["gender", "age"]).select(*profile, F.posexplode(nearest).alias("_n", "_match"))
+    return cases.join(matches, profile).select(
+        "icustay_id", (F.col("_n") + 1).alias("match_no"), "_match.control_id", "died", "_match.control_died"
     )
 
 

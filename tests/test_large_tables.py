@@ -6,7 +6,7 @@ import pytest
 
 from bedside import session
 from bedside.operators.temporal import join_nearest
-from bedside.plans import integrity, quality, sirs
+from bedside.plans import integrity, matching, quality, sirs
 from bedside.sources.tables import declared_schema
 
 ROWS = 400
@@ -44,3 +44,16 @@ def test_tasks_of_deduplication_grow_with_the_chart(chart):
 def test_tasks_of_the_search_for_repeated_rows_grow_with_the_table(chart, capsys):
     integrity.repeated_rows(chart, "chartevents").explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_matching_stores_no_comparisons(spark, capsys):
+    stays = spark.createDataFrame(
+        [(i, "F", 60 + i % 3, float(i % 5), float(i % 7), 0) for i in range(100)],
+        "icustay_id long, gender string, age long, sofa double, saps double, died int",
+    )
+    matches = matching.matched_controls(stays.where("icustay_id < 10"), stays.where("icustay_id >= 10"))
+    assert matches.count() == 30
+    capsys.readouterr()
+    matches.explain()
+    # Only controls that look alike are ranked by sorting, before and after they are copied to each age.
+    assert capsys.readouterr().out.count("Window [") == 2
