@@ -257,13 +257,13 @@ def score(aligned: DataFrame, min_score: int = 2) -> DataFrame:
     return aligned.withColumn("score", pts).where(F.col("score") >= F.lit(min_score)).select(*SCORE_COLUMNS)
 
 
-def sirs_aligned(chart: DataFrame, items: DataFrame) -> DataFrame:
+def sirs_aligned(chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None) -> DataFrame:
     """All four lookups on the heart-rate anchors, in one pass over the chart."""
-    return align_signals(chart, items, (WBC, RESP, TEMP, PACO2))
+    return align_signals(chart, items, (WBC, RESP, TEMP, PACO2), index=index)
 
 
-def sirs(chart: DataFrame, items: DataFrame) -> DataFrame:
-    return score(sirs_aligned(chart, items))
+def sirs(chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None) -> DataFrame:
+    return score(sirs_aligned(chart, items, index))
 
 
 def first_alert(scored: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def write_result_partitions(
     """
     live = rows.select(*columns, "_period", F.lit(True).alias("_live"))
     empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns]
-    periods = rows.sparkSession.createDataFrame([(p,) for p in affected], "_period int").coalesce(1)
+    periods = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.array(*map(F.lit, affected))).alias("_period"))
     markers = periods.select(*empty, "_period", F.lit(False).alias("_live"))
     overwrite_partitions(_in_few_files(live.unionByName(markers), ["_period"]), path, ["_period"])
 

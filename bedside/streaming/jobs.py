@@ -122,7 +122,7 @@ def sirs_batch_handler(store: str, items: DataFrame):
         append_history(rows, batch_id, history_path, ["_period"])
         history = read_history(batch.sparkSession, history_path, rows)
         chart = _within_reach(history, is_hr, affected, window)
-        scored = sirs_plan.sirs(chart.drop("_period"), items)
+        scored = sirs_plan.sirs(chart.drop("_period"), items, index)
         write_result_partitions(scored.withColumn("_period", period_of("hrtime")), affected, result_path, sirs_plan.SCORE_COLUMNS)
 
     return handle

@@ -112,3 +112,14 @@ def test_sirs_alerts_over_months_are_kept_in_few_files(spark, tmp_path):
     jobs.sirs_batch_handler(str(tmp_path), items)(chart, 0)
     assert jobs.read_sirs(spark, str(tmp_path)).count() == sirs.sirs(chart, items).count() == 1000
     assert len(files_under(tmp_path)) <= 20
+
+
+def test_alert_batches_need_the_dictionary_only_once(spark, tmp_path, monkeypatch):
+    # Made-up readings: a fast heart rate and a high temperature at the same time.
+    at = dt.datetime(2150, 1, 1)
+    items = spark.createDataFrame([(1, "Heart Rate", "v"), (2, "Temperature C", "v")], declared_schema("d_chartitems"))
+    rows = [(1, 1, item, at, at, None, value, "u") for item, value in ((1, 120.0), (2, 39.5))]
+    handle = jobs.sirs_batch_handler(str(tmp_path), items)
+    monkeypatch.setattr(sirs.ItemIndex, "resolve", None)
+    handle(spark.createDataFrame(rows, declared_schema("chartevents")), 0)
+    assert [(r["hrvalue"], r["tempvalue"], r["score"]) for r in jobs.read_sirs(spark, str(tmp_path)).collect()] == [(120.0, 39.5, 2)]
