@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.llm.common import read
-from bedside.llm.tokens import default_tokenizer, word_tokenizer
+from bedside.llm.tokens import default_tokenizer, encode_documents
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 ID_BYTES = 4
-ROWS_AT_ONCE = 128
 PIECES_AT_ONCE = 2048
 
 
@@ -159,14 +158,9 @@ def pack_texts(documents: DataFrame, tokenizer: str, limits: Limits = Limits(),
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        end = end_id.to_bytes(ID_BYTES, "little")
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                encoded = word_tokenizer(tokenizer).encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
-                    n = len(ids) // ID_BYTES + 1
-                    yield Piece(doc_id, 0, ids + end, n, n)
+        for doc_id, ids in encode_documents(batches, tokenizer, end_id):
+            n = len(ids) // ID_BYTES
+            yield Piece(doc_id, 0, ids, n, n)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _rows(Packer(limits, cut=True).pack(pieces(batches)))

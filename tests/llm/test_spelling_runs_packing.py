@@ -1,5 +1,6 @@
 """Spelling variants, periodic runs and whole-document packing against brute force.  All texts are made up."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -24,6 +25,20 @@ def test_ids_are_those_of_the_tokenizer_for_whole_texts(path):
     assert word_tokenizer(path()).encode(UNUSUAL) == wanted
 
 
+def test_white_space_of_any_kind_keeps_the_ids_of_whole_texts():
+    texts = ["".join(x) for n in range(1, 6) for x in itertools.product(" \n\tA.", repeat=n)]
+    encoder = word_tokenizer(default_tokenizer())
+    wanted = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, np.uint32).tobytes() for x in wanted]
+
+
+def test_a_word_is_encoded_once_whatever_marks_and_lines_surround_it():
+    encoder = word_tokenizer.__wrapped__(default_tokenizer())
+    words, marks = ["alpha", "beta", "gamma"], [",", ".", "!?", "***", ""]
+    encoder.encode([f"{a}{m}\n{b}{n} {a}" for a in words for b in words for m in marks for n in marks])
+    assert len(encoder._late) <= 2 * len(words) + len(marks) + 1
+
+
 def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
