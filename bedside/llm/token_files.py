@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.llm.common import read, shared_folder
-from bedside.llm.tokens import default_tokenizer, word_tokenizer
+from bedside.llm.tokens import default_tokenizer, encode_documents, word_tokenizer
 
 BLOCK = 4096
 #: Blocks that a reader of all documents unpacks together, or more where one document is longer.
@@ -148,17 +148,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
     width = max(1, (word_tokenizer(tokenizer).tokenizer.get_vocab_size() - 1).bit_length())
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                ids = word_tokenizer(tokenizer).encode([t or "" for t in part.column(1).to_pylist()])
-                yield from zip(part.column(0).to_pylist(), (x + end for x in ids))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():06d}.tokens"
-        count, tokens = write_file(folder, name, encoded(batches), width)
+        count, tokens = write_file(folder, name, encode_documents(batches, tokenizer, end_id), width)
         columns = [pa.array([name]), pa.array([count], pa.int64()), pa.array([tokens], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["name", "documents", "tokens"])
 
