@@ -22,6 +22,8 @@ DIMENSIONS = 512
 SYMBOLS = 64
 UNDETERMINED = "und"
 ROWS_AT_ONCE = 512
+#: Triples whose vectors are in memory together.
+TRIPLES_AT_ONCE = 2048
 
 
 @cache
@@ -64,7 +66,9 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         codes, column = np.unique(key & (1 << 18) - 1, return_inverse=True)
         counts = np.zeros((int(owner[-1]) - base + 1, len(codes)), np.float32)
         counts[key >> 18, column] = count
-        out[base : base + len(counts)] += counts @ triple_vectors(codes)
+        for start in range(0, len(codes), TRIPLES_AT_ONCE):
+            some = slice(start, start + TRIPLES_AT_ONCE)
+            out[base : base + len(counts)] += counts[:, some] @ triple_vectors(codes[some])
     length = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(length > 0, length, 1)
 

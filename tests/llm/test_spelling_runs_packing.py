@@ -39,6 +39,14 @@ def test_a_word_is_encoded_once_whatever_marks_and_lines_surround_it():
     assert len(encoder._late) <= 2 * len(words) + len(marks) + 1
 
 
+def test_few_words_are_remembered_however_many_a_task_meets():
+    encoder = word_tokenizer.__wrapped__(default_tokenizer())
+    encoder.parts_kept = 100
+    for i in range(50):
+        encoder.encode([" ".join("".join(x) for x in itertools.product(chr(97 + i % 26) * (1 + i // 26), "abcdefghij", "klmno"))])
+    assert len(encoder._late) + len(encoder._before) <= 4 * 100
+
+
 def one_edit_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
