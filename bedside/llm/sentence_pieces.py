@@ -27,6 +27,7 @@ from bedside.llm.tokens import WordEncoder, default_pieces
 BLANK = "▁"
 WORD_START = re.compile(f"(?<=[^{BLANK}])(?={BLANK})")
 END = 0x110000
+PAST_LETTERS = END + 1
 START, UNKNOWN = -1, -2
 PAIRS_KEPT = 1_000_000
 ROWS_AT_ONCE = 512
@@ -49,21 +50,16 @@ def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
 def occurrence_ranges(points: np.ndarray, order: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each piece (a row of code points), the first and last + 1 place in ``order`` that starts with it."""
     width = pieces.shape[1]
-    padded = np.concatenate([points, np.zeros(width, points.dtype)])
-    inside = np.arange(width) < lengths[:, None]
-    bounds = []
-    for past in (False, True):
-        low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(order))
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            text = padded[order[np.minimum(middle, len(order) - 1)][:, None] + np.arange(width)]
-            differs = inside & (text != pieces)
-            at = differs.argmax(1)
-            rows = np.arange(len(pieces))
-            less = np.where(differs[rows, at], text[rows, at] < pieces[rows, at], past)
-            low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        bounds.append(low)
-    return np.column_stack(bounds)
+    padded = np.concatenate([points, np.zeros(width - 1, points.dtype)]).astype(">u4")
+    # Code points with their high byte first compare as byte strings, which numpy searches by itself.
+    suffixes = _byte_strings(np.lib.stride_tricks.sliding_window_view(padded, width)[order])
+    past = np.where(np.arange(width) < lengths[:, None], pieces, PAST_LETTERS)
+    bounds = ((pieces, "left"), (past, "right"))
+    return np.column_stack([np.searchsorted(suffixes, _byte_strings(x.astype(">u4")), side) for x, side in bounds])
+
+
+def _byte_strings(rows: np.ndarray) -> np.ndarray:
+    return rows.view(f"S{rows.shape[1] * rows.itemsize}").ravel()
 
 
 class PieceEncoder(WordEncoder):
@@ -76,7 +72,8 @@ class PieceEncoder(WordEncoder):
         text = [model.id_to_piece(i) for i in range(size)]
         special = [model.is_control(i) or model.is_unknown(i) for i in range(size)]
         plain = [i for i in range(size) if not (special[i] or model.is_byte(i) or model.is_unused(i))]
-        self.bytes = [i for i in range(size) if model.is_byte(i)]
+        plain.sort(key=text.__getitem__)  # neighbours are found faster one after the other
+        self.bytes = np.array([i for i in range(size) if model.is_byte(i)])
         self.text = text
         self.scores = {text[i]: (model.get_score(i), i) for i in plain}
         self._plain = np.array(plain)
@@ -85,7 +82,7 @@ class PieceEncoder(WordEncoder):
         for row, i in enumerate(plain):
             self._points[row, : len(text[i])] = list(map(ord, text[i]))
         self._spelled = [x.replace(BLANK, " ").encode() for x in text]
-        for value, i in enumerate(self.bytes):
+        for value, i in enumerate(self.bytes.tolist()):
             self._spelled[i] = bytes([value])
         for i in np.flatnonzero(special):
             self._spelled[i] = b""
@@ -149,7 +146,7 @@ class PieceEncoder(WordEncoder):
         if words:
             yield from self._encode_block(words[begin:])
 
-    def _encode_block(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_block(self, words: list[str]) -> Iterable[bytes]:
         """Piece ids of each word; edges at the same place of all words are relaxed together."""
         words = [w if w.startswith(BLANK) else BLANK + w for w in words]
         points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
@@ -167,17 +164,27 @@ class PieceEncoder(WordEncoder):
         for low, high in zip(steps, [*steps[1:], len(start)]):
             fits = low + np.flatnonzero(self.follows(last[start[low:high]], piece[low:high]))
             last[end[fits]], way[end[fits]] = piece[fits], start[fits]
-        last, way = last.tolist(), way.tolist()
-        for begin, end in zip(begins.tolist(), ends.tolist()):
-            ids: list[int] = []
-            while end > begin:
-                if last[end] == UNKNOWN:
-                    letter = chr(points[end - 1]).encode("utf-8", "surrogatepass")
-                    ids.extend(self.bytes[b] for b in reversed(letter))
-                else:
-                    ids.append(last[end])
-                end = way[end]
-            yield array("I", reversed(ids)).tobytes()
+        used, at = np.zeros(len(points), bool), ends
+        while len(at):
+            used[at] = True
+            at = way[at]
+            at = at[last[at] != START]
+        places = np.flatnonzero(used)
+        ids, counts = self._with_bytes(last[places], points[places - 1])
+        borders = (np.cumsum(counts)[np.searchsorted(places, ends)] * ids.itemsize).tolist()
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip([0, *borders], borders))
+
+    def _with_bytes(self, pieces: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces, with those of its UTF-8 bytes for each unknown letter, and how many each place has."""
+        unknown = pieces == UNKNOWN
+        strange = letters[unknown]
+        octets = strange.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        counts = np.ones(len(pieces), np.int64)
+        counts[unknown] += (strange >= 0x80).astype(np.int64) + (strange >= 0x800) + (strange >= 0x10000)
+        ids = np.repeat(pieces, counts).astype(np.uint32)
+        ids[np.repeat(unknown, counts)] = self.bytes[np.frombuffer(octets, np.uint8)]
+        return ids, counts
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the blank that encoding puts first."""

@@ -305,3 +305,28 @@ def test_pieces_do_not_depend_on_the_size_of_blocks(monkeypatch):
     whole = sentence_pieces.PieceEncoder(default_pieces()).encode(texts)
     monkeypatch.setattr(sentence_pieces, "LETTERS_AT_ONCE", 30)
     assert sentence_pieces.PieceEncoder(default_pieces()).encode(texts) == whole
+
+
+def test_unknown_letters_become_their_bytes():
+    """Letters of one to four bytes among known pieces, made up for the test."""
+    encoder, model = sentence_pieces.PieceEncoder(default_pieces()), SentencePieceProcessor(model_file=default_pieces())
+    texts = ["a\x07b word", "\u07ca\u07cb", "the \u1f00\ua4d0 house", "\U00010380x \U0001f9ff", "word " * 50 + "\U0010ffff"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert array("I", ids).tolist() == model.encode(text)
+        assert encoder.decode(array("I", ids)) == text
+
+
+def test_pieces_are_found_at_all_their_places():
+    points = np.array([*map(ord, "abcabab"), sentence_pieces.END])
+    pieces = np.array([[*map(ord, "ab"), 0], [*map(ord, "abc")], [ord("b"), 0, 0], [*map(ord, "cc"), 0]])
+    order = sentence_pieces.suffix_array(points, 3)
+    ranges = sentence_pieces.occurrence_ranges(points, order, pieces, np.array([2, 3, 1, 2]))
+    assert [sorted(order[a:b].tolist()) for a, b in ranges] == [[0, 3, 5], [0], [1, 4, 6], []]
+
+
+def test_the_longest_pieces_are_used():
+    encoder, model = sentence_pieces.PieceEncoder(default_pieces()), SentencePieceProcessor(model_file=default_pieces())
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    longest = sorted(pieces, key=len)[-40:]
+    texts = [" ".join(longest).replace("\u2581", " "), *(x.replace("\u2581", " ") for x in longest)]
+    assert [array("I", x).tolist() for x in encoder.encode(texts)] == model.encode(texts)
