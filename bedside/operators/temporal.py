@@ -287,13 +287,15 @@ class NearestLookup:
     ``member`` says which rows are candidates of this signal; ``columns`` are the output columns
     (name, expression over the source row) taken from the matched candidate row; ``tiebreak``, when
     given, is an expression over the candidate row whose smallest value wins among the nearest
-    candidates (NULL last).
+    candidates (NULL last).  With ``prefer``, another such expression, only one of the candidates that
+    are then left is attached: one with its largest value.
     """
 
     member: Column
     tolerance_hours: float
     columns: tuple[tuple[str, Column], ...]
     tiebreak: Column | None = None
+    prefer: Column | None = None
 
 
 def join_nearest_multi(
@@ -304,6 +306,7 @@ def join_nearest_multi(
     anchor_columns: Sequence[tuple[str, Column]],
     lookups: Sequence[NearestLookup],
     bucket_hours: float | None = None,
+    prefer_anchor: Column | None = None,
 ) -> DataFrame:
     """Anchor rows with the nearest same-key candidate rows of several signals, from one input.
 
@@ -314,6 +317,7 @@ def join_nearest_multi(
     both, repeated candidate rows each, narrowed by the lookup's tie-break when it has one -- so
     ties multiply across lookups.  An anchor without a candidate of a lookup (or with a NULL key
     or time) gets NULL columns for it.  Output: ``anchor_columns`` then each lookup's ``columns``.
+    With ``prefer_anchor``, each key and time keeps only one anchor, one with the largest value of it.
 
     The rows are read once and shuffled once, by ``(key, time bucket)``, a row being copied into a
     neighbouring bucket only where a tolerance reaches it.  The rows of one time are gathered into one,
@@ -342,9 +346,11 @@ def join_nearest_multi(
     kinds = [is_anchor] + [is_candidate(lk, tol) for lk, tol in zip(lookups, tols)]
     columns = [anchor_columns] + [lk.columns for lk in lookups]
     structs = [F.struct(*[c.alias(f"c{j}") for j, (_, c) in enumerate(cols)]) for cols in columns]
-    for i, lk in enumerate(lookups, start=1):
-        if lk.tiebreak is not None:
-            structs[i] = F.struct(lk.tiebreak.alias("tb"), structs[i].alias("row"))
+    tiebreaks = [None] + [lk.tiebreak for lk in lookups]
+    preferred = [prefer_anchor] + [lk.prefer for lk in lookups]
+    for i, (tiebreak, prefer) in enumerate(zip(tiebreaks, preferred)):
+        ranks = [c.alias(name) for name, c in (("tb", tiebreak), ("best", prefer)) if c is not None]
+        structs[i] = F.struct(*ranks, structs[i].alias("row"))
     spread = (
         rows.select("*", epoch_micros(time).alias("_us"))
         .select("*", F.explode(buckets).alias("_b"))
@@ -361,6 +367,9 @@ def join_nearest_multi(
             least = F.array_min(F.transform(f"_l{i}", lambda x: x["tb"]))
             kept = F.filter(f"_l{i}", lambda x: x["tb"].eqNullSafe(F.col("_tb")))
             times = times.withColumn("_tb", least).withColumn(f"_l{i}", kept).drop("_tb")
+    for i, prefer in enumerate(preferred):
+        if prefer is not None:
+            times = times.withColumn(f"_l{i}", _only_best(F.col(f"_l{i}")))
 
     by_bucket = Window.partitionBy("_k", "_b")
     forward = by_bucket.orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -373,21 +382,25 @@ def join_nearest_multi(
 
     swept = times.select("*", *[latest(i, forward).alias(f"_prev{i}") for i in ahead])
     swept = swept.select("*", *[latest(i, backward).alias(f"_next{i}") for i in ahead]).where(F.size("_l0") > 0)
-    matches = [_nearest_rows(i, tol, lk.tiebreak is not None) for i, (lk, tol) in enumerate(zip(lookups, tols), start=1)]
+    matches = [_nearest_rows(i, tol, lk) for i, (lk, tol) in enumerate(zip(lookups, tols), start=1)]
     out = swept.select(F.explode("_l0").alias("_r0"), *matches)
     for i in ahead:
         out = out.select("*", F.explode_outer(f"_m{i}").alias(f"_r{i}")).drop(f"_m{i}")
-    return out.select(*[F.col(f"_r{i}.c{j}").alias(name) for i, cols in enumerate(columns) for j, (name, _) in enumerate(cols)])
+    return out.select(*[F.col(f"_r{i}.row.c{j}").alias(name) for i, cols in enumerate(columns) for j, (name, _) in enumerate(cols)])
+
 
+def _only_best(rows: Column) -> Column:
+    return F.when(F.size(rows) > 1, F.array(F.array_max(rows))).otherwise(rows)
 
-def _nearest_rows(i: int, tolerance: int, tiebreak: bool) -> Column:
+
+def _nearest_rows(i: int, tolerance: int, lookup: NearestLookup) -> Column:
     """The rows of signal ``i`` nearest to a swept time: those before, those after, or both if equally near."""
     before = F.when(F.col("_us") - F.col(f"_prev{i}.us") <= tolerance, F.col("_us") - F.col(f"_prev{i}.us"))
     after = F.when(F.col(f"_next{i}.us") - F.col("_us") <= tolerance, F.col(f"_next{i}.us") - F.col("_us"))
     earlier, later = F.col(f"_prev{i}.rows"), F.col(f"_next{i}.rows")
     # Rows at the anchor's own time are both the latest before and the first after it: take them once.
     both = F.concat(earlier, later)
-    if tiebreak:
+    if lookup.tiebreak is not None:
         first, second = earlier[0]["tb"], later[0]["tb"]
         both = (
             F.when(first.eqNullSafe(second), both)
@@ -399,4 +412,4 @@ def _nearest_rows(i: int, tolerance: int, tiebreak: bool) -> Column:
         .when(after.isNull() | (before <= after), F.when(before.isNotNull(), earlier))
         .otherwise(later)
     )
-    return (F.transform(found, lambda x: x["row"]) if tiebreak else found).alias(f"_m{i}")
+    return (found if lookup.prefer is None else _only_best(found)).alias(f"_m{i}")

@@ -36,6 +36,7 @@ WBC_COLUMNS = ["wbctime", "wbcvalue", "wbcunit", "wbclabel"]
 RESP_COLUMNS = ["rrtime", "respvalue", "respunit", "rrlabel"]
 TEMP_COLUMNS = ["temptime", "tempvalue", "tempunit"]
 PACO2_COLUMNS = ["pftime", "pfvalue", "pfunit"]
+SCORED_COLUMNS = ["tempvalue", "hrvalue", "respvalue", "pfvalue", "wbcvalue"]
 SCORE_COLUMNS = ANCHOR_COLUMNS + WBC_COLUMNS + RESP_COLUMNS + TEMP_COLUMNS + ["score"]
 
 
@@ -183,17 +184,27 @@ def _without_reading(joined: DataFrame, signal: Signal, label: str | None, copie
     return joined
 
 
+def _points_alone(column: str) -> Column:
+    """What a chart row's value adds to the SIRS score as the value called ``column``."""
+    return sirs_points(*[F.col("value1num") if c == column else F.lit(None).cast("double") for c in SCORED_COLUMNS])
+
+
 def align_signals(
     chart: DataFrame,
     items: DataFrame,
     signals: Sequence[Signal] = (),
     threshold: float = 90.0,
     index: "ItemIndex | None" = None,
+    highest: bool = False,
 ) -> DataFrame:
     """Heart-rate anchors with the nearest reading of each of ``signals``, in one pass over the chart.
 
     Same rows as chaining :func:`align` signal by signal, but the chart is scanned once for the
     items of every signal and shuffled once by (stay, time bucket) for all lookups together.
+
+    Equally near readings multiply rows.  ``highest`` is for jobs that need only the highest score of
+    each stay and heart-rate time: of the equally near readings of a signal it attaches one that scores,
+    if any does, and it keeps one heart rate.
     """
     signals = tuple(signals) or (WBC, RESP, TEMP, PACO2)
     index = _index(items, index)
@@ -215,6 +226,7 @@ def align_signals(
                 tolerance_hours=signal.tolerance_hours,
                 columns=tuple(cols),
                 tiebreak=label if signal.label_tiebreak else None,
+                prefer=_points_alone(v) if highest else None,
             )
         )
     anchor = F.col("itemid").isin(hr_ids) & (F.col("value1num") > F.lit(threshold))
@@ -224,7 +236,10 @@ def align_signals(
         ("hrvalue", F.col("value1num")),
         ("hrunit", F.col("value1uom")),
     ]
-    out = join_nearest_multi(rows, "icustay_id", "charttime", anchor, anchor_cols, lookups)
+    prefer_anchor = F.col("value1num") if highest else None
+    out = join_nearest_multi(
+        rows, "icustay_id", "charttime", anchor, anchor_cols, lookups, prefer_anchor=prefer_anchor
+    )
     for signal in signals:
         out = _without_reading(out, signal, *index.fallback(signal))
     return out
@@ -253,17 +268,22 @@ def score(aligned: DataFrame, min_score: int = 2) -> DataFrame:
 
     PaCO2 counts toward the score but is not part of the output.
     """
-    pts = sirs_points("tempvalue", "hrvalue", "respvalue", "pfvalue", "wbcvalue")
+    pts = sirs_points(*SCORED_COLUMNS)
     return aligned.withColumn("score", pts).where(F.col("score") >= F.lit(min_score)).select(*SCORE_COLUMNS)
 
 
-def sirs_aligned(chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None) -> DataFrame:
+def sirs_aligned(
+    chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None, highest: bool = False
+) -> DataFrame:
     """All four lookups on the heart-rate anchors, in one pass over the chart."""
-    return align_signals(chart, items, (WBC, RESP, TEMP, PACO2), index=index)
+    return align_signals(chart, items, (WBC, RESP, TEMP, PACO2), index=index, highest=highest)
 
 
-def sirs(chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None) -> DataFrame:
-    return score(sirs_aligned(chart, items, index))
+def sirs(
+    chart: DataFrame, items: DataFrame, index: "ItemIndex | None" = None, highest: bool = False
+) -> DataFrame:
+    """The scored rows; ``highest`` leaves out equally near readings that can't raise a time's highest score."""
+    return score(sirs_aligned(chart, items, index, highest))
 
 
 def first_alert(scored: DataFrame) -> DataFrame:
@@ -337,7 +357,7 @@ def run_sirs_score(spark: SparkSession, source: str) -> DataFrame:
 
 def run_sirs_first_alert(spark: SparkSession, source: str) -> DataFrame:
     chart, items = _tables(spark, source)
-    return first_alert(sirs(chart, items))
+    return first_alert(sirs(chart, items, highest=True))
 
 
 def run_sirs_build(spark: SparkSession, source: str, database: str = "sirs_job") -> DataFrame:
@@ -369,4 +389,4 @@ def run_sirs_daily(spark: SparkSession, source: str) -> DataFrame:
     from bedside.plans.cohort import cirrhosis_cohort
 
     t = ClinicalTables(spark, source)
-    return sirs_daily(sirs(t.chart, t.chart_items), t.days, cirrhosis_cohort(t.stays, t.orders))
+    return sirs_daily(sirs(t.chart, t.chart_items, highest=True), t.days, cirrhosis_cohort(t.stays, t.orders))

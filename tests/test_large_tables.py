@@ -57,3 +57,24 @@ def test_matching_stores_no_comparisons(spark, capsys):
     matches.explain()
     # Only controls that look alike are ranked by sorting, before and after they are copied to each age.
     assert capsys.readouterr().out.count("Window [") == 2
+
+
+def test_highest_scores_do_not_need_all_equally_near_readings(spark):
+    """Readings charted many times at once multiply the rows of the full result only."""
+    labels = {1: "Heart Rate", 2: "WBC", 3: "Resp Rate", 4: "Temperature C", 5: "Arterial PaCO2"}
+    items = spark.createDataFrame([(i, x, "v") for i, x in labels.items()], declared_schema("d_chartitems"))
+    start = dt.datetime(2150, 1, 1)
+    readings = []
+    for stay in range(1, 9):
+        for hour in range(3):
+            values = {1: (95.0, 80.0, 120.0), 2: (8.0, None, 13.0), 3: (15.0, 18.0, 21.0), 4: (37.0, None, 35.0), 5: (40.0, 35.0, 30.0)}
+            for item, (first, second, scoring) in values.items():
+                time = start + dt.timedelta(hours=hour + (item > 1) * (stay % 3 - 1) / 2)
+                last = scoring if (stay + hour) >> (item - 2 if item > 1 else 0) & 1 else first
+                readings += [(1, stay, item, time, time, None, value, "u") for value in (first, second, last)]
+    chart = spark.createDataFrame(readings, declared_schema("chartevents"))
+    everything, highest = sirs.sirs(chart, items), sirs.sirs(chart, items, highest=True)
+    assert sorted(sirs.first_alert(highest).collect()) == sorted(sirs.first_alert(everything).collect())
+    times = highest.groupBy("icustay_id", "hrtime").count()
+    assert times.where("count > 1").count() == 0
+    assert everything.count() > 50 * highest.count() > 0
