@@ -77,13 +77,20 @@ def start_chart_history(chart: DataFrame, store: str, checkpoint: str, trigger_o
 
 
 def with_replacement_time(rows: DataFrame) -> DataFrame:
-    """Add ``replaced_at``: when a later recording of the same reading replaced this one, or NULL if none did.
+    """The distinct ``rows`` with ``replaced_at``: when a later recording of the same reading replaced this one,
+    or NULL if none did.
 
-    Recordings of the same instant don't replace each other.
+    Recordings of the same instant don't replace each other.  One sort serves to find repeated rows and later
+    recordings, so a task holds its rows once.
     """
-    reading = Window.partitionBy(*READING).orderBy(F.col("_recorded").desc())
-    later = reading.rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_recorded", epoch_micros("realtime")).withColumn("replaced_at", F.min("realtime").over(later)).drop("_recorded")
+    reading = Window.partitionBy(*READING)
+    newest_first = reading.orderBy(F.desc("_recorded"), "value1", "value1num", "value1uom")
+    later = reading.orderBy(F.desc("_recorded")).rangeBetween(Window.unboundedPreceding, -1)
+    # Adding zero turns -0.0 into 0.0, since the two are one value.
+    rows = rows.withColumns({"value1num": F.col("value1num") + F.lit(0.0), "_recorded": epoch_micros("realtime")})
+    # Repeated rows share the rank of the first of them.
+    once = rows.withColumn("_repeat", F.row_number().over(newest_first) - F.rank().over(newest_first)).where("_repeat = 0")
+    return once.withColumn("replaced_at", F.min("realtime").over(later)).drop("_recorded", "_repeat")
 
 
 def read_chart_history(spark: SparkSession, store: str) -> DataFrame:
@@ -95,5 +102,4 @@ def read_chart_history(spark: SparkSession, store: str) -> DataFrame:
     rows, level = spark.createDataFrame([], columns), 0
     while (stored := _ungathered(spark, store, level)) is not None:
         rows, level = rows.unionByName(stored.select(*columns.names)), level + 1
-    # Equal rows belong to one reading, so both steps share one shuffle.
-    return with_replacement_time(deal(rows, *READING).distinct())
+    return with_replacement_time(deal(rows, *READING))

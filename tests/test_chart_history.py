@@ -7,7 +7,7 @@ import pytest
 
 from bedside.plans.quality import chart_latest_correction
 from bedside.sources.tables import declared_schema
-from bedside.streaming.history import _ungathered, read_chart_history, start_chart_history, store_batch
+from bedside.streaming.history import _ungathered, read_chart_history, start_chart_history, store_batch, with_replacement_time
 
 T0 = dt.datetime(2150, 1, 1, 8, 0)
 
@@ -76,3 +76,20 @@ def test_gathered_rows_are_read_from_one_level(spark, tmp_path):
         store_batch(frame(spark, readings(6, number)), number, store, slots=2)
     assert _ungathered(spark, store, 0).count() == 0
     assert _ungathered(spark, store, 1).count() == 12
+
+
+def test_repeated_rows_go_within_the_sort_for_later_recordings(spark):
+    rows = [
+        (1, None, 1, T0, T0, None, 0.0, None),
+        (1, None, 1, T0, T0, None, -0.0, None),
+        (1, None, 1, T0, T0, None, float("nan"), None),
+        (1, None, 1, T0, T0, None, float("nan"), None),
+        (1, None, 1, T0, T0, "", None, None),
+        (1, None, 1, T0, T0, None, None, None),
+        (1, None, 1, T0, T0 + dt.timedelta(hours=1), None, 0.0, None),
+    ]
+    found = with_replacement_time(frame(spark, rows * 2))
+    assert sorted(map(repr, map(tuple, found.drop("replaced_at").collect()))) == sorted(map(repr, {repr(r): r for r in rows if repr(r[6]) != "-0.0"}.values()))
+    assert found.where("replaced_at IS NULL").count() == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
