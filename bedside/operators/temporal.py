Staged SIRS job reads the chart 7 times instead of 21

Symptom: sirs_build read 158 million rows for 6.3 million chart rows and ran the same stages again and again.
Evidence: each of its four lookups read the signal's readings to find the nearest times and again to attach them, and ran the whole search once more only to count its result before sharing it out among tasks.
Fix: the search for the nearest readings carries the readings themselves, so nothing is read again to be attached; the chart rows of all signals are counted in one pass; earlier readings are kept only for anchors that can use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2340 -> 1752 s, shuffle 6.92 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 5.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 187 -> 151 MB; at 6 GB of input CPU 19972 -> 13139 s, shuffle 44.56 -> 35.32 GB, spill 8.24 -> 8.24 GB, read 65.83 -> 32.46 GB, longest task 65 -> 52 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 2955 -> 2152 s, shuffle 6.69 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 5.29 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 206 -> 117 MB.

@@ -146,96 +146,64 @@ def nearest_matches(
     tolerance_hours: float,
     tiebreak: str | None = None,
     bucket_hours: float | None = None,
+    anchor_rows: int | None = None,
+    candidate_rows: int | None = None,
 ) -> DataFrame:
-    """For each distinct anchor ``(key, time)``, the nearest candidate time(s) within the tolerance.
+    """For each distinct anchor ``(key, time)``, the nearest candidate rows within the tolerance.
 
-    Returns ``_k, _t, _mt`` (plus ``_mtb``, the winning tie-break value, when ``tiebreak`` is given):
-    one row per winning candidate time -- two when an earlier and a later candidate are equally near.
+    Returns ``_k, _t`` and the columns of ``candidates`` other than ``key``: one row per winning candidate
+    row, so an earlier and a later one that are equally near both count, and repeated ones each.
     With a tie-break, only the smallest tie-break value among the nearest candidates wins (NULL
-    last).  Anchors without a candidate in range are absent.
+    last).  Anchors without a candidate in range are absent.  Both inputs are counted to size the tasks, unless
+    ``anchor_rows`` and ``candidate_rows`` say how many rows they have, about or at most.
 
-    Method: anchors and candidates are unioned per ``(key, time bucket)`` and swept in time order
-    twice -- forward for the latest candidate at or before each anchor, backward for the earliest at
-    or after it -- with running ``last(..., ignorenulls)`` windows.  This costs a sort of the rows,
-    never the anchors-times-candidates product of a band join.  A candidate is copied into the
+    Method: anchors and candidates are unioned per ``(key, time bucket)``, the rows of one time are gathered
+    into one, and these are swept in time order, once forward and once backward.  This costs a sort of the
+    rows, never the anchors-times-candidates product of a band join.  A candidate is copied into the
     neighbouring bucket only when the tolerance reaches it, so every anchor sees all candidates
     within range.
     """
     tol = hours_to_micros(tolerance_hours)
     width = max(tol, hours_to_micros(bucket_hours if bucket_hours else 2 * tolerance_hours), 1)
-    tb_col = F.col(tiebreak) if tiebreak else F.lit(None).cast("string")
-
+    lookup = NearestLookup(
+        member=F.lit(True),
+        tolerance_hours=tolerance_hours,
+        columns=tuple((c, F.col(c)) for c in candidates.columns if c != key),
+        tiebreak=F.col(tiebreak).cast("string") if tiebreak else None,
+    )
+    base = _floor_div(F.col("_us"), width)
     a = (
         anchors.where(F.col(key).isNotNull() & F.col(anchor_time).isNotNull())
-        .select(F.col(key).alias("_k"), epoch_micros(anchor_time).alias("_us"))
-        .select("_k", "_us", _floor_div(F.col("_us"), width).alias("_b"))
-        .select("_k", "_b", "_us", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_tb"))
-    )
-    c = candidates.where(F.col(key).isNotNull() & F.col(candidate_time).isNotNull()).select(
-        F.col(key).alias("_k"), epoch_micros(candidate_time).alias("_us"), tb_col.cast("string").alias("_tb")
-    )
-    cbase = _floor_div(F.col("_us"), width)
-    offset = F.col("_us") - cbase * F.lit(width)
-    copies = F.filter(
-        F.array(
-            F.when(offset < F.lit(tol), cbase - 1),
-            cbase,
-            F.when(offset >= F.lit(width - tol), cbase + 1),
-        ),
-        lambda b: b.isNotNull(),
+        .select(F.col(key).alias("_k"), epoch_micros(anchor_time).alias("_us"), F.lit(True).alias("_anchor"))
+        .withColumn("_b", base)
     )
-    c = c.select("_k", F.explode(copies).alias("_b"), "_us", F.lit(0).alias("_kind"), "_tb")
-
-    # Partition explicitly by (key, bucket): an input already hashed by the key alone would
-    # otherwise satisfy the window and keep a long stay in one task.
-    u = deal(a.unionByName(c), "_k", "_b")
-    cand = F.when(F.col("_kind") == 0, F.struct(F.col("_us").alias("us"), F.col("_tb").alias("tb")))
-    # Candidates sort before anchors at equal times, and at one time the smallest tie-break comes
-    # last, so the running "last candidate" is the nearest one with the smallest tie-break.
-    fwd = (
-        Window.partitionBy("_k", "_b")
-        .orderBy(F.col("_us").asc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    bwd = (
-        Window.partitionBy("_k", "_b")
-        .orderBy(F.col("_us").desc(), F.col("_kind").asc(), F.col("_tb").desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    swept = (
-        u.withColumn("_prev", F.last(cand, ignorenulls=True).over(fwd))
-        .withColumn("_next", F.last(cand, ignorenulls=True).over(bwd))
-        .where(F.col("_kind") == 1)
-    )
-    dp = F.col("_us") - F.col("_prev.us")
-    dn = F.col("_next.us") - F.col("_us")
-    dp_ok = F.when(dp <= F.lit(tol), dp)
-    dn_ok = F.when(dn <= F.lit(tol), dn)
-    best = F.least(dp_ok, dn_ok)
-    options = F.filter(
+    row = F.struct(*[column.alias(name) for name, column in lookup.columns]).alias("row")
+    ranked = F.struct(row) if lookup.tiebreak is None else F.struct(lookup.tiebreak.alias("tb"), row)
+    offset = F.col("_us") - base * F.lit(width)
+    copies = F.array_compact(
         F.array(
-            F.when(dp_ok == best, F.col("_prev")),
-            F.when(dn_ok == best, F.col("_next")),
-        ),
-        lambda o: o.isNotNull(),
+            F.when(offset < F.lit(tol), base - 1),
+            base,
+            F.when(offset >= F.lit(width - tol), base + 1),
+        )
     )
-    if tiebreak:
-        # Between an earlier and a later candidate at the same distance, keep the smaller tie-break.
-        first_tb = F.array_min(F.transform(options, lambda o: o["tb"]))
-        options = F.filter(options, lambda o: o["tb"].eqNullSafe(first_tb))
-    matched = swept.select("_k", "_b", "_us", F.explode(options).alias("_m")).select(
-        "_k", "_b", "_us", F.col("_m.us").alias("_mus"), F.col("_m.tb").alias("_mtb")
+    c = (
+        candidates.where(F.col(key).isNotNull() & F.col(candidate_time).isNotNull())
+        .select(F.col(key).alias("_k"), epoch_micros(candidate_time).alias("_us"), ranked.alias("_row"))
+        .withColumn("_b", F.explode(copies))
     )
-    # Repeated anchors give repeated rows; collapse them within the (key, bucket) partitioning.
-    matched = matched.dropDuplicates(["_k", "_b", "_us", "_mus", "_mtb"])
+    # Partition explicitly by (key, bucket): an input already hashed by the key alone would
+    # otherwise satisfy the grouping and keep a long stay in one task.
+    anchor_rows = anchors.count() if anchor_rows is None else anchor_rows
+    candidate_rows = candidates.count() if candidate_rows is None else candidate_rows
+    dealt = anchor_rows + candidate_rows * (width + 2 * tol) // width  # with the copies in other buckets
+    u = deal(a.unionByName(c, allowMissingColumns=True), "_k", "_b", rows=dealt)
+    times = u.groupBy("_k", "_b", "_us").agg(F.bool_or("_anchor").alias("_anchor"), F.collect_list("_row").alias("_l1"))
+    swept = _sweep(times, F.col("_anchor"), [lookup])
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    out = matched.select(
-        "_k",
-        F.timestamp_add("MICROSECOND", F.col("_us"), epoch).alias("_t"),
-        F.timestamp_add("MICROSECOND", F.col("_mus"), epoch).alias("_mt"),
-        "_mtb",
+    return swept.select("_k", "_us", F.explode("_m1").alias("_m")).select(
+        "_k", F.timestamp_add("MICROSECOND", F.col("_us"), epoch).alias("_t"), "_m.row.*"
     )
-    return out if tiebreak else out.drop("_mtb")
 
 
 def join_nearest(
@@ -249,6 +217,8 @@ def join_nearest(
     tiebreak: str | None = None,
     bucket_hours: float | None = None,
     match_times_from: DataFrame | None = None,
+    anchor_rows: int | None = None,
+    candidate_rows: int | None = None,
 ) -> DataFrame:
     """Two-sided as-of join that keeps ties: each anchor row with its nearest same-key candidates.
 
@@ -261,22 +231,30 @@ def join_nearest(
     candidate (and anchors with a NULL key or time) with NULL candidate columns; ``'inner'`` drops
     them.  Output: the anchor columns, then the candidate columns other than ``key``.
 
-    The winning candidate rows are attached to the distinct anchor times first, and only then joined
-    to the anchor rows on ``(key, anchor_time)``; chained lookups against the same anchor times
-    therefore reuse one partitioning of the (wide) anchor side.  ``match_times_from`` may supply a
-    cheaper DataFrame holding the same ``(key, anchor_time)`` values as ``anchors``.
+    The winning candidate rows are found for the distinct anchor times first, and only then joined
+    to the (wide) anchor rows on ``(key, anchor_time)``, so the candidates are read once.
+    ``match_times_from`` may supply a cheaper DataFrame holding the same ``(key, anchor_time)`` values as
+    ``anchors``.  ``anchor_rows`` and ``candidate_rows`` are as in :func:`nearest_matches`.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     times = anchors if match_times_from is None else match_times_from
-    m = nearest_matches(times, candidates, key, anchor_time, candidate_time, tolerance_hours, tiebreak, bucket_hours)
-    cand = candidates.withColumnRenamed(key, "_ck")
-    cond = (F.col("_k") == F.col("_ck")) & (F.col("_mt") == F.col(candidate_time))
-    if tiebreak:
-        cond = cond & F.col("_mtb").eqNullSafe(F.col(tiebreak).cast("string"))
+    anchor_rows = anchors.count() if anchor_rows is None else anchor_rows
+    matched = nearest_matches(
+        times,
+        candidates,
+        key,
+        anchor_time,
+        candidate_time,
+        tolerance_hours,
+        tiebreak,
+        bucket_hours,
+        anchor_rows=anchor_rows,
+        candidate_rows=candidate_rows,
+    )
     cols = [c for c in candidates.columns if c != key]
-    matched = deal(m, "_k", "_mt").join(cand, cond, "inner").select("_k", "_t", *cols)
-    out = deal(anchors, key, anchor_time).join(matched, (F.col(key) == F.col("_k")) & (F.col(anchor_time) == F.col("_t")), how)
+    same_time = (F.col(key) == F.col("_k")) & (F.col(anchor_time) == F.col("_t"))
+    out = deal(anchors, key, anchor_time, rows=anchor_rows).join(matched, same_time, how)
     return out.select(*anchors.columns, *cols)
 
 
@@ -389,6 +367,41 @@ def join_nearest_multi(
     return out.select(*[F.col(f"_r{i}.row.c{j}").alias(name) for i, cols in enumerate(columns) for j, (name, _) in enumerate(cols)])
 
 
+def _sweep(times: DataFrame, is_anchor: Column, lookups: Sequence[NearestLookup]) -> DataFrame:
+    """The anchor times among ``times`` with the nearest rows of each lookup in ``_m1``, ``_m2`` and so on.
+
+    ``times`` has one row for each key ``_k``, bucket ``_b`` and time ``_us``, with the rows of the lookups at
+    that time in the lists ``_l1``, ``_l2`` and so on.
+    """
+    for i, lk in enumerate(lookups, start=1):
+        if lk.tiebreak is not None:
+            # A NULL tie-break comes last, so the smallest one is NULL only if all are.
+            least = F.array_min(F.transform(f"_l{i}", lambda x: x["tb"]))
+            kept = F.filter(f"_l{i}", lambda x: x["tb"].eqNullSafe(F.col("_tb")))
+            times = times.withColumn("_tb", least).withColumn(f"_l{i}", kept).drop("_tb")
+        if lk.prefer is not None:
+            times = times.withColumn(f"_l{i}", _only_best(F.col(f"_l{i}")))
+
+    by_bucket = Window.partitionBy("_k", "_b")
+    forward = by_bucket.orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = by_bucket.orderBy(F.desc("_us")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    signals = [(i, hours_to_micros(lk.tolerance_hours), lk) for i, lk in enumerate(lookups, start=1)]
+
+    def found(i: int) -> Column:
+        return F.when(F.size(f"_l{i}") > 0, F.struct(F.col("_us").alias("us"), F.col(f"_l{i}").alias("rows")))
+
+    def latest(i: int, window) -> Column:
+        return F.last(f"_l{i}", ignorenulls=True).over(window)
+
+    # Both sweeps sort whole rows.  So these hold each list once, and earlier readings only where an anchor can use them.
+    swept = times.withColumns({f"_l{i}": found(i) for i, _, _ in signals})
+    swept = swept.select("*", *[latest(i, forward).alias(f"_prev{i}") for i, _, _ in signals])
+    usable = {i: is_anchor & (F.col("_us") - F.col(f"_prev{i}.us") <= tol) for i, tol, _ in signals}
+    swept = swept.withColumns({f"_prev{i}": F.when(usable[i], F.col(f"_prev{i}")) for i in usable})
+    swept = swept.select("*", *[latest(i, backward).alias(f"_next{i}") for i, _, _ in signals]).where(is_anchor)
+    return swept.select("*", *[_nearest_rows(i, tol, lk) for i, tol, lk in signals])
+
+
 def _only_best(rows: Column) -> Column:
     return F.when(F.size(rows) > 1, F.array(F.array_max(rows))).otherwise(rows)
 

@@ -20,7 +20,7 @@ heart rate above 90, SIRS without tachycardia is never reported.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,16 +67,28 @@ class ItemIndex:
 
     Resolved once per job with one small query on the dictionary, a fixed-size table of which a few
     labels are looked up, so each chart scan filters on a literal item list that Parquet can push down, and
-    the no-reading fan-out needs no further query.
+    the no-reading fan-out needs no further query.  ``counts`` has the chart rows of each label, for jobs that
+    read the chart signal by signal and would count them each time.
     """
 
     pairs: tuple[tuple[int, str], ...]
+    counts: tuple[tuple[str, int], ...] | None = None
 
     @staticmethod
     def resolve(items: DataFrame, labels: Sequence[str]) -> "ItemIndex":
         rows = labelled_items(items, labels).collect()
         return ItemIndex(tuple(sorted((int(r["itemid"]), r["label"]) for r in rows)))
 
+    def counted(self, chart: DataFrame) -> "ItemIndex":
+        """The same index with ``counts``, from one pass over the chart's item ids."""
+        rows = chart.where(F.col("itemid").isin([i for i, _ in self.pairs])).groupBy("itemid").count()
+        labels = dict(self.pairs)
+        return replace(self, counts=tuple((labels[r["itemid"]], r["count"]) for r in rows.collect()))
+
+    def rows_of(self, labels: Sequence[str]) -> int | None:
+        """How many chart rows bear one of ``labels``; None if they were not counted."""
+        return None if self.counts is None else sum(n for lab, n in self.counts if lab in labels)
+
     def ids(self, labels: Sequence[str]) -> list[int]:
         return [i for i, lab in self.pairs if lab in labels]
 
@@ -147,11 +159,13 @@ def align(
     signal: Signal,
     anchor_times: DataFrame | None = None,
     index: "ItemIndex | None" = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Attach the nearest reading of ``signal`` to every row (all ties kept; see module doc).
 
     ``anchor_times`` may give a cheaper source of the same ``(icustay_id, hrtime)`` values as
-    ``rows`` (the raw anchors), so the lookup does not recompute ``rows``.
+    ``rows`` (the raw anchors), so the lookup does not recompute ``rows``.  ``n_rows`` is the number of
+    ``rows``, about or at most, where it is known.
     """
     index = _index(items, index)
     cands = signal_readings(chart, items, signal, index)
@@ -166,6 +180,8 @@ def align(
         how="left",
         tiebreak=label_col,
         match_times_from=anchor_times,
+        anchor_rows=n_rows,
+        candidate_rows=index.rows_of(signal.labels),
     )
     label, copies = index.fallback(signal) if index is not None else fallback(items, signal)
     return _without_reading(joined, signal, label, copies)
@@ -248,7 +264,9 @@ def align_signals(
 def align_wbc(chart, items, anchors=None, index=None):
     index = _index(items, index)
     anchors = heart_rate_anchors(chart, items, index=index) if anchors is None else anchors
-    return align(anchors, chart, items, WBC, anchor_times=anchors, index=index)
+    # Without those up to the threshold, the anchors are fewer than the counted heart rates.
+    n_rows = index.rows_of(C.HEART_RATE_LABELS)
+    return align(anchors, chart, items, WBC, anchor_times=anchors, index=index, n_rows=n_rows)
 
 
 def align_resp(aligned, chart, items, anchors=None, index=None):
@@ -308,7 +326,7 @@ def build_sirs(chart: DataFrame, items: DataFrame, name: str = "sirs", database:
     """
     spark = chart.sparkSession
     with StagingArea(spark, name, database) as staging:
-        index = _index(items, None)
+        index = _index(items, None).counted(chart)
         anchors = heart_rate_anchors(chart, items, index=index)
         x = staging.stage(align_wbc(chart, items, anchors, index), "wbc")
         x = staging.stage(align_resp(x, chart, items, index=index), "resp")

@@ -74,6 +74,28 @@ def test_equidistant_earlier_and_later_both_kept(spark):
     assert sorted(r["mv"] for r in rows) == [1, 2, 2]
 
 
+def test_candidates_are_read_once(spark, tmp_path):
+    spark.createDataFrame([(1, to_ts(5), 1)], "k long, mtime timestamp_ntz, mv long").write.parquet(str(tmp_path / "readings"))
+    a = spark.createDataFrame([(1, to_ts(0), 0)], "k long, t timestamp_ntz, av long")
+    found = join_nearest(a, spark.read.parquet(str(tmp_path / "readings")), "k", "t", "mtime", 1.0)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+    assert [r["mv"] for r in found.collect()] == [1]
+
+
+def test_null_keys_and_times_and_repeated_anchors(spark):
+    a = spark.createDataFrame(
+        [(1, to_ts(0), 0), (1, to_ts(0), 0), (None, to_ts(0), 1), (1, None, 2)], "k long, t timestamp_ntz, av long"
+    )
+    c = spark.createDataFrame(
+        [(1, to_ts(5), None, None), (1, to_ts(5), 3, "b"), (None, to_ts(0), 4, "a"), (1, None, 5, "a")],
+        "k long, mtime timestamp_ntz, mv long, ml string",
+    )
+    every = join_nearest(a, c, "k", "t", "mtime", 1.0).collect()
+    assert sorted((r["av"], r["mv"] or 0) for r in every) == [(0, 0), (0, 0), (0, 3), (0, 3), (1, 0), (2, 0)]
+    labelled = join_nearest(a, c, "k", "t", "mtime", 1.0, how="inner", tiebreak="ml").collect()
+    assert [(r["av"], r["mv"], r["ml"]) for r in labelled] == [(0, 3, "b")] * 2
+
+
 def test_inner_drops_unmatched_and_null_keys(spark):
     a = spark.createDataFrame([(1, to_ts(0), 0), (None, to_ts(0), 1), (2, to_ts(0), 2)], "k long, t timestamp_ntz, av long")
     c = spark.createDataFrame([(1, to_ts(5), 1, "a"), (2, to_ts(500), 1, "a")], "k long, mtime timestamp_ntz, mv long, ml string")
