@@ -339,29 +339,11 @@ def join_nearest_multi(
     spread = deal(spread, "_k", "_b", rows=rows.count())
     lists = [F.collect_list(F.when(kind, struct)).alias(f"_l{i}") for i, (kind, struct) in enumerate(zip(kinds, structs))]
     times = spread.groupBy("_k", "_b", "_us").agg(*lists)
-    for i, lk in enumerate(lookups, start=1):
-        if lk.tiebreak is not None:
-            # A NULL tie-break comes last, so the smallest one is NULL only if all are.
-            least = F.array_min(F.transform(f"_l{i}", lambda x: x["tb"]))
-            kept = F.filter(f"_l{i}", lambda x: x["tb"].eqNullSafe(F.col("_tb")))
-            times = times.withColumn("_tb", least).withColumn(f"_l{i}", kept).drop("_tb")
-    for i, prefer in enumerate(preferred):
-        if prefer is not None:
-            times = times.withColumn(f"_l{i}", _only_best(F.col(f"_l{i}")))
-
-    by_bucket = Window.partitionBy("_k", "_b")
-    forward = by_bucket.orderBy("_us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backward = by_bucket.orderBy(F.desc("_us")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if prefer_anchor is not None:
+        times = times.withColumn("_l0", _only_best(F.col("_l0")))
+    swept = _sweep(times, F.size("_l0") > 0, lookups)
     ahead = range(1, len(lookups) + 1)
-
-    def latest(i: int, window) -> Column:
-        found = F.when(F.size(f"_l{i}") > 0, F.struct(F.col("_us").alias("us"), F.col(f"_l{i}").alias("rows")))
-        return F.last(found, ignorenulls=True).over(window)
-
-    swept = times.select("*", *[latest(i, forward).alias(f"_prev{i}") for i in ahead])
-    swept = swept.select("*", *[latest(i, backward).alias(f"_next{i}") for i in ahead]).where(F.size("_l0") > 0)
-    matches = [_nearest_rows(i, tol, lk) for i, (lk, tol) in enumerate(zip(lookups, tols), start=1)]
-    out = swept.select(F.explode("_l0").alias("_r0"), *matches)
+    out = swept.select(F.explode("_l0").alias("_r0"), *[f"_m{i}" for i in ahead])
     for i in ahead:
         out = out.select("*", F.explode_outer(f"_m{i}").alias(f"_r{i}")).drop(f"_m{i}")
     return out.select(*[F.col(f"_r{i}.row.c{j}").alias(name) for i, cols in enumerate(columns) for j, (name, _) in enumerate(cols)])

@@ -146,6 +146,13 @@ def test_nearest_lookups_read_and_shuffle_events_once(spark, odd):
         assert "Join" not in plan and "ExistingRDD" not in plan
 
 
+def test_sweeps_sort_each_list_of_readings_once(spark, odd):
+    t = ClinicalTables(spark, odd)
+    # Spark adds columns named _w0, _w1 and so on where a window needs a copy of what the row already holds.
+    plan = _plan(sirs.sirs(t.chart, t.chart_items))
+    assert plan.count("Sort [") == 2 and "_w0" not in plan
+
+
 def test_readings_of_other_stays_do_not_move(spark, odd):
     from bedside.plans.daily import run_sofa_daily
 
